@@ -1,0 +1,5 @@
+"""DuckDB SQL stating what each query returns (filled in per query)."""
+
+
+def all_queries() -> dict[str, str]:
+    return {}

@@ -202,3 +202,29 @@ def write_price_import_csv(
     sinks.write_price_import_csv(rows, f"{out}/files")
     sinks.publish(spark, out, "files")
     return sinks.read_price_import_lines(spark, sinks.current_folder(spark, out))
+
+
+def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the margin alert, exclusion, rep revenue and order detail
+    reports as Parquet tables (each published whole, schema kept when empty)
+    and return each report's row count as read back from its folder."""
+    from margelle.operators import reports
+    from margelle.plans.sales_jobs import order_detail, reps_by_revenue
+
+    ledger = ledger_for(spark, tables_dir)
+    out = out_dir or new_run_dir(spark, "reports")
+    outputs = {
+        "margin_alerts": pricing.margin_alerts(ledger),
+        "exclusion_report": pricing.exclusion_report(ledger),
+        "reps_by_revenue": reps_by_revenue(spark, tables_dir),
+        "order_detail": order_detail(spark, tables_dir),
+    }
+    counts = []
+    for name, df in outputs.items():
+        sinks.write_table(df, f"{out}/{name}")
+        written = sinks.read_current(spark, f"{out}/{name}")
+        counts.append(written.select(F.lit(name).alias("report"), F.count("*").alias("rows")))
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
