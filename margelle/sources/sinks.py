@@ -113,6 +113,8 @@ def write_price_import_csv(rows: DataFrame, folder: str) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
         .csv(folder)
     )
