@@ -128,10 +128,22 @@ def pricing_ledger(catalog: DataFrame, rules: DataFrame, sheet: TierSheet) -> Da
         & ((F.col("deal_margin") < ALERT_LOW) | (F.col("deal_margin") > ALERT_HIGH)),
     )
     # Offers that were dropped or quarantined carry no exclusion verdict.
-    return ledger.withColumn(
+    ledger = ledger.withColumn(
         "exclusion_reason",
         F.when(F.col("outcome") == OUTCOME_EXCLUDED, F.col("exclusion_reason")),
     )
+    return computed_once(ledger)
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """Pass the rows through a one-row generator so that later filters on the
+    computed columns (outcome, alert) test the computed values.
+
+    Without it the optimizer rewrites a filter such as `outcome = 'promo'`
+    into the full pricing expression, which nests the margin, tier and
+    rounding expressions many times over and is evaluated twice per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def classified_offers(ledger: DataFrame) -> DataFrame:

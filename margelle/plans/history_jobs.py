@@ -64,25 +64,29 @@ def upsert_current_catalog(spark: SparkSession, tables_dir: str, target: str | N
     return merge_current_catalog(spark, Tables(spark, tables_dir).product_catalog, target)
 
 
+ENTRY_KEYS = ["layout", "reference", "export_id", "line_no"]
+
+
 def _order_versions(raw: DataFrame, layout: str) -> DataFrame:
-    """Per (layout, reference, export file): the latest row and row count."""
+    """One entry per (layout, reference, export line): the line and the number
+    of copies of it that were loaded."""
     rows = raw.select(F.lit(layout).alias("layout"), *[c for c in ORDER_VERSION_COLUMNS if c != "layout"])
-    return history.latest_rows(
-        rows, ["layout", "reference", "export_id"], [F.count("*").alias("rows")]
-    ).select(*ORDER_VERSION_COLUMNS, "rows")
+    return history.latest_rows(rows, ENTRY_KEYS, [F.count("*").alias("rows")]).select(
+        *ORDER_VERSION_COLUMNS, "rows"
+    )
 
 
 def merge_current_orders(spark: SparkSession, batch: DataFrame, layout: str, target: str) -> DataFrame:
-    """Merge whole order export files into the order version table at `target`.
+    """Merge order export lines into the order version table at `target`.
 
-    The table keeps one entry per (layout, reference, export file), so merging
-    a file again replaces its entries instead of counting them twice.
+    The table keeps one entry per export line (with its copy count), so
+    merging the same lines again replaces their entries instead of counting
+    them twice, and batches can arrive in any order or grouping.
     """
     entries = _order_versions(batch, layout)
     current = sinks.read_current(spark, target)
     if current is not None:
-        files = entries.select("layout", "export_id").distinct()
-        kept = current.join(files, ["layout", "export_id"], "left_anti")
+        kept = current.join(entries.select(*ENTRY_KEYS), ENTRY_KEYS, "left_anti")
         entries = kept.select(*entries.columns).unionByName(entries)
     sinks.write_table(entries, target)
     return sinks.read_current(spark, target)

@@ -31,20 +31,14 @@ def rules_for(tables: Tables) -> DataFrame:
 
 
 def ledger_for(spark: SparkSession, tables_dir: str, catalog: DataFrame | None = None) -> DataFrame:
-    """The pricing ledger of the stored catalog (or of `catalog`), written once
-    to a table under the shared folder and read back.
+    """The pricing ledger of the stored catalog (or of `catalog`).
 
-    Writing it classifies every offer exactly once: the outputs filter and
-    aggregate the written outcomes instead of re-deriving them (filters on an
-    outcome would otherwise be rewritten into the full pricing expression),
-    and a lost executor recomputes from the table, not from the raw scan.
+    Jobs with a single output read it lazily; the full pricing run writes it
+    once and derives all of its outputs from the written table.
     """
     t = Tables(spark, tables_dir)
     sheet = load_tier_sheet(t.discount_tiers)
-    ledger = pricing.pricing_ledger(t.product_catalog if catalog is None else catalog, rules_for(t), sheet)
-    path = f"{new_run_dir(spark, 'pricing-ledger')}/ledger"
-    ledger.write.parquet(path)
-    return spark.read.parquet(path)
+    return pricing.pricing_ledger(t.product_catalog if catalog is None else catalog, rules_for(t), sheet)
 
 
 # ---------------------------------------------------------------- ingestion
