@@ -16,6 +16,10 @@ from margelle.constants import MISSING_WORDS
 # optional fraction. No exponent, no grouping, no surrounding spaces.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
+# The list separator as a regex; an escaped single character lets the JVM
+# split without compiling a pattern for every row.
+PIPE = r"\|"
+
 # A whole integer token: optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -47,14 +51,12 @@ def null_missing_words(text: Column | str) -> Column:
 def split_pipes(text: Column | str) -> Column:
     """Split a '|'-packed list, keeping empty tokens; a NULL cell is [NULL]."""
     t = _col(text)
-    return F.when(t.isNull(), F.array(F.lit(None).cast("string"))).otherwise(
-        F.split(t, "[|]", -1)
-    )
+    return F.when(t.isNull(), F.array(F.lit(None).cast("string"))).otherwise(F.split(t, PIPE, -1))
 
 
 def parse_int_list(text: Column | str) -> Column:
     """Parse a '|'-packed list of integers; NULL if the cell is NULL or any
     token is not a whole integer."""
-    parts = F.split(_col(text), "[|]", -1)
+    parts = F.split(_col(text), PIPE, -1)
     ok = F.forall(parts, lambda x: x.rlike(INTEGER_PATTERN))
     return F.when(ok, F.transform(parts, lambda x: x.try_cast("long")))

@@ -25,9 +25,8 @@ def rep_key(raw: Column | str) -> Column:
 
     'Arthur PITAULT', 'pitault  arthur' and 'PITAULT\\tArthur' share one key.
     """
-    words = F.filter(
-        F.split(F.lower(_col(raw)), WHITE_SPACE + "+", -1), lambda w: w != ""
-    )
+    spaced = F.regexp_replace(F.lower(_col(raw)), WHITE_SPACE + "+", " ")
+    words = F.filter(F.split(spaced, " ", -1), lambda w: w != "")
     key = F.array_join(F.array_sort(words), " ")
     return F.when(F.size(words) > 0, key).otherwise(F.lit(NO_REP_KEY))
 

@@ -42,6 +42,16 @@ DETAIL_COLUMNS = [
 ]
 
 
+# Margin rates are summed as exact decimals: their mean is then the same
+# whatever the order in which partitions are combined.
+RATE_SUM_TYPE = "decimal(28,8)"
+
+
+def mean_rate(rate_sum, rate_count):
+    """Mean margin rate from an exact sum and a count; NULL without rates."""
+    return (rate_sum / F.nullif(rate_count, F.lit(0))).cast("double")
+
+
 def _zero_if_null(c):
     return F.coalesce(c, F.lit(0.0))
 
@@ -54,8 +64,8 @@ def rep_measures(orders: DataFrame, keys: tuple[str, ...] = ("rep",)) -> DataFra
         _zero_if_null(F.sum("final_amount")).alias("final_amount"),
         _zero_if_null(F.sum("net_amount")).alias("net_amount"),
         _zero_if_null(F.sum("margin_value")).alias("margin_value"),
-        F.sum("margin_rate").alias("rate_sum"),
-        F.count("margin_rate").alias("rate_count"),
+        F.sum(F.col("margin_rate").try_cast(RATE_SUM_TYPE)).alias("rate_sum"),
+        F.count(F.col("margin_rate").try_cast(RATE_SUM_TYPE)).alias("rate_count"),
     )
 
 
@@ -65,7 +75,7 @@ def _rep_rows(measures: DataFrame) -> DataFrame:
         "orders",
         "gross_amount",
         "final_amount",
-        (F.col("rate_sum") / F.nullif(F.col("rate_count"), F.lit(0))).alias("avg_margin_rate"),
+        mean_rate(F.col("rate_sum"), F.col("rate_count")).alias("avg_margin_rate"),
         (F.try_divide(F.col("margin_value"), F.nullif(F.col("gross_amount"), F.lit(0.0))) * 100).alias(
             "weighted_margin_rate"
         ),
@@ -92,7 +102,7 @@ def _total_row(totals: DataFrame, label_col: str = "rep") -> DataFrame:
         F.col("orders").cast("long").alias("orders"),
         "gross_amount",
         "final_amount",
-        (F.col("rate_sum") / F.nullif(F.col("rate_count"), F.lit(0))).alias("avg_margin_rate"),
+        mean_rate(F.col("rate_sum"), F.col("rate_count")).alias("avg_margin_rate"),
         F.when(net == 0, F.lit(0.0))
         .otherwise(F.try_divide(F.col("margin_value"), net) * 100)
         .alias("weighted_margin_rate"),
@@ -124,7 +134,7 @@ def sales_kpis(orders: DataFrame) -> DataFrame:
         F.col("orders").cast("long").alias("orders"),
         net.alias("net_revenue"),
         F.col("final_amount").alias("final_revenue"),
-        (F.col("rate_sum") / F.nullif(F.col("rate_count"), F.lit(0))).alias("avg_margin_rate"),
+        mean_rate(F.col("rate_sum"), F.col("rate_count")).alias("avg_margin_rate"),
         F.when(net == 0, F.lit(0.0)).otherwise(F.try_divide(F.col("margin_value"), net) * 100).alias(
             "weighted_margin_rate"
         ),

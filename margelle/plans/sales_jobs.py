@@ -70,19 +70,27 @@ def _selected(spark: SparkSession, tables_dir: str, layout: str, keep_details: b
 
 def run_sales_report(orders: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the rep table (sorted by final revenue, no TOTAL), the order
-    detail, the KPIs and the quality counts of the selected orders."""
+    detail, the KPIs and the summary with its TOTAL row for the selected
+    orders.
+
+    The selected orders are typed and written once; every report reads that
+    table, so the exports are parsed a single time and a lost executor
+    resumes from the written table.
+    """
     spark = orders.sparkSession
-    paths = {
-        "reps_by_revenue": f"{out_dir}/reps_by_revenue",
-        "order_detail": f"{out_dir}/order_detail",
-        "sales_kpis": f"{out_dir}/sales_kpis",
-        "summary": f"{out_dir}/summary",
+    selected_dir = f"{out_dir}/selected_orders"
+    orders.write.parquet(selected_dir)
+    selected = spark.read.parquet(selected_dir)
+    outputs = {
+        "reps_by_revenue": reports.reps_by_revenue(selected).orderBy("rank"),
+        "order_detail": reports.order_detail(selected),
+        "sales_kpis": reports.sales_kpis(selected),
+        "summary": reports.sales_summary(selected),
     }
-    sinks.write_table(reports.reps_by_revenue(orders), paths["reps_by_revenue"])
-    sinks.write_table(reports.order_detail(orders), paths["order_detail"])
-    sinks.write_table(reports.sales_kpis(orders), paths["sales_kpis"])
-    sinks.write_table(reports.sales_summary(orders), paths["summary"])
-    return {k: sinks.current_folder(spark, v) for k, v in paths.items()}
+    written = {}
+    for name, df in outputs.items():
+        written[name] = sinks.write_table(df, f"{out_dir}/{name}")
+    return written
 
 
 def sales_report_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,13 +85,31 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
+# Tables that grow with the data; the others are small fixed rule sheets.
+GROWING_TABLES = {"product_catalog", "exclusion_codes", "order_lines_export", "order_rates_export"}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that scans into fewer partitions than there are cores.
+
+    A small table stored in one or two row groups would otherwise be parsed
+    by one or two tasks while the other cores wait. Large tables scan into
+    many partitions and are returned untouched, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table of `tables_dir` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if name in GROWING_TABLES else df
 
 
 class Tables:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from margelle.constants import DEFAULT_STATES, LAYOUT_LINES
 from margelle.functions import utc_day
 from margelle.operators.orders import type_order_lines
-from margelle.operators.reports import rep_measures
+from margelle.operators.reports import mean_rate, rep_measures
 from margelle.sources import sinks
 from margelle.sources.tables import SCHEMAS
 
@@ -37,7 +37,7 @@ def sales_by_rep_from_measures(measures: DataFrame) -> DataFrame:
         "orders",
         "gross_amount",
         "final_amount",
-        (F.col("rate_sum") / F.nullif(F.col("rate_count"), F.lit(0))).alias("avg_margin_rate"),
+        mean_rate(F.col("rate_sum"), F.col("rate_count")).alias("avg_margin_rate"),
         (F.try_divide(F.col("margin_value"), F.nullif(F.col("gross_amount"), F.lit(0.0))) * 100).alias(
             "weighted_margin_rate"
         ),
