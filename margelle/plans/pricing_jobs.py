@@ -222,3 +222,39 @@ def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def exports_first_exported_in(catalog: DataFrame, year: int, month: int) -> list[int]:
+    """Export files whose first line (lowest line number) was exported in the
+    given UTC calendar month. One row per export file reaches the driver."""
+    from margelle.functions import utc_day
+
+    first = catalog.groupBy("export_id").agg(F.min_by("exported_at", "line_no").alias("first_at"))
+    day = utc_day(F.col("first_at"))
+    chosen = first.filter((F.year(day) == year) & (F.month(day) == month)).select("export_id")
+    return sorted(r["export_id"] for r in chosen.collect())
+
+
+def rerun_pricing_for_exports(
+    spark: SparkSession,
+    catalog: DataFrame,
+    rules: DataFrame,
+    tiers: DataFrame,
+    start: datetime,
+    end: datetime,
+    export_ids: list[int],
+    target: str,
+) -> DataFrame:
+    """Re-price the chosen export files and replace only their rows in the
+    import table at `target` (rows keyed by export_id and line_no).
+
+    Rows of other exports are carried over untouched, and running it again
+    with the same input publishes the same table. Returns the published table.
+    """
+    chosen = F.col("export_id").isin(list(export_ids))
+    ledger = pricing.pricing_ledger(catalog.filter(chosen), rules, load_tier_sheet(tiers))
+    fresh = pricing.price_import_rows(ledger, start, end, keep_source=True)
+    current = sinks.read_current(spark, target)
+    table = fresh if current is None else current.filter(~chosen).unionByName(fresh)
+    sinks.write_table(table, target)
+    return sinks.read_current(spark, target)
