@@ -8,9 +8,10 @@ not necessarily from the same pair (so a NULL key matches a NULL entry there).
 When several rules match, the strongest wins: pair, then brand, then
 supplier, then code.
 
-All rule tables are joined to the offers with broadcast hash joins when their
-size allows it, so pricing never shuffles the offers; only a code list too
-large to broadcast is joined with a shuffle.
+Rule lists are small business sheets, so after a bounded read they are applied
+as set predicates inside the scan stage and pricing never shuffles the offers.
+Only a code list too large for that (it grows with the catalog) is joined:
+by broadcast while its row count allows, else with a shuffle.
 """
 
 from __future__ import annotations
@@ -113,23 +114,55 @@ def _flag(
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+# The supplier, brand and pair sheets are fixed business lists, applied as
+# in-memory set predicates compiled into the scan; more entries than this is
+# an error. The code list grows with the catalog: up to INLINE_CODES_MAX codes
+# it is applied the same way, beyond it it is joined to the offers.
+INLINE_RULES_MAX = 20_000
+INLINE_CODES_MAX = 20_000
+
+
+def _member(col: str, values: list, null_safe: bool = False):
+    """`col` is one of `values` (a NULL value matches a NULL when null_safe)."""
+    present = [v for v in values if v is not None]
+    test = F.col(col).isin(present) if present else F.lit(False)
+    if null_safe and any(v is None for v in values):
+        test = test | F.col(col).isNull()
+    return F.coalesce(test, F.lit(False))
+
+
 def flag_exclusions(offers: DataFrame, rules: DataFrame) -> DataFrame:
     """Add `exclusion_reason` to every offer (NULL when no rule matches).
 
     The offers need product_code, supplier_key, brand_key and family_key.
+    Small rule tables (the usual case) are read once and applied as set
+    predicates; a code list too large for that is joined to the offers.
     """
-    sizes = _rule_sizes(rules)
-
-    def values(rule: str, col: str = "value1") -> DataFrame:
-        return rules.filter(F.col("rule") == rule).select(col)
-
-    spread = F.concat_ws(":", *[F.col(c).cast("string") for c in ("export_id", "line_no", "position") if c in offers.columns])
-    pair_rows = sizes.get(RULE_PAIR, 0)
-    flagged = _flag(offers, values(RULE_CODE), "product_code", "_by_code", sizes.get(RULE_CODE, 0), spread=spread)
-    flagged = _flag(flagged, values(RULE_SUPPLIER), "supplier_key", "_by_supplier", sizes.get(RULE_SUPPLIER, 0))
-    flagged = _flag(flagged, values(RULE_BRAND), "brand_key", "_by_brand", sizes.get(RULE_BRAND, 0))
-    flagged = _flag(flagged, values(RULE_PAIR), "supplier_key", "_by_pair_supplier", pair_rows, null_safe=True)
-    flagged = _flag(flagged, values(RULE_PAIR, "value2"), "family_key", "_by_pair_family", pair_rows, null_safe=True)
+    fixed = rules.filter(F.col("rule") != RULE_CODE)
+    fixed_rows = fixed.limit(INLINE_RULES_MAX + 1).collect()
+    if len(fixed_rows) > INLINE_RULES_MAX:
+        raise ValueError(f"supplier, brand and pair lists hold more than {INLINE_RULES_MAX} entries")
+    code_rows = rules.filter(F.col("rule") == RULE_CODE).select("value1").limit(INLINE_CODES_MAX + 1).collect()
+
+    def values(rule: str, field: str = "value1") -> list:
+        return [r[field] for r in fixed_rows if r["rule"] == rule]
+
+    flagged = offers.withColumns(
+        {
+            "_by_supplier": _member("supplier_key", values(RULE_SUPPLIER)),
+            "_by_brand": _member("brand_key", values(RULE_BRAND)),
+            "_by_pair_supplier": _member("supplier_key", values(RULE_PAIR), null_safe=True),
+            "_by_pair_family": _member("family_key", values(RULE_PAIR, "value2"), null_safe=True),
+        }
+    )
+    if len(code_rows) <= INLINE_CODES_MAX:
+        flagged = flagged.withColumn("_by_code", _member("product_code", [r["value1"] for r in code_rows]))
+    else:
+        codes = rules.filter(F.col("rule") == RULE_CODE).select("value1")
+        spread = F.concat_ws(
+            ":", *[F.col(c).cast("string") for c in ("export_id", "line_no", "position") if c in offers.columns]
+        )
+        flagged = _flag(flagged, codes, "product_code", "_by_code", codes.count(), spread=spread)
     reason = (
         F.when(F.col("_by_pair_supplier") & F.col("_by_pair_family"), F.lit(REASON_PAIR))
         .when(F.col("_by_brand"), F.lit(REASON_BRAND))

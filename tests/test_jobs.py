@@ -298,3 +298,18 @@ BATCH_JOBS = [
 def test_jobs_run_on_odd_rows(spark, job):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     job(spark, odd).collect()
+
+
+@pytest.mark.parametrize("broadcast_rows", [2_000_000, 0], ids=["broadcast", "shuffle"])
+def test_large_code_lists_join_the_same_way(spark, sf001, monkeypatch, broadcast_rows):
+    from margelle.operators import exclusions, sizing
+
+    t = Tables(spark, sf001)
+    rules = pricing_jobs.rules_for(t)
+    sheet = load_tier_sheet(t.discount_tiers)
+    inline = pricing.classified_offers(pricing.pricing_ledger(t.product_catalog, rules, sheet)).collect()
+    monkeypatch.setattr(exclusions, "INLINE_CODES_MAX", 10)
+    monkeypatch.setattr(exclusions, "BROADCAST_MAX_ROWS", broadcast_rows)
+    monkeypatch.setattr(sizing, "BROADCAST_MAX_ROWS", broadcast_rows)
+    joined = pricing.classified_offers(pricing.pricing_ledger(t.product_catalog, rules, sheet)).collect()
+    assert sorted(map(tuple, inline), key=repr) == sorted(map(tuple, joined), key=repr)
