@@ -63,19 +63,6 @@ def _lists(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _offer_structs() -> Column:
-    """One struct per list position, holding the three aligned tokens."""
-    return F.transform(
-        "_sale_parts",
-        lambda s, i: F.struct(
-            (i + 1).alias("position"),
-            s.alias("_sale_text"),
-            F.get("_purchase_parts", i).alias("_purchase_text"),
-            F.get("_id_parts", i).alias("offer_id"),
-        ),
-    )
-
-
 def offer_candidates(catalog: DataFrame) -> DataFrame:
     """Every list element of every catalog line, plus one row per quarantined
     line (with a NULL position).
@@ -84,29 +71,35 @@ def offer_candidates(catalog: DataFrame) -> DataFrame:
     `sale_price`, `purchase_price` (parsed), `quarantined` and `complete`
     (both prices and the id present). The pricing ledger and the funnel counts
     are built on this table, so it is the single place where lines are split.
+    The three lists are zipped and exploded by a generator inside the scan
+    stage, with no shuffle.
     """
     check_catalog_columns(catalog)
     lists = _lists(catalog)
     keys = [c for c in catalog.columns if c not in ("sale_price", "purchase_price", "offer_id")]
+    zipped = F.arrays_zip(
+        F.col("_sale_parts").alias("s"), F.col("_purchase_parts").alias("p"), F.col("_id_parts").alias("i")
+    )
     quarantine_row = F.array(
         F.struct(
-            F.lit(None).cast("int").alias("position"),
-            F.lit(None).cast("string").alias("_sale_text"),
-            F.lit(None).cast("string").alias("_purchase_text"),
-            F.lit(None).cast("string").alias("offer_id"),
+            F.lit(None).cast("string").alias("s"),
+            F.lit(None).cast("string").alias("p"),
+            F.lit(None).cast("string").alias("i"),
         )
     )
     exploded = lists.select(
         *keys,
         (~F.col("_equal_lists")).alias("quarantined"),
-        F.inline(F.when(F.col("_equal_lists"), _offer_structs()).otherwise(quarantine_row)),
+        F.posexplode(F.when(F.col("_equal_lists"), zipped).otherwise(quarantine_row)).alias("_pos", "_o"),
+    )
+    parsed = exploded.select(
+        *keys,
+        "quarantined",
+        F.when(~F.col("quarantined"), F.col("_pos") + 1).cast("int").alias("position"),
+        F.col("_o.i").alias("offer_id"),
+        parse_price(F.col("_o.s")).alias("sale_price"),
+        parse_price(F.col("_o.p")).alias("purchase_price"),
     )
-    parsed = exploded.withColumns(
-        {
-            "sale_price": parse_price("_sale_text"),
-            "purchase_price": parse_price("_purchase_text"),
-        }
-    ).drop("_sale_text", "_purchase_text")
     return parsed.withColumn(
         "complete",
         ~F.col("quarantined")
