@@ -138,11 +138,16 @@ def flag_exclusions(offers: DataFrame, rules: DataFrame) -> DataFrame:
     Small rule tables (the usual case) are read once and applied as set
     predicates; a code list too large for that is joined to the offers.
     """
-    fixed = rules.filter(F.col("rule") != RULE_CODE)
-    fixed_rows = fixed.limit(INLINE_RULES_MAX + 1).collect()
+    bound = INLINE_RULES_MAX + INLINE_CODES_MAX
+    rows = rules.limit(bound + 1).collect()
+    if len(rows) > bound:
+        rows = rules.filter(F.col("rule") != RULE_CODE).limit(INLINE_RULES_MAX + 1).collect()
+        code_rows = [None] * (INLINE_CODES_MAX + 1)
+    else:
+        code_rows = [r for r in rows if r["rule"] == RULE_CODE]
+    fixed_rows = [r for r in rows if r["rule"] != RULE_CODE]
     if len(fixed_rows) > INLINE_RULES_MAX:
         raise ValueError(f"supplier, brand and pair lists hold more than {INLINE_RULES_MAX} entries")
-    code_rows = rules.filter(F.col("rule") == RULE_CODE).select("value1").limit(INLINE_CODES_MAX + 1).collect()
 
     def values(rule: str, field: str = "value1") -> list:
         return [r[field] for r in fixed_rows if r["rule"] == rule]

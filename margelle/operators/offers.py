@@ -121,16 +121,9 @@ def quarantined_lines(catalog: DataFrame) -> DataFrame:
     return _lists(catalog).filter(~F.col("_equal_lists")).select(*catalog.columns)
 
 
-def catalog_defects(catalog: DataFrame) -> DataFrame:
-    """One row per catalog line and defect found, with the offending detail.
-
-    Defects: unequal_lists; bad_sale_price / bad_purchase_price (a token that
-    does not parse as a price); missing_offer_id (a NULL id element);
-    empty_offer_id (an empty id); missing_key (a NULL family, brand or supplier
-    key, detail = the column). Token checks run only on lines whose lists agree.
-    The detail of a token defect is the first offending token.
-    """
-    check_catalog_columns(catalog)
+def _catalog_checks(catalog: DataFrame) -> tuple[DataFrame, Column]:
+    """The catalog with its split lists, and an array of found defects
+    (struct of defect and detail; NULL entries for checks that passed)."""
     lists = catalog.withColumns(
         {
             "_sale_parts": split_pipes(null_missing_words("sale_price")),
@@ -162,9 +155,32 @@ def catalog_defects(catalog: DataFrame) -> DataFrame:
         defect("missing_offer_id", equal & null_id, F.lit(None)),
         defect("empty_offer_id", equal & empty_id, F.lit("")),
     ] + [defect("missing_key", F.col(k).isNull(), F.lit(k)) for k in ("family_key", "brand_key", "supplier_key")]
+    return lists, F.array(*checks)
+
+
+def catalog_defects(catalog: DataFrame) -> DataFrame:
+    """One row per catalog line and defect found, with the offending detail.
+
+    Defects: unequal_lists; bad_sale_price / bad_purchase_price (a token that
+    does not parse as a price); missing_offer_id (a NULL id element);
+    empty_offer_id (an empty id); missing_key (a NULL family, brand or supplier
+    key, detail = the column). Token checks run only on lines whose lists agree.
+    The detail of a token defect is the first offending token.
+    """
+    check_catalog_columns(catalog)
+    lists, checks = _catalog_checks(catalog)
     return lists.select(
         "export_id",
         "line_no",
         "product_code",
-        F.inline(F.filter(F.array(*checks), lambda d: d.isNotNull())),
+        F.inline(F.filter(checks, lambda d: d.isNotNull())),
+    )
+
+
+def has_catalog_defect(catalog: DataFrame) -> DataFrame:
+    """The catalog lines with a boolean `has_defect` (any defect above)."""
+    check_catalog_columns(catalog)
+    lists, checks = _catalog_checks(catalog)
+    return lists.withColumn("has_defect", F.exists(checks, lambda d: d.isNotNull())).select(
+        *catalog.columns, "has_defect"
     )

@@ -168,8 +168,8 @@ def filter_orders(orders: DataFrame, reps: Sequence[str] = (), states: Sequence[
     return out
 
 
-def order_defects(raw: DataFrame, layout: str) -> DataFrame:
-    """One row per export row and defect that makes its figures unusable.
+def _order_checks(layout: str) -> Column:
+    """An array with the name of each defect found (NULL for passed checks).
 
     Both layouts: missing_reference, bad_gross, bad_final, bad_discount.
     Layout B: bad_line_token, unequal_lines, net_not_positive. Layout A:
@@ -200,10 +200,20 @@ def order_defects(raw: DataFrame, layout: str) -> DataFrame:
         ]
     else:
         checks.append(defect("bad_rate", parse_decimal("margin_rate").isNull()))
+    return F.array(*checks)
+
+
+def order_defects(raw: DataFrame, layout: str) -> DataFrame:
+    """One row per export row and defect that makes its figures unusable."""
     return raw.select(
         F.lit(layout).alias("layout"),
         "export_id",
         "line_no",
         "reference",
-        F.explode(F.filter(F.array(*checks), lambda d: d.isNotNull())).alias("defect"),
+        F.explode(F.filter(_order_checks(layout), lambda d: d.isNotNull())).alias("defect"),
     )
+
+
+def has_order_defect(raw: DataFrame, layout: str) -> DataFrame:
+    """The export rows with a boolean `has_defect`."""
+    return raw.withColumn("has_defect", F.exists(_order_checks(layout), lambda d: d.isNotNull()))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from margelle.constants import LAYOUT_LINES, LAYOUT_RATES
 from margelle.operators import history
-from margelle.operators.offers import catalog_defects, explode_offers
-from margelle.operators.orders import order_defects
+from margelle.operators.offers import explode_offers, has_catalog_defect
+from margelle.operators.orders import has_order_defect
 from margelle.session import new_run_dir
 from margelle.sources import sinks
 from margelle.sources.tables import SCHEMAS, Tables
@@ -122,41 +122,35 @@ def export_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file: lines, distinct lines, first and last timestamps, late
     lines (over an hour before the file's last line) and defective lines.
 
-    The per-file last timestamp is aggregated first (one row per file) and
-    joined back, instead of a window over a whole file; adaptive execution
-    broadcasts that small table when its measured size allows.
+    One aggregation per source gives every figure but the late lines; those
+    need the file's last timestamp, which is joined back from that (one row per
+    file) result instead of a window over a whole file. Adaptive execution
+    broadcasts the per-file table when its measured size allows.
     """
     t = Tables(spark, tables_dir)
     sources = {
-        "product_catalog": (t.product_catalog, catalog_defects(t.product_catalog)),
-        "order_lines_export": (t.order_lines_export, order_defects(t.order_lines_export, LAYOUT_LINES)),
-        "order_rates_export": (t.order_rates_export, order_defects(t.order_rates_export, LAYOUT_RATES)),
+        "product_catalog": has_catalog_defect(t.product_catalog),
+        "order_lines_export": has_order_defect(t.order_lines_export, LAYOUT_LINES),
+        "order_rates_export": has_order_defect(t.order_rates_export, LAYOUT_RATES),
     }
     parts = []
-    for name, (table, defects) in sources.items():
-        rows = table.select(F.lit(name).alias("source"), "export_id", "line_no", "exported_at")
+    for name, flagged in sources.items():
+        rows = flagged.select(F.lit(name).alias("source"), "export_id", "line_no", "exported_at", "has_defect")
         files = rows.groupBy("source", "export_id").agg(
             F.count("*").alias("rows"),
             F.count_distinct("line_no").alias("distinct_lines"),
             F.min("exported_at").alias("first_at"),
             F.max("exported_at").alias("last_at"),
+            F.count_distinct(F.when(F.col("has_defect"), F.col("line_no"))).alias("defective_rows"),
         )
-        last = files.select("source", "export_id", "last_at")
         late = (
-            rows.join(last, ["source", "export_id"])
+            rows.join(files.select("source", "export_id", "last_at"), ["source", "export_id"])
             .filter(F.col("exported_at") < F.col("last_at") - F.expr("INTERVAL 1 HOUR"))
             .groupBy("source", "export_id")
             .agg(F.count("*").alias("late_rows"))
         )
-        bad = (
-            defects.select(F.lit(name).alias("source"), "export_id", "line_no")
-            .groupBy("source", "export_id")
-            .agg(F.count_distinct("line_no").alias("defective_rows"))
-        )
         parts.append(
-            files.join(late, ["source", "export_id"], "left")
-            .join(bad, ["source", "export_id"], "left")
-            .select(
+            files.join(late, ["source", "export_id"], "left").select(
                 "source",
                 "export_id",
                 "rows",
@@ -164,7 +158,7 @@ def export_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                 "first_at",
                 "last_at",
                 F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"),
-                F.coalesce("defective_rows", F.lit(0)).cast("long").alias("defective_rows"),
+                "defective_rows",
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
