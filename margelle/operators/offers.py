@@ -121,7 +121,7 @@ def quarantined_lines(catalog: DataFrame) -> DataFrame:
     return _lists(catalog).filter(~F.col("_equal_lists")).select(*catalog.columns)
 
 
-def _catalog_checks(catalog: DataFrame) -> tuple[DataFrame, Column]:
+def _catalog_findings(catalog: DataFrame) -> tuple[DataFrame, Column]:
     """The catalog with its split lists, and an array of found defects
     (struct of defect and detail; NULL entries for checks that passed)."""
     lists = catalog.withColumns(
@@ -168,7 +168,7 @@ def catalog_defects(catalog: DataFrame) -> DataFrame:
     The detail of a token defect is the first offending token.
     """
     check_catalog_columns(catalog)
-    lists, checks = _catalog_checks(catalog)
+    lists, checks = _catalog_findings(catalog)
     return lists.select(
         "export_id",
         "line_no",
@@ -180,7 +180,7 @@ def catalog_defects(catalog: DataFrame) -> DataFrame:
 def has_catalog_defect(catalog: DataFrame) -> DataFrame:
     """The catalog lines with a boolean `has_defect` (any defect above)."""
     check_catalog_columns(catalog)
-    lists, checks = _catalog_checks(catalog)
+    lists, checks = _catalog_findings(catalog)
     return lists.withColumn("has_defect", F.exists(checks, lambda d: d.isNotNull())).select(
         *catalog.columns, "has_defect"
     )

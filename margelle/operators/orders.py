@@ -168,7 +168,7 @@ def filter_orders(orders: DataFrame, reps: Sequence[str] = (), states: Sequence[
     return out
 
 
-def _order_checks(layout: str) -> Column:
+def _order_findings(layout: str) -> Column:
     """An array with the name of each defect found (NULL for passed checks).
 
     Both layouts: missing_reference, bad_gross, bad_final, bad_discount.
@@ -210,10 +210,10 @@ def order_defects(raw: DataFrame, layout: str) -> DataFrame:
         "export_id",
         "line_no",
         "reference",
-        F.explode(F.filter(_order_checks(layout), lambda d: d.isNotNull())).alias("defect"),
+        F.explode(F.filter(_order_findings(layout), lambda d: d.isNotNull())).alias("defect"),
     )
 
 
 def has_order_defect(raw: DataFrame, layout: str) -> DataFrame:
     """The export rows with a boolean `has_defect`."""
-    return raw.withColumn("has_defect", F.exists(_order_checks(layout), lambda d: d.isNotNull()))
+    return raw.withColumn("has_defect", F.exists(_order_findings(layout), lambda d: d.isNotNull()))
