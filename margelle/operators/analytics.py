@@ -267,3 +267,17 @@ def exact_quantiles(df: DataFrame, key: str, value: str, quantiles: dict[str, in
         for name, pct in quantiles.items()
     ]
     return cum.groupBy(key).agg(F.max("_total").alias(count_name), *picks)
+
+
+def tier_gap_offers(ledger: DataFrame) -> DataFrame:
+    """Priced offers whose margin falls in no tier (a gap between tiers, or
+    outside every tier), per family: how many, their margin range and value.
+    Families with no such offer are absent."""
+    gaps = ledger.filter(F.col("outcome").isin(OUTCOME_REJECTED, OUTCOME_PROMO) & F.col("tier_order").isNull())
+    return gaps.groupBy("family_key").agg(
+        F.count("*").alias("offers"),
+        F.min("margin").alias("min_margin"),
+        F.max("margin").alias("max_margin"),
+        F.avg("margin").alias("avg_margin"),
+        _zero(F.sum("sale_price")).alias("sale_value"),
+    )

@@ -121,3 +121,8 @@ def rep_alias_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     from margelle.operators.aliases import rep_alias_components as components
 
     return components(rep_directory(spark, tables_dir))
+
+
+def tier_gap_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priced offers that no discount tier catches, per family."""
+    return A.tier_gap_offers(ledger_for(spark, tables_dir))

@@ -143,3 +143,12 @@ SELECT rep, coalesce(sum(gross_amount), 0) AS gross_amount, coalesce(sum(discoun
        count(*) FILTER (WHERE net_amount <= 0) AS nonpositive_net
 FROM lines_typed GROUP BY rep
 """
+
+TIER_GAP_OFFERS = (
+    _LEDGER
+    + """
+SELECT family_key, count(*) AS offers, min(margin) AS min_margin, max(margin) AS max_margin,
+       avg(margin) AS avg_margin, coalesce(sum(sale_price), 0) AS sale_value
+FROM final WHERE outcome IN ('promo', 'rejected') AND tier_order IS NULL GROUP BY family_key
+"""
+)
