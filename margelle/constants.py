@@ -80,3 +80,16 @@ ORDER_HEADERS = {
     "Detail de commande - Quantité": "quantities",
 }
 ORDER_HEADER_PREFIX = "Commande - "
+
+# Sheets and column headers of the exclusion workbook, as the business files
+# name them (the supplier sheet name is spelt this way, with a final space).
+EXCLUSION_SHEETS = {
+    "codes": ("Code AGZ", ["Code AGZ"]),
+    "suppliers": ("Founisseur ", ["Identifiant fournisseur seul"]),
+    "brands": ("Marque", ["Identifiant marque seul"]),
+    "pairs": ("Fournisseur famille", ["Identifiant fournisseur", "Identifiant famille"]),
+}
+
+# Column headers of the discount tier workbook (first sheet; row order is
+# the tier priority).
+TIER_HEADERS = ["Marge minimale", "Marge maximale", "Remise"]
