@@ -4,7 +4,7 @@ Run over the stored tables registered as views under their table names.
 """
 
 from margelle.plans.pricing_sql import PRICING_LEDGER_CTE
-from margelle.plans.sales_sql import LINES_CTE, RATES_CTE, _default, _summary
+from margelle.plans.sales_sql import LINES_CTE, RATES_CTE, _default, _rep, _summary
 
 _LEDGER = "WITH " + PRICING_LEDGER_CTE
 
@@ -152,3 +152,21 @@ SELECT family_key, count(*) AS offers, min(margin) AS min_margin, max(margin) AS
 FROM final WHERE outcome IN ('promo', 'rejected') AND tier_order IS NULL GROUP BY family_key
 """
 )
+
+REP_ALIAS_COMPONENTS = f"""
+WITH RECURSIVE
+  raw AS (SELECT rep FROM order_lines_export UNION ALL SELECT rep FROM order_rates_export),
+  keys AS (SELECT DISTINCT {_rep('rep')} AS rep_key FROM raw),
+  nodes AS (SELECT rep_key FROM keys WHERE rep_key <> '(sans commercial)'),
+  words AS (SELECT rep_key, list_distinct(string_split(rep_key, ' ')) AS w FROM nodes),
+  links AS (
+    SELECT a.rep_key AS s, b.rep_key AS d FROM words a JOIN words b
+      ON a.rep_key <> b.rep_key AND len(a.w) >= 2 AND list_has_all(b.w, a.w)),
+  edges AS (SELECT s, d FROM links UNION SELECT d, s FROM links),
+  reach(node, label) AS (
+    SELECT rep_key, rep_key FROM nodes
+    UNION
+    SELECT e.d, r.label FROM reach r JOIN edges e ON e.s = r.node),
+  labelled AS (SELECT node AS rep_key, min(label) AS group_key FROM reach GROUP BY node)
+SELECT rep_key, group_key, count(*) OVER (PARTITION BY group_key) AS group_size FROM labelled
+"""
