@@ -122,10 +122,19 @@ INLINE_RULES_MAX = 20_000
 INLINE_CODES_MAX = 20_000
 
 
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal holding exactly `value`."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _member(col: str, values: list, null_safe: bool = False):
-    """`col` is one of `values` (a NULL value matches a NULL when null_safe)."""
-    present = [v for v in values if v is not None]
-    test = F.col(col).isin(present) if present else F.lit(False)
+    """`col` is one of `values` (a NULL value matches a NULL when null_safe).
+
+    The list becomes one SQL IN expression, which the optimizer turns into a
+    hash-set lookup; building it as text costs one call however long it is.
+    """
+    present = sorted({v for v in values if v is not None})
+    test = F.expr(f"`{col}` IN ({', '.join(sql_string(v) for v in present)})") if present else F.lit(False)
     if null_safe and any(v is None for v in values):
         test = test | F.col(col).isNull()
     return F.coalesce(test, F.lit(False))

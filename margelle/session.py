@@ -14,6 +14,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Python call sites are not attached to every expression: building a
+    # pricing plan then takes half the round trips to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

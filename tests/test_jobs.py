@@ -313,3 +313,20 @@ def test_large_code_lists_join_the_same_way(spark, sf001, monkeypatch, broadcast
     monkeypatch.setattr(sizing, "BROADCAST_MAX_ROWS", broadcast_rows)
     joined = pricing.classified_offers(pricing.pricing_ledger(t.product_catalog, rules, sheet)).collect()
     assert sorted(map(tuple, inline), key=repr) == sorted(map(tuple, joined), key=repr)
+
+
+def test_exclusion_lists_match_odd_text_exactly(spark):
+    from margelle.operators.exclusions import flag_exclusions
+
+    # Made-up product codes holding quotes, backslashes, spaces and accents.
+    codes = ["it's", "back\\slash", " lead", "trail ", "ünï", "a'b\\c", "%_", "007", "x\\'y"]
+    excluded = codes[:-1] + ["7", "IT'S"]
+    cat = _catalog(spark, [(c, "k", "f", "b", "s", "10", "5", f"o{i}") for i, c in enumerate(codes)])
+    rules = exclusion_rules(
+        spark.createDataFrame([(c,) for c in excluded], SCHEMAS["exclusion_codes"]),
+        spark.createDataFrame([], SCHEMAS["exclusion_suppliers"]),
+        spark.createDataFrame([], SCHEMAS["exclusion_brands"]),
+        spark.createDataFrame([], SCHEMAS["exclusion_pairs"]),
+    )
+    got = {r["product_code"]: r["exclusion_reason"] for r in flag_exclusions(explode_offers(cat), rules).collect()}
+    assert got == {c: ("Exclus — Code AGZ" if c in excluded else None) for c in codes}
