@@ -129,3 +129,35 @@ def read_price_import_lines(spark: SparkSession, folder: str) -> DataFrame:
         .filter(F.col("value") != header)
         .select(F.col("value").alias("line"))
     )
+
+
+BATCHES = "_batches"
+
+
+def append_batch(df: DataFrame, target: str, batch_id: int) -> None:
+    """Append one micro-batch's rows to the changelog table at `target`.
+
+    The rows land in a new folder that becomes visible through a marker named
+    by the batch id; a batch whose marker exists (a batch replayed after a
+    restart) is skipped, so every batch is appended exactly once.
+    """
+    spark = df.sparkSession
+    marker = f"{target}/{BATCHES}/{batch_id:020d}"
+    fs, p = _fs(spark, marker)
+    if fs.exists(p):
+        return
+    folder = f"b-{batch_id:020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{target}/{folder}")
+    _write_text_file(spark, marker, folder)
+
+
+def read_batches(spark: SparkSession, target: str, schema) -> DataFrame:
+    """All committed micro-batches of the changelog table at `target`."""
+    fs, p = _fs(spark, f"{target}/{BATCHES}")
+    names = []
+    if fs.exists(p):
+        names = sorted(s.getPath().getName() for s in fs.listStatus(p) if not s.getPath().getName().startswith("."))
+    folders = [f"{target}/{_read_text_file(spark, f'{target}/{BATCHES}/{n}').strip()}" for n in names]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)

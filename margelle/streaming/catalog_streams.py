@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from margelle.operators import pricing
 from margelle.operators.tiers import load_tier_sheet
+from margelle.sources import sinks
 from margelle.sources.tables import SCHEMAS
 
 
@@ -67,6 +69,21 @@ def start_margin_alert_stream(
     return _start_append(pricing.margin_alerts(ledger, keep_source=True), sink_dir, checkpoint_dir, available_now)
 
 
+CURRENT_CATALOG_COLUMNS = [
+    "product_code",
+    "export_id",
+    "line_no",
+    "exported_at",
+    "product_key",
+    "family_key",
+    "brand_key",
+    "supplier_key",
+    "sale_price",
+    "purchase_price",
+    "offer_id",
+]
+
+
 def start_current_catalog_stream(
     spark: SparkSession,
     source_dir: str,
@@ -75,18 +92,39 @@ def start_current_catalog_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Merge each micro-batch of catalog lines into the current catalog table
-    at `target`. The merge keeps the latest line per product code, so a
-    replayed batch or file changes nothing."""
-    from margelle.plans.history_jobs import merge_current_catalog
+    """Keep the latest line per product code as export files arrive.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_current_catalog(batch.sparkSession, batch, target)
+    The latest line of every product lives in the stream's state store and is
+    updated with each micro-batch (O(batch) work, however large the catalog).
+    The products a batch changed are appended to a changelog at `target`,
+    exactly once per batch; `current_catalog` reads the current table from
+    it. A replayed file holds the same lines, so it changes nothing.
+    """
+    from margelle.operators.history import VERSION_ORDER
 
-    writer = (
+    payload = [c for c in CURRENT_CATALOG_COLUMNS if c != "product_code" and c not in VERSION_ORDER]
+    latest = (
         read_catalog_stream(spark, source_dir, files_per_batch)
-        .writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint_dir)
+        .filter(F.col("product_code").isNotNull())
+        .groupBy("product_code")
+        .agg(F.max(F.struct(*VERSION_ORDER, *payload)).alias("_latest"))
+        .select("product_code", *[F.col(f"_latest.{c}").alias(c) for c in VERSION_ORDER + payload])
+        .select(*CURRENT_CATALOG_COLUMNS)
     )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_batch(batch, target, batch_id)
+
+    writer = latest.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def current_catalog(spark: SparkSession, target: str) -> DataFrame:
+    """The current catalog from the changelog of `start_current_catalog_stream`:
+    the latest line per product code over all committed batches."""
+    from margelle.operators.history import latest_rows
+
+    schema = SCHEMAS["product_catalog"]
+    changes = sinks.read_batches(spark, target, schema)
+    return latest_rows(changes.select(*CURRENT_CATALOG_COLUMNS), ["product_code"]).select(*CURRENT_CATALOG_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from margelle.constants import DEFAULT_STATES, LAYOUT_LINES
+from margelle.constants import DEFAULT_STATES
 from margelle.functions import utc_day
 from margelle.operators.orders import type_order_lines
 from margelle.operators.reports import mean_rate, rep_measures
@@ -98,6 +98,9 @@ def start_daily_revenue_stream(
     return _start(daily.writeStream.outputMode("update").foreachBatch(merge), checkpoint_dir, available_now)
 
 
+CURRENT_ORDER_SCHEMA = "reference string, exported_at timestamp, export_id long, line_no long, state string"
+
+
 def start_order_state_stream(
     spark: SparkSession,
     source_dir: str,
@@ -106,20 +109,30 @@ def start_order_state_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Merge each micro-batch of order lines into the order version table at
-    `target` (latest version per reference and export file)."""
-    from margelle.plans.history_jobs import merge_current_orders
+    """Keep the current version of every order (layout B) as export files
+    arrive: the latest line per reference lives in the stream's state store,
+    and the orders a batch changed are appended, once per batch, to a
+    changelog at `target` (read with `orders_per_current_state`)."""
+    latest = (
+        read_order_stream(spark, source_dir, files_per_batch)
+        .filter(F.col("reference").isNotNull())
+        .groupBy("reference")
+        .agg(F.max(F.struct("exported_at", "export_id", "line_no", "state")).alias("_v"))
+        .select("reference", "_v.exported_at", "_v.export_id", "_v.line_no", "_v.state")
+    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_current_orders(batch.sparkSession, batch, LAYOUT_LINES, target)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_batch(batch, target, batch_id)
 
-    return _start(read_order_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(merge), checkpoint_dir, available_now)
+    return _start(latest.writeStream.outputMode("update").foreachBatch(append), checkpoint_dir, available_now)
 
 
-def orders_per_current_state(versions: DataFrame) -> DataFrame:
-    """Orders per cleaned state of their current version."""
+def orders_per_current_state(spark: SparkSession, target: str) -> DataFrame:
+    """Orders per cleaned state of their current version, from the changelog
+    written by `start_order_state_stream`."""
     from margelle.functions import clean_state
-    from margelle.plans.history_jobs import current_orders
+    from margelle.operators.history import latest_rows
 
-    current = current_orders(versions)
+    changes = sinks.read_batches(spark, target, CURRENT_ORDER_SCHEMA)
+    current = latest_rows(changes, ["reference"])
     return current.groupBy(clean_state("state").alias("state")).agg(F.count("*").alias("orders"))

@@ -330,3 +330,13 @@ def test_exclusion_lists_match_odd_text_exactly(spark):
     )
     got = {r["product_code"]: r["exclusion_reason"] for r in flag_exclusions(explode_offers(cat), rules).collect()}
     assert got == {c: ("Exclus — Code AGZ" if c in excluded else None) for c in codes}
+
+
+def test_replayed_micro_batch_is_appended_once(spark):
+    target = f"{new_run_dir(spark, 'changelog-test')}/table"
+    schema = "k string, v long"
+    assert sinks.read_batches(spark, target, schema).count() == 0
+    sinks.append_batch(spark.createDataFrame([("a", 1)], schema), target, 0)
+    sinks.append_batch(spark.createDataFrame([("b", 2)], schema), target, 1)
+    sinks.append_batch(spark.createDataFrame([("b", 2)], schema), target, 1)
+    assert sorted(tuple(r) for r in sinks.read_batches(spark, target, schema).collect()) == [("a", 1), ("b", 2)]
