@@ -34,20 +34,24 @@ def typed_layout(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame
 # ---------------------------------------------------------------- ingestion
 
 
-def _ingest(spark: SparkSession, typed: DataFrame, job: str) -> DataFrame:
+def _ingest(spark: SparkSession, typed: DataFrame, layout: str, job: str) -> DataFrame:
+    """Write the typed order table, then its quality counts (rows and rows
+    without a margin rate) computed from the written table."""
     out = new_run_dir(spark, job)
     sinks.write_table(typed.select(*order_ops.ORDER_COLUMNS), f"{out}/orders")
-    return sinks.read_current(spark, f"{out}/orders")
+    orders = sinks.read_current(spark, f"{out}/orders")
+    sinks.write_table(reports.order_quality_counts(orders, layout), f"{out}/quality")
+    return orders
 
 
 def ingest_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type, cost and clean layout-B orders; write and return the table."""
-    return _ingest(spark, typed_lines(spark, tables_dir), "order-lines")
+    return _ingest(spark, typed_lines(spark, tables_dir), LAYOUT_LINES, "order-lines")
 
 
 def ingest_order_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type and clean layout-A orders; write and return the table."""
-    return _ingest(spark, typed_rates(spark, tables_dir), "order-rates")
+    return _ingest(spark, typed_rates(spark, tables_dir), LAYOUT_RATES, "order-rates")
 
 
 def validate_order_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,10 +72,12 @@ def _selected(spark: SparkSession, tables_dir: str, layout: str, keep_details: b
     return order_ops.default_state_filter(typed)
 
 
-def run_sales_report(orders: DataFrame, out_dir: str) -> dict[str, str]:
+def run_sales_report(
+    orders: DataFrame, out_dir: str, all_orders: DataFrame | None = None, layout: str = LAYOUT_LINES
+) -> dict[str, str]:
     """Write the rep table (sorted by final revenue, no TOTAL), the order
     detail, the KPIs and the summary with its TOTAL row for the selected
-    orders.
+    orders, and the quality counts of `all_orders` (before selection).
 
     The selected orders are typed and written once; every report reads that
     table, so the exports are parsed a single time and a lost executor
@@ -87,6 +93,8 @@ def run_sales_report(orders: DataFrame, out_dir: str) -> dict[str, str]:
         "sales_kpis": reports.sales_kpis(selected),
         "summary": reports.sales_summary(selected),
     }
+    if all_orders is not None:
+        outputs["order_quality_counts"] = reports.order_quality_counts(all_orders, layout)
     written = {}
     for name, df in outputs.items():
         written[name] = sinks.write_table(df, f"{out_dir}/{name}")
@@ -96,14 +104,16 @@ def run_sales_report(orders: DataFrame, out_dir: str) -> dict[str, str]:
 def sales_report_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rep summary with TOTAL of layout-B orders on the default states; the
     full report is written and the summary returned as written."""
-    orders = _selected(spark, tables_dir, LAYOUT_LINES, keep_details=True)
-    written = run_sales_report(orders, new_run_dir(spark, "sales-report-lines"))
+    typed = typed_lines(spark, tables_dir, keep_details=True)
+    selected = order_ops.default_state_filter(typed)
+    written = run_sales_report(selected, new_run_dir(spark, "sales-report-lines"), typed, LAYOUT_LINES)
     return spark.read.parquet(written["summary"])
 
 
 def sales_report_from_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    orders = _selected(spark, tables_dir, LAYOUT_RATES)
-    written = run_sales_report(orders, new_run_dir(spark, "sales-report-rates"))
+    typed = typed_rates(spark, tables_dir)
+    selected = order_ops.default_state_filter(typed)
+    written = run_sales_report(selected, new_run_dir(spark, "sales-report-rates"), typed, LAYOUT_RATES)
     return spark.read.parquet(written["summary"])
 
 

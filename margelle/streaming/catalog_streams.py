@@ -35,21 +35,45 @@ def start_price_import_stream(
     tiers: DataFrame,
     start: datetime,
     end: datetime,
-    sink_dir: str,
+    target: str,
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Price catalog lines as export files arrive and append import rows
-    (with the source export_id and line_no) to the table at `sink_dir`.
+    """Price catalog lines as export files arrive.
 
-    Rules and tiers are static; lines with unequal lists are quarantined by
-    the pricing ledger (they produce no import row).
+    Each micro-batch is priced once; its import rows (with the source
+    export_id and line_no) are appended to `target/import_rows` and its lines
+    with unequal offer lists to `target/quarantine`, each exactly once per
+    batch (read them with `sinks.read_batches`). Rules and tiers are static.
     """
     sheet = load_tier_sheet(tiers)
-    ledger = pricing.pricing_ledger(read_catalog_stream(spark, source_dir, files_per_batch), rules, sheet)
-    rows = pricing.price_import_rows(ledger, start, end, keep_source=True)
-    return _start_append(rows, sink_dir, checkpoint_dir, available_now)
+
+    def price(batch: DataFrame, batch_id: int) -> None:
+        ledger = pricing.pricing_ledger(batch, rules, sheet).persist()
+        try:
+            rows = pricing.price_import_rows(ledger, start, end, keep_source=True)
+            sinks.append_batch(rows, f"{target}/import_rows", batch_id)
+            quarantined = ledger.filter(F.col("outcome") == pricing.OUTCOME_QUARANTINED).select(
+                "export_id", "line_no", "product_code"
+            )
+            sinks.append_batch(quarantined, f"{target}/quarantine", batch_id)
+        finally:
+            ledger.unpersist()
+
+    writer = (
+        read_catalog_stream(spark, source_dir, files_per_batch)
+        .writeStream.foreachBatch(price)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+IMPORT_ROW_SCHEMA = (
+    "export_id long, line_no long, offer_id string, type string, price long, "
+    "start_at string, end_at string, price_text string"
+)
 
 
 def start_margin_alert_stream(
