@@ -17,6 +17,12 @@ RECOMMENDED_CONF = {
     # Python call sites are not attached to every expression: building a
     # pricing plan then takes half the round trips to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state (latest version per product or order) can hold one row
+    # per key of the whole history; RocksDB keeps it off the JVM heap and
+    # checkpoints it incrementally.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
