@@ -102,11 +102,18 @@ def price_offers(offers: DataFrame, sheet: TierSheet, gate: Column | None = None
     )
 
 
-def pricing_ledger(catalog: DataFrame, rules: DataFrame, sheet: TierSheet) -> DataFrame:
+def pricing_ledger(
+    catalog: DataFrame,
+    rules: DataFrame,
+    sheet: TierSheet,
+    alert_low: float = ALERT_LOW,
+    alert_high: float = ALERT_HIGH,
+) -> DataFrame:
     """Every list element of every catalog line with its pricing outcome.
 
     Quarantined lines appear once, with a NULL position. Columns not applying
-    to an outcome are NULL.
+    to an outcome are NULL. A deal alerts when its margin is strictly below
+    `alert_low` or strictly above `alert_high` (percent).
     """
     candidates = offer_candidates(catalog)
     flagged = flag_exclusions(candidates, rules)
@@ -125,7 +132,7 @@ def pricing_ledger(catalog: DataFrame, rules: DataFrame, sheet: TierSheet) -> Da
     ledger = ledger.withColumn(
         "alert",
         (F.col("outcome") == OUTCOME_PROMO)
-        & ((F.col("deal_margin") < ALERT_LOW) | (F.col("deal_margin") > ALERT_HIGH)),
+        & ((F.col("deal_margin") < alert_low) | (F.col("deal_margin") > alert_high)),
     )
     # Offers that were dropped or quarantined carry no exclusion verdict.
     ledger = ledger.withColumn(

@@ -76,14 +76,18 @@ def _order_versions(raw: DataFrame, layout: str) -> DataFrame:
     )
 
 
-def merge_current_orders(spark: SparkSession, batch: DataFrame, layout: str, target: str) -> DataFrame:
-    """Merge order export lines into the order version table at `target`.
+def merge_current_orders(spark: SparkSession, batches: dict[str, DataFrame], target: str) -> DataFrame:
+    """Merge order export lines (by layout code) into the order version table
+    at `target`, in one write.
 
     The table keeps one entry per export line (with its copy count), so
     merging the same lines again replaces their entries instead of counting
     them twice, and batches can arrive in any order or grouping.
     """
-    entries = _order_versions(batch, layout)
+    parts = [_order_versions(df, layout) for layout, df in batches.items()]
+    entries = parts[0]
+    for part in parts[1:]:
+        entries = entries.unionByName(part)
     current = sinks.read_current(spark, target)
     if current is not None:
         kept = current.join(entries.select(*ENTRY_KEYS), ENTRY_KEYS, "left_anti")
@@ -103,8 +107,9 @@ def current_orders(versions: DataFrame) -> DataFrame:
 def upsert_current_orders(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     target = target or f"{new_run_dir(spark, 'current-orders')}/table"
-    merge_current_orders(spark, t.order_lines_export, LAYOUT_LINES, target)
-    versions = merge_current_orders(spark, t.order_rates_export, LAYOUT_RATES, target)
+    versions = merge_current_orders(
+        spark, {LAYOUT_LINES: t.order_lines_export, LAYOUT_RATES: t.order_rates_export}, target
+    )
     return current_orders(versions)
 
 

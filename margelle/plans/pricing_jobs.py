@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 import warnings
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,12 @@ EXAMPLE_START = datetime(2025, 6, 1, 0, 0, 0)
 EXAMPLE_END = datetime(2025, 6, 30, 23, 59, 0)
 
 
+def default_promo_window(today: date | None = None) -> tuple[datetime, datetime]:
+    """The default promotion period: today from 00:00:00 to 23:59:00."""
+    day = today or date.today()
+    return datetime.combine(day, time(0, 0)), datetime.combine(day, time(23, 59))
+
+
 def rules_for(tables: Tables) -> DataFrame:
     return exclusion_rules(
         tables.exclusion_codes, tables.exclusion_suppliers, tables.exclusion_brands, tables.exclusion_pairs

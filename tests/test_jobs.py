@@ -340,3 +340,21 @@ def test_replayed_micro_batch_is_appended_once(spark):
     sinks.append_batch(spark.createDataFrame([("b", 2)], schema), target, 1)
     sinks.append_batch(spark.createDataFrame([("b", 2)], schema), target, 1)
     assert sorted(tuple(r) for r in sinks.read_batches(spark, target, schema).collect()) == [("a", 1), ("b", 2)]
+
+
+def test_default_window_and_alert_bounds(spark):
+    start, end = pricing_jobs.default_promo_window(datetime.date(2025, 3, 14))
+    assert (start, end) == (datetime.datetime(2025, 3, 14, 0, 0), datetime.datetime(2025, 3, 14, 23, 59))
+    rows = [("P1", "k", "f", "b", "s", "100", "90", "o1")]
+    tiers = spark.createDataFrame([(1, 0.0, 50.0, 5.0)], SCHEMAS["discount_tiers"])
+    rules = exclusion_rules(
+        spark.createDataFrame([], SCHEMAS["exclusion_codes"]),
+        spark.createDataFrame([], SCHEMAS["exclusion_suppliers"]),
+        spark.createDataFrame([], SCHEMAS["exclusion_brands"]),
+        spark.createDataFrame([], SCHEMAS["exclusion_pairs"]),
+    )
+    sheet = load_tier_sheet(tiers)
+    # Margin 10 %, deal 95.00, deal margin 5.26 %: no alert at 5, an alert at 6.
+    strict = pricing.pricing_ledger(_catalog(spark, rows), rules, sheet).collect()[0]
+    tighter = pricing.pricing_ledger(_catalog(spark, rows), rules, sheet, alert_low=6.0).collect()[0]
+    assert strict["deal_margin"] == 5.26 and strict["alert"] is False and tighter["alert"] is True
