@@ -78,17 +78,12 @@ def supplier_family_grid(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _rule_sizes(rules: DataFrame) -> dict[str, int]:
-    return {r["rule"]: r["n"] for r in rules.groupBy("rule").agg(F.count("*").alias("n")).collect()}
-
-
 def _flag(
     offers: DataFrame,
     keys: DataFrame,
     offer_col: str,
     flag: str,
     rows: int,
-    null_safe: bool = False,
     spread: Column | None = None,
 ) -> DataFrame:
     """Left-join a distinct key list to the offers and add a boolean `flag`.
@@ -101,9 +96,7 @@ def _flag(
     keys = keys.select(F.col(keys.columns[0]).alias(tmp)).distinct().withColumn(flag, F.lit(True))
     if rows <= BROADCAST_MAX_ROWS or spread is None:
         keys = broadcast_if_small(keys, rows)
-        left = F.col(offer_col)
-        cond = left.eqNullSafe(keys[tmp]) if null_safe else left == keys[tmp]
-        joined = offers.join(keys, cond, "left").drop(tmp)
+        joined = offers.join(keys, F.col(offer_col) == keys[tmp], "left").drop(tmp)
     else:
         probe = f"_{flag}_probe"
         salted = offers.withColumn(
