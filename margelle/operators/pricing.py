@@ -28,6 +28,7 @@ from margelle.constants import (
     OUTCOME_DROPPED,
     OUTCOME_EXCLUDED,
     OUTCOME_PROMO,
+    OUTCOME_QUARANTINED,
     OUTCOME_REJECTED,
     OUTCOME_SKIPPED,
     PROMO_TYPE,
@@ -38,8 +39,6 @@ from margelle.operators.exclusions import flag_exclusions
 from margelle.operators.offers import offer_candidates
 from margelle.operators.tiers import TierSheet
 
-OUTCOME_QUARANTINED = "quarantined"
-
 CLASSIFIED_COLUMNS = [
     "export_id",
     "line_no",
