@@ -2,8 +2,8 @@
 
 The per-rep figures come from one grouped aggregation with map-side partial
 aggregation, so a rep placing a large share of the orders costs no more than
-any other. The TOTAL row and the KPIs are computed from the per-rep partial
-sums (a few rows), never by re-reading the orders.
+any other. The summary's TOTAL row comes from the same rollup, and the KPIs
+from the per-rep partial sums (a few rows), never by re-reading the orders.
 
 Two weighted margin rates are reported, as the business defines them: per rep
 it is margin value over GROSS revenue; in the TOTAL row and the KPIs it is
@@ -95,30 +95,41 @@ def _total_measures(measures: DataFrame) -> DataFrame:
     )
 
 
-def _total_row(totals: DataFrame, label_col: str = "rep") -> DataFrame:
-    net = F.col("net_amount")
-    return totals.select(
-        F.lit(TOTAL_LABEL).alias(label_col),
-        F.col("orders").cast("long").alias("orders"),
-        "gross_amount",
-        "final_amount",
-        mean_rate(F.col("rate_sum"), F.col("rate_count")).alias("avg_margin_rate"),
-        F.when(net == 0, F.lit(0.0))
-        .otherwise(F.try_divide(F.col("margin_value"), net) * 100)
-        .alias("weighted_margin_rate"),
-    )
-
-
 def sales_by_rep(orders: DataFrame) -> DataFrame:
     """One row per rep (no total)."""
     return _rep_rows(rep_measures(orders))
 
 
 def sales_summary(orders: DataFrame) -> DataFrame:
-    """One row per rep plus the TOTAL row; no rows for an empty selection."""
-    measures = rep_measures(orders)
-    totals = _total_measures(measures).filter(F.col("groups") > 0)
-    return _rep_rows(measures).unionByName(_total_row(totals))
+    """One row per rep plus the TOTAL row; no rows for an empty selection.
+
+    One rollup over the orders gives both levels, so the orders are read and
+    parsed once; per rep the weighted rate divides by gross revenue (NULL when
+    it is 0), in the TOTAL row by net revenue (0 when it is 0).
+    """
+    rolled = orders.rollup("rep").agg(
+        F.grouping("rep").alias("_total"),
+        F.count("reference").alias("orders"),
+        _zero_if_null(F.sum("gross_amount")).alias("gross_amount"),
+        _zero_if_null(F.sum("final_amount")).alias("final_amount"),
+        _zero_if_null(F.sum("net_amount")).alias("net_amount"),
+        _zero_if_null(F.sum("margin_value")).alias("margin_value"),
+        F.sum(F.col("margin_rate").try_cast(RATE_SUM_TYPE)).alias("rate_sum"),
+        F.count(F.col("margin_rate").try_cast(RATE_SUM_TYPE)).alias("rate_count"),
+    )
+    total = F.col("_total") == 1
+    gross, net, value = F.col("gross_amount"), F.col("net_amount"), F.col("margin_value")
+    weighted = F.when(total & (net == 0), F.lit(0.0)).otherwise(
+        F.try_divide(value, F.nullif(F.when(total, net).otherwise(gross), F.lit(0.0))) * 100
+    )
+    return rolled.select(
+        F.when(total, F.lit(TOTAL_LABEL)).otherwise(F.col("rep")).alias("rep"),
+        "orders",
+        "gross_amount",
+        "final_amount",
+        mean_rate(F.col("rate_sum"), F.col("rate_count")).alias("avg_margin_rate"),
+        weighted.alias("weighted_margin_rate"),
+    )
 
 
 def sales_total(orders: DataFrame) -> DataFrame:
