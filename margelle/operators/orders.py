@@ -142,17 +142,24 @@ def type_orders(raw: DataFrame, keep_details: bool = False) -> DataFrame:
     return type_order_rates(raw)
 
 
-def has_default_state(orders: DataFrame) -> bool:
+def has_default_state(orders: DataFrame, cleaned: bool = True) -> bool:
     """Whether any order has one of the default report states.
 
-    Stops at the first match, so on real data it reads very little.
+    `orders` holds cleaned states, or raw export states when `cleaned` is
+    False. Stops at the first match, so on real data it reads very little.
     """
-    return len(orders.filter(F.col("state").isin(DEFAULT_STATES)).select("state").take(1)) > 0
+    state = F.col("state") if cleaned else clean_state("state")
+    return len(orders.select(state.alias("state")).filter(F.col("state").isin(DEFAULT_STATES)).take(1)) > 0
 
 
-def default_state_filter(orders: DataFrame) -> DataFrame:
-    """Keep the default states when any occurs in the data; else keep all."""
-    if has_default_state(orders):
+def default_state_filter(orders: DataFrame, has_default: bool | None = None) -> DataFrame:
+    """Keep the default states when any occurs in the data; else keep all.
+
+    `has_default` can be given when it was already found (for example from
+    the raw export, which is cheaper to probe)."""
+    if has_default is None:
+        has_default = has_default_state(orders)
+    if has_default:
         return orders.filter(F.col("state").isin(DEFAULT_STATES))
     return orders
 

@@ -12,7 +12,7 @@ from margelle.operators import reports
 from margelle.operators.exclusions import flag_exclusions
 from margelle.operators.offers import explode_offers
 from margelle.plans.pricing_jobs import ledger_for, rules_for
-from margelle.plans.sales_jobs import typed_lines, typed_rates
+from margelle.plans.sales_jobs import layout_has_default_state, typed_lines, typed_rates
 from margelle.sources.tables import Tables
 
 
@@ -38,12 +38,17 @@ def rep_state_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_rep_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.revenue_by_rep_month(order_ops.default_state_filter(typed_lines(spark, tables_dir)))
+    has_default = layout_has_default_state(spark, tables_dir, LAYOUT_LINES)
+    return A.revenue_by_rep_month(order_ops.default_state_filter(typed_lines(spark, tables_dir), has_default))
 
 
 def _both_layouts_selected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = order_ops.default_state_filter(typed_lines(spark, tables_dir))
-    rates = order_ops.default_state_filter(typed_rates(spark, tables_dir))
+    lines = order_ops.default_state_filter(
+        typed_lines(spark, tables_dir), layout_has_default_state(spark, tables_dir, LAYOUT_LINES)
+    )
+    rates = order_ops.default_state_filter(
+        typed_rates(spark, tables_dir), layout_has_default_state(spark, tables_dir, LAYOUT_RATES)
+    )
     return lines.unionByName(rates)
 
 
@@ -53,7 +58,8 @@ def top_reps_by_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def combined_sales_by_rep(spark: SparkSession, tables_dir: str) -> DataFrame:
     union = typed_lines(spark, tables_dir).unionByName(typed_rates(spark, tables_dir))
-    return reports.sales_summary(order_ops.default_state_filter(union))
+    has_default = any(layout_has_default_state(spark, tables_dir, layout) for layout in (LAYOUT_LINES, LAYOUT_RATES))
+    return reports.sales_summary(order_ops.default_state_filter(union, has_default))
 
 
 def margin_rate_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from margelle.operators import orders as order_ops
 from margelle.operators import reports
 from margelle.session import new_run_dir
 from margelle.sources import sinks
-from margelle.sources.tables import Tables
+from margelle.sources.tables import Tables, read_table
 
 
 def typed_lines(spark: SparkSession, tables_dir: str, keep_details: bool = False) -> DataFrame:
@@ -31,6 +31,16 @@ def typed_layout(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame
     return typed_lines(spark, tables_dir) if layout == LAYOUT_LINES else typed_rates(spark, tables_dir)
 
 
+LAYOUT_TABLES = {LAYOUT_LINES: "order_lines_export", LAYOUT_RATES: "order_rates_export"}
+
+
+def layout_has_default_state(spark: SparkSession, tables_dir: str, layout: str) -> bool:
+    """Whether the stored export of a layout has a default report state,
+    probed on its state column alone."""
+    raw = read_table(spark, tables_dir, LAYOUT_TABLES[layout], spread_small=False)
+    return order_ops.has_default_state(raw, cleaned=False)
+
+
 # ---------------------------------------------------------------- ingestion
 
 
@@ -69,7 +79,7 @@ def _selected(spark: SparkSession, tables_dir: str, layout: str, keep_details: b
         typed = typed_lines(spark, tables_dir, keep_details=keep_details)
     else:
         typed = typed_rates(spark, tables_dir)
-    return order_ops.default_state_filter(typed)
+    return order_ops.default_state_filter(typed, layout_has_default_state(spark, tables_dir, layout))
 
 
 def run_sales_report(
@@ -105,14 +115,14 @@ def sales_report_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rep summary with TOTAL of layout-B orders on the default states; the
     full report is written and the summary returned as written."""
     typed = typed_lines(spark, tables_dir, keep_details=True)
-    selected = order_ops.default_state_filter(typed)
+    selected = order_ops.default_state_filter(typed, layout_has_default_state(spark, tables_dir, LAYOUT_LINES))
     written = run_sales_report(selected, new_run_dir(spark, "sales-report-lines"), typed, LAYOUT_LINES)
     return spark.read.parquet(written["summary"])
 
 
 def sales_report_from_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = typed_rates(spark, tables_dir)
-    selected = order_ops.default_state_filter(typed)
+    selected = order_ops.default_state_filter(typed, layout_has_default_state(spark, tables_dir, LAYOUT_RATES))
     written = run_sales_report(selected, new_run_dir(spark, "sales-report-rates"), typed, LAYOUT_RATES)
     return spark.read.parquet(written["summary"])
 

@@ -106,10 +106,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table of `tables_dir` with its declared schema."""
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_small: bool = True) -> DataFrame:
+    """Read one stored table of `tables_dir` with its declared schema.
+
+    Growing tables are spread over all cores when they scan into too few
+    partitions, unless `spread_small` is False (for quick probes that stop
+    early and should not pay for a shuffle)."""
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-    return spread(df) if name in GROWING_TABLES else df
+    return spread(df) if spread_small and name in GROWING_TABLES else df
 
 
 class Tables:
