@@ -20,8 +20,9 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 # split without compiling a pattern for every row.
 PIPE = r"\|"
 
-# A whole integer token: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# A '|'-packed list of whole integers: optional sign and 1 to 18 digits each
+# (18 digits always fit a 64-bit integer; longer tokens count as bad).
+INTEGER_LIST_PATTERN = r"^[+-]?[0-9]{1,18}(\|[+-]?[0-9]{1,18})*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -56,7 +57,7 @@ def split_pipes(text: Column | str) -> Column:
 
 def parse_int_list(text: Column | str) -> Column:
     """Parse a '|'-packed list of integers; NULL if the cell is NULL or any
-    token is not a whole integer."""
-    parts = F.split(_col(text), PIPE, -1)
-    ok = F.forall(parts, lambda x: x.rlike(INTEGER_PATTERN))
-    return F.when(ok, F.transform(parts, lambda x: x.try_cast("long")))
+    token is not a whole integer. One pattern checks the whole cell, then the
+    split list is cast as an array (no per-token lambda)."""
+    t = _col(text)
+    return F.when(t.rlike(INTEGER_LIST_PATTERN), F.split(t, PIPE, -1).cast("array<bigint>"))

@@ -24,11 +24,12 @@ def rep_key(raw: Column | str) -> Column:
     joined by one space; a NULL or blank name gives the placeholder key.
 
     'Arthur PITAULT', 'pitault  arthur' and 'PITAULT\\tArthur' share one key.
+    White space runs become one space first, so the words are the parts of a
+    plain split; the cleaned text is referenced once, so it is computed once.
     """
-    spaced = F.regexp_replace(F.lower(_col(raw)), WHITE_SPACE + "+", " ")
-    words = F.filter(F.split(spaced, " ", -1), lambda w: w != "")
-    key = F.array_join(F.array_sort(words), " ")
-    return F.when(F.size(words) > 0, key).otherwise(F.lit(NO_REP_KEY))
+    spaced = F.trim(F.regexp_replace(F.lower(_col(raw)), WHITE_SPACE + "+", " "))
+    words = F.split(F.nullif(spaced, F.lit("")), " ", -1)
+    return F.coalesce(F.array_join(F.array_sort(words), " "), F.lit(NO_REP_KEY))
 
 
 def rep_display(key: Column | str) -> Column:

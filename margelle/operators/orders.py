@@ -65,10 +65,9 @@ def _clean_rep_and_state(df: DataFrame) -> DataFrame:
     ).withColumn("rep", rep_display("rep_key"))
 
 
-def order_cost_cents(unit_costs: Column, quantities: Column) -> Column:
-    """Sum of unit cost x quantity over the first min(len) positions, in cents;
-    NULL when either list is NULL or holds a non-integer token."""
-    costs, qtys = parse_int_list(unit_costs), parse_int_list(quantities)
+def order_cost_cents(costs: Column, qtys: Column) -> Column:
+    """Sum of unit cost x quantity over the first min(len) positions, in cents,
+    from parsed lists (`parse_int_list`); NULL when either list is NULL."""
     n = F.least(F.size(costs), F.size(qtys))
     products = F.slice(F.zip_with(costs, qtys, lambda a, b: F.try_multiply(a, b)), 1, n)
     return F.aggregate(products, F.lit(0).cast("long"), lambda acc, x: F.try_add(acc, x))
@@ -80,14 +79,19 @@ def type_order_lines(raw: DataFrame, keep_details: bool = False) -> DataFrame:
     cost is computed from the line details; margin_rate is NULL when a token
     is bad, the two lists differ in length, or net revenue is not positive.
     """
-    gross = parse_decimal("gross_amount")
-    costs, qtys = parse_int_list("unit_costs"), parse_int_list("quantities")
     typed = raw.withColumns(
         {
-            "gross_amount": gross,
+            "gross_amount": parse_decimal("gross_amount"),
             "final_amount": parse_decimal("final_amount"),
             "discount_amount": F.coalesce(parse_decimal("discount_amount"), F.lit(0.0)),
-            "_cost_cents": order_cost_cents(F.col("unit_costs"), F.col("quantities")),
+            "_costs": parse_int_list("unit_costs"),
+            "_qtys": parse_int_list("quantities"),
+        }
+    )
+    costs, qtys = F.col("_costs"), F.col("_qtys")
+    typed = typed.withColumns(
+        {
+            "_cost_cents": order_cost_cents(costs, qtys),
             "_same_length": F.size(costs) == F.size(qtys),
         }
     )

@@ -114,12 +114,8 @@ def rep_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("rep")
         .agg(F.sum("count").alias("rows"))
     )
-    return raw.select(
-        F.col("rep").alias("raw_rep"),
-        rep_key("rep").alias("rep_key"),
-        rep_display(rep_key("rep")).alias("rep"),
-        "rows",
-    )
+    keyed = raw.select(F.col("rep").alias("raw_rep"), rep_key("rep").alias("rep_key"), "rows")
+    return keyed.select("raw_rep", "rep_key", rep_display("rep_key").alias("rep"), "rows")
 
 
 def rep_alias_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,8 +84,8 @@ _ORDER_DEFECT_ROWS = """
 _DEC = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)"
 _LINES_EXTRA = f"""(
         unit_costs IS NULL OR quantities IS NULL
-        OR NOT list_bool_and(list_transform(string_split(unit_costs, '|'), lambda x: regexp_full_match(x, '[+-]?[0-9]+')))
-        OR NOT list_bool_and(list_transform(string_split(quantities, '|'), lambda x: regexp_full_match(x, '[+-]?[0-9]+')))
+        OR NOT list_bool_and(list_transform(string_split(unit_costs, '|'), lambda x: regexp_full_match(x, '[+-]?[0-9]{{1,18}}')))
+        OR NOT list_bool_and(list_transform(string_split(quantities, '|'), lambda x: regexp_full_match(x, '[+-]?[0-9]{{1,18}}')))
         OR len(string_split(unit_costs, '|')) <> len(string_split(quantities, '|'))
         OR (regexp_full_match(gross_amount, '{_DEC}')
             AND NOT (discount_amount IS NOT NULL AND discount_amount <> '' AND NOT regexp_full_match(discount_amount, '{_DEC}'))

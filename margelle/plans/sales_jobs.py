@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from margelle.constants import LAYOUT_LINES, LAYOUT_RATES
+from margelle.constants import DEFAULT_STATES, LAYOUT_LINES, LAYOUT_RATES
 from margelle.operators import orders as order_ops
 from margelle.operators import reports
 from margelle.session import new_run_dir
@@ -82,48 +82,45 @@ def _selected(spark: SparkSession, tables_dir: str, layout: str, keep_details: b
     return order_ops.default_state_filter(typed, layout_has_default_state(spark, tables_dir, layout))
 
 
-def run_sales_report(
-    orders: DataFrame, out_dir: str, all_orders: DataFrame | None = None, layout: str = LAYOUT_LINES
-) -> dict[str, str]:
+def run_sales_report(typed: DataFrame, out_dir: str, has_default: bool, layout: str = LAYOUT_LINES) -> dict[str, str]:
     """Write the rep table (sorted by final revenue, no TOTAL), the order
-    detail, the KPIs and the summary with its TOTAL row for the selected
-    orders, and the quality counts of `all_orders` (before selection).
+    detail, the KPIs and the summary with its TOTAL row for the orders kept by
+    the default state filter, and the quality counts of all orders.
 
-    The selected orders are typed and written once; every report reads that
-    table, so the exports are parsed a single time and a lost executor
-    resumes from the written table.
+    The typed orders are written once, with a flag telling whether the filter
+    keeps them; every report reads that table, so the exports are parsed a
+    single time and a lost executor resumes from the written table.
     """
-    spark = orders.sparkSession
-    selected_dir = f"{out_dir}/selected_orders"
-    orders.write.parquet(selected_dir)
-    selected = spark.read.parquet(selected_dir)
+    spark = typed.sparkSession
+    orders_dir = f"{out_dir}/typed_orders"
+    keep = F.col("state").isin(DEFAULT_STATES) if has_default else F.lit(True)
+    typed.withColumn("selected", keep).write.parquet(orders_dir)
+    written = spark.read.parquet(orders_dir)
+    all_orders = written.drop("selected")
+    selected = written.filter("selected").drop("selected")
     outputs = {
         "reps_by_revenue": reports.reps_by_revenue(selected).orderBy("rank"),
         "order_detail": reports.order_detail(selected),
         "sales_kpis": reports.sales_kpis(selected),
         "summary": reports.sales_summary(selected),
+        "order_quality_counts": reports.order_quality_counts(all_orders, layout),
     }
-    if all_orders is not None:
-        outputs["order_quality_counts"] = reports.order_quality_counts(all_orders, layout)
-    written = {}
-    for name, df in outputs.items():
-        written[name] = sinks.write_table(df, f"{out_dir}/{name}")
-    return written
+    return {name: sinks.write_table(df, f"{out_dir}/{name}") for name, df in outputs.items()}
 
 
 def sales_report_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rep summary with TOTAL of layout-B orders on the default states; the
     full report is written and the summary returned as written."""
     typed = typed_lines(spark, tables_dir, keep_details=True)
-    selected = order_ops.default_state_filter(typed, layout_has_default_state(spark, tables_dir, LAYOUT_LINES))
-    written = run_sales_report(selected, new_run_dir(spark, "sales-report-lines"), typed, LAYOUT_LINES)
+    has_default = layout_has_default_state(spark, tables_dir, LAYOUT_LINES)
+    written = run_sales_report(typed, new_run_dir(spark, "sales-report-lines"), has_default, LAYOUT_LINES)
     return spark.read.parquet(written["summary"])
 
 
 def sales_report_from_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = typed_rates(spark, tables_dir)
-    selected = order_ops.default_state_filter(typed, layout_has_default_state(spark, tables_dir, LAYOUT_RATES))
-    written = run_sales_report(selected, new_run_dir(spark, "sales-report-rates"), typed, LAYOUT_RATES)
+    has_default = layout_has_default_state(spark, tables_dir, LAYOUT_RATES)
+    written = run_sales_report(typed, new_run_dir(spark, "sales-report-rates"), has_default, LAYOUT_RATES)
     return spark.read.parquet(written["summary"])
 
 
