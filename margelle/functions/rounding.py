@@ -15,11 +15,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def round2_exact(x: Column) -> Column:
-    """Round to 2 decimals, half to even on the exact binary value."""
+def _round2_by_text(x: Column) -> Column:
     return F.call_function("format_number", x, F.lit("0.00")).cast("double")
 
 
+def round2_exact(x: Column) -> Column:
+    """Round to 2 decimals, half to even on the exact binary value.
+
+    Fast path: y = x * 100 is within half an ulp of the exact product, so when
+    y is farther than that from a half-cent boundary, rint(y) / 100 is the
+    correctly rounded result (IEEE division rounds correctly). Values near a
+    boundary, and very large values, are rounded through the exact decimal
+    expansion instead (a correctly rounding formatter), which is slower.
+    """
+    y = x * 100
+    distance_to_half = F.abs(F.abs(y - F.floor(y)) - 0.5)
+    uncertain = (distance_to_half <= F.abs(y) * 1e-15) | (F.abs(x) >= 1e12)
+    return F.when(uncertain, _round2_by_text(x)).otherwise(F.rint(y) / 100)
+
+
 def round2_scaled(x: Column) -> Column:
     """Round to 2 decimals as rint(x * 100) / 100."""
     return F.rint(x * 100) / 100

@@ -121,3 +121,15 @@ def test_utc_day_ignores_session_zone(spark):
         assert df.select(utc_day(F.col("ts"))).collect()[0][0] == datetime.date(2025, 3, 31)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_round2_exact_near_ties(spark):
+    import math
+
+    values = []
+    for k in range(1, 400):
+        for base in (k / 1000, (2 * k + 1) / 200, k / 1000 + 1e6):
+            values += [math.nextafter(base, 0), base, math.nextafter(base, 1e300)]
+    values += [1e12 + 0.005, 123456789012.345, 4.5e15 + 0.5, -2.675]
+    got = [r[0] for r in _doubles(spark, values).select(round2_exact(F.col("x"))).collect()]
+    assert got == [round(v, 2) for v in values]
