@@ -14,4 +14,4 @@ def test_lists_the_jobs():
 def test_runs_a_job(spark, capsys):
     main(["sales_total", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--show", "5"])
     out = capsys.readouterr().out
-    assert "layout" in out and "| B" in out
+    assert "layout" in out and "|B " in out
