@@ -151,13 +151,68 @@ def append_batch(df: DataFrame, target: str, batch_id: int) -> None:
     _write_text_file(spark, marker, folder)
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def _markers(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if not s.getPath().getName().startswith("."))
+
+
+def _batch_folders(spark: SparkSession, target: str, after: int = -1) -> list[str]:
+    return [
+        f"{target}/{_read_text_file(spark, f'{target}/{BATCHES}/{n}').strip()}"
+        for n in _markers(spark, f"{target}/{BATCHES}")
+        if int(n) > after
+    ]
+
+
+def _latest_snapshot(spark: SparkSession, target: str) -> tuple[int, str | None]:
+    names = _markers(spark, f"{target}/{SNAPSHOTS}")
+    if not names:
+        return -1, None
+    folder = _read_text_file(spark, f"{target}/{SNAPSHOTS}/{names[-1]}").strip()
+    return int(names[-1]), f"{target}/{folder}"
+
+
+def read_changes(spark: SparkSession, target: str, schema) -> DataFrame:
+    """The newest snapshot of the changelog table at `target` (if any) and
+    every committed micro-batch after it."""
+    upto, snapshot = _latest_snapshot(spark, target)
+    folders = ([snapshot] if snapshot else []) + _batch_folders(spark, target, upto)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def read_batches(spark: SparkSession, target: str, schema) -> DataFrame:
     """All committed micro-batches of the changelog table at `target`."""
-    fs, p = _fs(spark, f"{target}/{BATCHES}")
-    names = []
-    if fs.exists(p):
-        names = sorted(s.getPath().getName() for s in fs.listStatus(p) if not s.getPath().getName().startswith("."))
-    folders = [f"{target}/{_read_text_file(spark, f'{target}/{BATCHES}/{n}').strip()}" for n in names]
+    folders = _batch_folders(spark, target)
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
+
+
+def compact(spark: SparkSession, target: str, schema, reduce) -> int:
+    """Write `reduce(changes)` as a snapshot covering every batch committed
+    so far, so later reads start from it instead of the whole changelog.
+
+    `reduce` must keep the table's meaning (for a latest-row-per-key table,
+    the latest row per key). Returns the last batch id covered (-1 if none).
+    """
+    names = _markers(spark, f"{target}/{BATCHES}")
+    if not names:
+        return -1
+    upto = int(names[-1])
+    prev_upto, snapshot = _latest_snapshot(spark, target)
+    folders = ([snapshot] if snapshot else []) + [
+        f"{target}/{_read_text_file(spark, f'{target}/{BATCHES}/{n}').strip()}"
+        for n in names
+        if prev_upto < int(n) <= upto
+    ]
+    folder = f"s-{upto:020d}-{uuid.uuid4().hex[:8]}"
+    reduce(spark.read.schema(schema).parquet(*folders)).write.mode("errorifexists").parquet(f"{target}/{folder}")
+    _write_text_file(spark, f"{target}/{SNAPSHOTS}/{upto:020d}", folder)
+    return upto

@@ -144,11 +144,20 @@ def start_current_catalog_stream(
     return writer.start()
 
 
-def current_catalog(spark: SparkSession, target: str) -> DataFrame:
-    """The current catalog from the changelog of `start_current_catalog_stream`:
-    the latest line per product code over all committed batches."""
+def _latest_products(changes: DataFrame) -> DataFrame:
     from margelle.operators.history import latest_rows
 
-    schema = SCHEMAS["product_catalog"]
-    changes = sinks.read_batches(spark, target, schema)
     return latest_rows(changes.select(*CURRENT_CATALOG_COLUMNS), ["product_code"]).select(*CURRENT_CATALOG_COLUMNS)
+
+
+def current_catalog(spark: SparkSession, target: str) -> DataFrame:
+    """The current catalog from the changelog of `start_current_catalog_stream`:
+    the latest line per product code over the newest snapshot and the
+    batches committed after it."""
+    return _latest_products(sinks.read_changes(spark, target, SCHEMAS["product_catalog"]))
+
+
+def compact_current_catalog(spark: SparkSession, target: str) -> int:
+    """Snapshot the current catalog so later reads skip the batches it covers.
+    Safe to run while the stream runs; returns the last batch covered."""
+    return sinks.compact(spark, target, SCHEMAS["product_catalog"], _latest_products)

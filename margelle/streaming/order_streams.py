@@ -133,6 +133,13 @@ def orders_per_current_state(spark: SparkSession, target: str) -> DataFrame:
     from margelle.functions import clean_state
     from margelle.operators.history import latest_rows
 
-    changes = sinks.read_batches(spark, target, CURRENT_ORDER_SCHEMA)
-    current = latest_rows(changes, ["reference"])
+    current = latest_rows(sinks.read_changes(spark, target, CURRENT_ORDER_SCHEMA), ["reference"])
     return current.groupBy(clean_state("state").alias("state")).agg(F.count("*").alias("orders"))
+
+
+def compact_order_versions(spark: SparkSession, target: str) -> int:
+    """Snapshot the current order versions so later reads skip the batches it
+    covers. Safe to run while the stream runs; returns the last batch covered."""
+    from margelle.operators.history import latest_rows
+
+    return sinks.compact(spark, target, CURRENT_ORDER_SCHEMA, lambda df: latest_rows(df, ["reference"]))

@@ -358,3 +358,23 @@ def test_default_window_and_alert_bounds(spark):
     strict = pricing.pricing_ledger(_catalog(spark, rows), rules, sheet).collect()[0]
     tighter = pricing.pricing_ledger(_catalog(spark, rows), rules, sheet, alert_low=6.0).collect()[0]
     assert strict["deal_margin"] == 5.26 and strict["alert"] is False and tighter["alert"] is True
+
+
+def test_compaction_keeps_the_latest_rows(spark):
+    from margelle.operators.history import latest_rows
+
+    target = f"{new_run_dir(spark, 'compact-test')}/table"
+    schema = "k string, exported_at timestamp, export_id long, line_no long, v long"
+    t1, t2 = datetime.datetime(2025, 1, 1), datetime.datetime(2025, 2, 1)
+
+    def reduce(df):
+        return latest_rows(df, ["k"])
+
+    sinks.append_batch(spark.createDataFrame([("a", t1, 1, 2, 1), ("b", t1, 1, 3, 1)], schema), target, 0)
+    assert sinks.compact(spark, target, schema, reduce) == 0
+    sinks.append_batch(spark.createDataFrame([("a", t2, 2, 2, 2)], schema), target, 1)
+    sinks.compact(spark, target, schema, reduce)
+    sinks.append_batch(spark.createDataFrame([("b", t2, 3, 2, 3), ("c", t1, 3, 3, 3)], schema), target, 2)
+    current = reduce(sinks.read_changes(spark, target, schema))
+    assert sorted((r["k"], r["v"]) for r in current.collect()) == [("a", 2), ("b", 3), ("c", 3)]
+    assert sinks.read_changes(spark, target, schema).count() == 4
