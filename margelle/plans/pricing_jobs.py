@@ -211,8 +211,8 @@ def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     from margelle.operators import reports
     from margelle.plans.sales_jobs import order_detail, reps_by_revenue
 
-    ledger = ledger_for(spark, tables_dir)
     out = out_dir or new_run_dir(spark, "reports")
+    ledger = sinks.materialize(ledger_for(spark, tables_dir), f"{out}/_ledger")
     outputs = {
         "margin_alerts": pricing.margin_alerts(ledger),
         "exclusion_report": pricing.exclusion_report(ledger),

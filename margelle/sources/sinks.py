@@ -92,6 +92,17 @@ def read_current(spark: SparkSession, target: str, schema=None, fmt: str = "parq
     return reader.load(folder)
 
 
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write `df` once to `folder` (under the shared folder) and read it back.
+
+    Jobs that read a computed table several times (several outputs, or the
+    passes of a model fit) read the written table instead of recomputing it,
+    and a lost executor resumes from the table rather than from the sources.
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def price_import_frame(rows: DataFrame) -> DataFrame:
     """Price import rows under the header names of the shop's import tool."""
     cols = ["offer_id", "type", "price", "start_at", "end_at", "price_text"]
