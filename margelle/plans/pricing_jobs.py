@@ -168,10 +168,16 @@ def run_pricing(
     )
     pricing.pricing_ledger(catalog, rules, sheet).write.parquet(paths.ledger)
     ledger = spark.read.parquet(paths.ledger)
-    sinks.write_price_import_csv(pricing.price_import_rows(ledger, start, end), paths.import_files)
-    pricing.margin_alerts(ledger).write.parquet(paths.alerts)
-    pricing.exclusion_report(ledger).write.parquet(paths.exclusions)
-    pricing.pricing_funnel(ledger).write.parquet(paths.funnel)
+    sinks.run_together(
+        {
+            "import": lambda: sinks.write_price_import_csv(
+                pricing.price_import_rows(ledger, start, end), paths.import_files
+            ),
+            "alerts": lambda: pricing.margin_alerts(ledger).write.parquet(paths.alerts),
+            "exclusions": lambda: pricing.exclusion_report(ledger).write.parquet(paths.exclusions),
+            "funnel": lambda: pricing.pricing_funnel(ledger).write.parquet(paths.funnel),
+        }
+    )
     sinks.publish(spark, out_dir, run_name)
     return paths
 
@@ -219,9 +225,9 @@ def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         "reps_by_revenue": reps_by_revenue(spark, tables_dir),
         "order_detail": order_detail(spark, tables_dir),
     }
+    sinks.run_together({name: (lambda df=df, name=name: sinks.write_table(df, f"{out}/{name}")) for name, df in outputs.items()})
     counts = []
-    for name, df in outputs.items():
-        sinks.write_table(df, f"{out}/{name}")
+    for name in outputs:
         written = sinks.read_current(spark, f"{out}/{name}")
         counts.append(written.select(F.lit(name).alias("report"), F.count("*").alias("rows")))
     result = counts[0]

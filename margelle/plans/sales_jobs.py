@@ -105,7 +105,9 @@ def run_sales_report(typed: DataFrame, out_dir: str, has_default: bool, layout:
         "summary": reports.sales_summary(selected),
         "order_quality_counts": reports.order_quality_counts(all_orders, layout),
     }
-    return {name: sinks.write_table(df, f"{out_dir}/{name}") for name, df in outputs.items()}
+    return sinks.run_together(
+        {name: (lambda df=df, name=name: sinks.write_table(df, f"{out_dir}/{name}")) for name, df in outputs.items()}
+    )
 
 
 def sales_report_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,6 +92,17 @@ def read_current(spark: SparkSession, target: str, schema=None, fmt: str = "parq
     return reader.load(folder)
 
 
+def run_together(writes: dict, max_parallel: int = 4) -> dict:
+    """Run independent write actions (name -> function of no argument) as
+    concurrent Spark jobs and return their results by name. The first failure
+    is raised once all have finished, so a caller publishes nothing then."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = {name: pool.submit(fn) for name, fn in writes.items()}
+    return {name: f.result() for name, f in futures.items()}
+
+
 def materialize(df: DataFrame, folder: str) -> DataFrame:
     """Write `df` once to `folder` (under the shared folder) and read it back.
 
