@@ -63,17 +63,18 @@ def subset_links(keys: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node of each node's component, by minimum-label propagation.
 
     `nodes` has a `node` column, `edges` has `src` and `dst`. Each round every
-    node takes the smallest label among itself and its neighbours; it stops
-    when no label changes. Labels are checkpointed to the shared checkpoint
-    folder each round so the lineage stays short.
+    node takes the smallest label among itself and its neighbours, until no
+    label changes; labels only decrease, so this always ends (after at most
+    the longest shortest path of a component). Labels are checkpointed to the
+    shared checkpoint folder each round so the lineage stays short.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
@@ -85,8 +86,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         )
         labels = updated
         if changed.limit(1).count() == 0:
-            break
-    return labels
+            return labels
 
 
 def rep_alias_components(rep_keys: DataFrame) -> DataFrame:

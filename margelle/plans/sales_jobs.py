@@ -27,10 +27,6 @@ def typed_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_ops.type_order_rates(raw)
 
 
-def typed_layout(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
-    return typed_lines(spark, tables_dir) if layout == LAYOUT_LINES else typed_rates(spark, tables_dir)
-
-
 LAYOUT_TABLES = {LAYOUT_LINES: "order_lines_export", LAYOUT_RATES: "order_rates_export"}
 
 

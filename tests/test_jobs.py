@@ -378,3 +378,13 @@ def test_compaction_keeps_the_latest_rows(spark):
     current = reduce(sinks.read_changes(spark, target, schema))
     assert sorted((r["k"], r["v"]) for r in current.collect()) == [("a", 2), ("b", 3), ("c", 3)]
     assert sinks.read_changes(spark, target, schema).count() == 4
+
+
+def test_alias_groups_follow_long_chains(spark):
+    from margelle.operators.aliases import connected_components
+
+    # A made-up chain of 30 linked nodes: labels must travel its whole length.
+    nodes = spark.createDataFrame([(f"n{i:02d}",) for i in range(30)], "node string")
+    edges = spark.createDataFrame([(f"n{i:02d}", f"n{i + 1:02d}") for i in range(29)], "src string, dst string")
+    labels = {r["node"]: r["label"] for r in connected_components(nodes, edges).collect()}
+    assert set(labels.values()) == {"n00"}
