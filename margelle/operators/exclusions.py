@@ -85,15 +85,20 @@ def _flag(
     flag: str,
     rows: int,
     spread: Column | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Left-join a distinct key list to the offers and add a boolean `flag`.
 
-    When the list is too large to broadcast, offers with a NULL key (which can
-    never match) are given distinct non-matching join keys built from `spread`,
-    so they do not all hash to one shuffle partition.
+    Only non-NULL entries are joined; with `null_safe`, an offer with a NULL
+    key is flagged when the list holds a NULL (found by a one-row probe), so
+    NULL keys never need to meet in one partition. When the list is too large
+    to broadcast, offers with a NULL key get distinct non-matching join keys
+    built from `spread`, so they do not all hash to one shuffle partition.
     """
     tmp = f"_{flag}_key"
-    keys = keys.select(F.col(keys.columns[0]).alias(tmp)).distinct().withColumn(flag, F.lit(True))
+    value = F.col(keys.columns[0])
+    null_listed = null_safe and len(keys.filter(value.isNull()).limit(1).collect()) > 0
+    keys = keys.filter(value.isNotNull()).select(value.alias(tmp)).distinct().withColumn(flag, F.lit(True))
     if rows <= BROADCAST_MAX_ROWS or spread is None:
         keys = broadcast_if_small(keys, rows)
         joined = offers.join(keys, F.col(offer_col) == keys[tmp], "left").drop(tmp)
@@ -104,13 +109,15 @@ def _flag(
             F.coalesce(F.col(offer_col), F.concat(F.lit("\u0000"), spread.cast("string"))),
         )
         joined = salted.join(keys, salted[probe] == keys[tmp], "left").drop(tmp, probe)
-    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    matched = F.coalesce(F.col(flag), F.lit(False))
+    if null_listed:
+        matched = matched | F.col(offer_col).isNull()
+    return joined.withColumn(flag, matched)
 
 
-# The supplier, brand and pair sheets are fixed business lists, applied as
-# in-memory set predicates compiled into the scan; more entries than this is
-# an error. The code list grows with the catalog: up to INLINE_CODES_MAX codes
-# it is applied the same way, beyond it it is joined to the offers.
+# Rule lists up to these sizes are applied as in-memory set predicates
+# compiled into the scan; a longer list (the code list grows with the catalog)
+# is joined to the offers instead.
 INLINE_RULES_MAX = 20_000
 INLINE_CODES_MAX = 20_000
 
@@ -137,39 +144,39 @@ def flag_exclusions(offers: DataFrame, rules: DataFrame) -> DataFrame:
     """Add `exclusion_reason` to every offer (NULL when no rule matches).
 
     The offers need product_code, supplier_key, brand_key and family_key.
-    Small rule tables (the usual case) are read once and applied as set
-    predicates; a code list too large for that is joined to the offers.
+    Small rule lists (the usual case) are read once, in one bounded read, and
+    applied as set predicates; a list too large for that is joined to the
+    offers instead (by broadcast while its row count allows, else shuffled).
     """
     bound = INLINE_RULES_MAX + INLINE_CODES_MAX
     rows = rules.limit(bound + 1).collect()
-    if len(rows) > bound:
-        rows = rules.filter(F.col("rule") != RULE_CODE).limit(INLINE_RULES_MAX + 1).collect()
-        code_rows = [None] * (INLINE_CODES_MAX + 1)
+    if len(rows) <= bound:
+        by_rule = {}
+        for r in rows:
+            by_rule.setdefault(r["rule"], []).append(r)
     else:
-        code_rows = [r for r in rows if r["rule"] == RULE_CODE]
-    fixed_rows = [r for r in rows if r["rule"] != RULE_CODE]
-    if len(fixed_rows) > INLINE_RULES_MAX:
-        raise ValueError(f"supplier, brand and pair lists hold more than {INLINE_RULES_MAX} entries")
-
-    def values(rule: str, field: str = "value1") -> list:
-        return [r[field] for r in fixed_rows if r["rule"] == rule]
-
-    flagged = offers.withColumns(
-        {
-            "_by_supplier": _member("supplier_key", values(RULE_SUPPLIER)),
-            "_by_brand": _member("brand_key", values(RULE_BRAND)),
-            "_by_pair_supplier": _member("supplier_key", values(RULE_PAIR), null_safe=True),
-            "_by_pair_family": _member("family_key", values(RULE_PAIR, "value2"), null_safe=True),
-        }
+        by_rule = None
+    spread = F.concat_ws(
+        ":", *[F.col(c).cast("string") for c in ("export_id", "line_no", "position") if c in offers.columns]
     )
-    if len(code_rows) <= INLINE_CODES_MAX:
-        flagged = flagged.withColumn("_by_code", _member("product_code", [r["value1"] for r in code_rows]))
-    else:
-        codes = rules.filter(F.col("rule") == RULE_CODE).select("value1")
-        spread = F.concat_ws(
-            ":", *[F.col(c).cast("string") for c in ("export_id", "line_no", "position") if c in offers.columns]
-        )
-        flagged = _flag(flagged, codes, "product_code", "_by_code", codes.count(), spread=spread)
+    limits = {RULE_CODE: INLINE_CODES_MAX}
+    flagged = offers
+    checks = [
+        ("_by_code", RULE_CODE, "value1", "product_code", False),
+        ("_by_supplier", RULE_SUPPLIER, "value1", "supplier_key", False),
+        ("_by_brand", RULE_BRAND, "value1", "brand_key", False),
+        ("_by_pair_supplier", RULE_PAIR, "value1", "supplier_key", True),
+        ("_by_pair_family", RULE_PAIR, "value2", "family_key", True),
+    ]
+    for flag, rule, field, offer_col, null_safe in checks:
+        listed = None if by_rule is None else by_rule.get(rule, [])
+        if listed is not None and len(listed) <= limits.get(rule, INLINE_RULES_MAX):
+            flagged = flagged.withColumn(flag, _member(offer_col, [r[field] for r in listed], null_safe))
+        else:
+            keys = rules.filter(F.col("rule") == rule).select(field)
+            if not null_safe:
+                keys = keys.filter(F.col(field).isNotNull())
+            flagged = _flag(flagged, keys, offer_col, flag, keys.count(), spread=spread, null_safe=null_safe)
     reason = (
         F.when(F.col("_by_pair_supplier") & F.col("_by_pair_family"), F.lit(REASON_PAIR))
         .when(F.col("_by_brand"), F.lit(REASON_BRAND))

@@ -309,6 +309,7 @@ def test_large_code_lists_join_the_same_way(spark, sf001, monkeypatch, broadcast
     sheet = load_tier_sheet(t.discount_tiers)
     inline = pricing.classified_offers(pricing.pricing_ledger(t.product_catalog, rules, sheet)).collect()
     monkeypatch.setattr(exclusions, "INLINE_CODES_MAX", 10)
+    monkeypatch.setattr(exclusions, "INLINE_RULES_MAX", 2)
     monkeypatch.setattr(exclusions, "BROADCAST_MAX_ROWS", broadcast_rows)
     monkeypatch.setattr(sizing, "BROADCAST_MAX_ROWS", broadcast_rows)
     joined = pricing.classified_offers(pricing.pricing_ledger(t.product_catalog, rules, sheet)).collect()
