@@ -115,6 +115,7 @@ def start_current_catalog_stream(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Keep the latest line per product code as export files arrive.
 
@@ -122,7 +123,9 @@ def start_current_catalog_stream(
     updated with each micro-batch (O(batch) work, however large the catalog).
     The products a batch changed are appended to a changelog at `target`,
     exactly once per batch; `current_catalog` reads the current table from
-    it. A replayed file holds the same lines, so it changes nothing.
+    it, and every `compact_every` batches a snapshot lets later reads skip the
+    batches before it. A replayed file holds the same lines, so it changes
+    nothing.
     """
     from margelle.operators.history import VERSION_ORDER
 
@@ -138,6 +141,8 @@ def start_current_catalog_stream(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         sinks.append_batch(batch, target, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_current_catalog(batch.sparkSession, target)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -108,11 +108,13 @@ def start_order_state_stream(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Keep the current version of every order (layout B) as export files
     arrive: the latest line per reference lives in the stream's state store,
     and the orders a batch changed are appended, once per batch, to a
-    changelog at `target` (read with `orders_per_current_state`)."""
+    changelog at `target` (read with `orders_per_current_state`), which is
+    snapshotted every `compact_every` batches."""
     latest = (
         read_order_stream(spark, source_dir, files_per_batch)
         .filter(F.col("reference").isNotNull())
@@ -123,6 +125,8 @@ def start_order_state_stream(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         sinks.append_batch(batch, target, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_order_versions(batch.sparkSession, target)
 
     return _start(latest.writeStream.outputMode("update").foreachBatch(append), checkpoint_dir, available_now)
 
