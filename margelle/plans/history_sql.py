@@ -38,7 +38,7 @@ PRICE_CHANGES_BETWEEN_EXPORTS = (
   FROM offers WHERE offer_id <> ''
 ), ordered AS (
   SELECT *, lag(sale_price) OVER (PARTITION BY product_code, offer_id
-                                  ORDER BY exported_at, export_id, line_no) AS previous_price
+                                  ORDER BY exported_at, export_id, line_no, position) AS previous_price
   FROM versions
 )
 SELECT product_code, offer_id, exported_at AS changed_at, previous_price, sale_price AS new_price,
