@@ -320,7 +320,7 @@ def test_exclusion_lists_match_odd_text_exactly(spark):
     from margelle.operators.exclusions import flag_exclusions
 
     # Made-up product codes holding quotes, backslashes, spaces and accents.
-    codes = ["it's", "back\\slash", " lead", "trail ", "ünï", "a'b\\c", "%_", "007", "x\\'y"]
+    codes = ["it's", "back\\slash", " lead", "trail ", "ünï", "a'b\\c", "%_", "007", "a\nb", "t\tab", "--c", "/*x*/", "x\\'y"]
     excluded = codes[:-1] + ["7", "IT'S"]
     cat = _catalog(spark, [(c, "k", "f", "b", "s", "10", "5", f"o{i}") for i, c in enumerate(codes)])
     rules = exclusion_rules(
