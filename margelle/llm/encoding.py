@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 # Words kept in each worker process; the store starts anew when it is full.
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 800_000
 
 # Runs of white space that a split before each space would divide differently.
 _WIDE_SPACE = re.compile(r"\s \s|\s \Z")

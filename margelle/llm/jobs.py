@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from margelle.llm.attribution import count_section_tokens
+from margelle.llm.divergence import judge_quality
 from margelle.llm.encoding import tokenizer_file
 from margelle.llm.id_files import read_id_index, write_id_files
+from margelle.llm.leakage import find_leaks
 from margelle.llm.packing import pack_documents
+from margelle.llm.secrets import scan_secrets
+from margelle.llm.toxicity import score_toxicity
 from margelle.session import new_run_dir
 from margelle.sources.tables import table_path
 
@@ -32,3 +36,25 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token-ids")
     write_id_files(documents(spark, tables_dir), path, tokenizer_file(), end_id=2)
     return read_id_index(spark, path)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, distances from the language's histograms and a verdict for every document."""
+    return judge_quality(documents(spark, tables_dir))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets found in every document."""
+    return scan_secrets(documents(spark, tables_dir))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is toxic."""
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    return score_toxicity(documents(spark, tables_dir), labels)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, whole or edited."""
+    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return find_leaks(documents(spark, tables_dir), benchmark)
