@@ -9,7 +9,9 @@ from margelle.llm.divergence import judge_quality
 from margelle.llm.encoding import tokenizer_file
 from margelle.llm.id_files import read_id_index, write_id_files
 from margelle.llm.leakage import find_leaks
+from margelle.llm.near_copies import find_near_copies
 from margelle.llm.packing import pack_documents
+from margelle.llm.passages import remove_repeated_passages
 from margelle.llm.secrets import scan_secrets
 from margelle.llm.toxicity import score_toxicity
 from margelle.session import new_run_dir
@@ -58,3 +60,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that documents hold, whole or edited."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
     return find_leaks(documents(spark, tables_dir), benchmark)
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    return find_near_copies(documents(spark, tables_dir), shingle_words=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words that an earlier one has."""
+    return remove_repeated_passages(documents(spark, tables_dir))
