@@ -8,6 +8,7 @@ from margelle.llm.attribution import count_section_tokens
 from margelle.llm.divergence import judge_quality
 from margelle.llm.encoding import tokenizer_file
 from margelle.llm.id_files import read_id_index, write_id_files
+from margelle.llm.language_model import score_texts
 from margelle.llm.leakage import find_leaks
 from margelle.llm.near_copies import find_near_copies
 from margelle.llm.packing import pack_documents
@@ -70,3 +71,8 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages of 50 words that an earlier one has."""
     return remove_repeated_passages(documents(spark, tables_dir))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document."""
+    return score_texts(documents(spark, tables_dir))

@@ -91,36 +91,47 @@ def redacted(text: str, spans: list[Span], mark: str) -> str:
     return "".join(out) + text[at:]
 
 
-def _scanned(mark: str | None):
-    def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = NoveltyScorer()
-        for batch in batches:
-            out = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                text = text.as_py()
-                base = base_spans(text or "")
-                spans = base + novel_spans(text or "", base, scorer)
-                kinds = [kind for _, _, kind in base]
-                digest = hashlib.sha256(_written(base).encode()).hexdigest()
-                clean = redacted(text, spans, mark) if mark is not None and spans else text if mark is not None else None
-                out.append((doc, *(kinds.count(k) for k in KINDS[:3]), digest, _written(spans), clean))
-            if out:
-                types = [pa.int64()] * 4 + [pa.string()] * 3
-                names = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "clean_text"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
-
-    return scanned
-
-
-def scan_secrets(docs: DataFrame, mark: str | None = None) -> DataFrame:
+def all_spans(text: str, scorer: NoveltyScorer) -> tuple[list[Span], list[Span]]:
+    """The patterns' spans, and those together with the random-looking values."""
+    base = base_spans(text)
+    return base, base + novel_spans(text, base, scorer)
+
+
+def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    scorer = NoveltyScorer()
+    for batch in batches:
+        out = []
+        for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            base, spans = all_spans(text.as_py() or "", scorer)
+            kinds = [kind for _, _, kind in base]
+            digest = hashlib.sha256(_written(base).encode()).hexdigest()
+            out.append((doc, *(kinds.count(k) for k in KINDS[:3]), digest, _written(spans)))
+        if out:
+            types = [pa.int64()] * 4 + [pa.string()] * 2
+            names = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
+
+
+def scan_secrets(docs: DataFrame) -> DataFrame:
     """Secrets of every text, one row per row of `docs`.
 
     `n_assign`, `n_access` and `n_hex` count the patterns' matches; `spans` lists
     all finds as kind:start:end in code points, by start, and `base_sha256` is
-    the digest of the patterns' part of that list. With `mark`, `clean_text` is
-    the text with every find replaced by it. A null or empty text has none.
+    the digest of the patterns' part of that list. A null or empty text has none.
     """
-    schema = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, clean_text string"
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = rows.mapInArrow(_scanned(mark), schema)
-    return found if mark is not None else found.drop("clean_text")
+    schema = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
+    return rows.mapInArrow(_scanned, schema)
+
+
+def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
+    """`docs` with every secret in `text` replaced by `mark`; all else stays."""
+
+    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = NoveltyScorer()
+        for batch in batches:
+            texts = [t if not t else redacted(t, all_spans(t, scorer)[1], mark) for t in batch["text"].to_pylist()]
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+
+    return docs.mapInArrow(cleaned, docs.schema)
