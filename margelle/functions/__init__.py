@@ -5,6 +5,7 @@ from margelle.functions.parsing import (
     null_missing_words,
     parse_decimal,
     parse_int_list,
+    parse_long_int_list,
     parse_price,
     split_pipes,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "null_missing_words",
     "parse_decimal",
     "parse_int_list",
+    "parse_long_int_list",
     "parse_price",
     "rep_display",
     "rep_key",

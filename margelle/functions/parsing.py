@@ -14,15 +14,16 @@ from margelle.constants import MISSING_WORDS
 
 # A finite decimal number with a '.' separator: optional sign, digits, an
 # optional fraction. No exponent, no grouping, no surrounding spaces.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 # The list separator as a regex; an escaped single character lets the JVM
 # split without compiling a pattern for every row.
 PIPE = r"\|"
 
-# A '|'-packed list of whole integers: optional sign and 1 to 18 digits each
-# (18 digits always fit a 64-bit integer; longer tokens count as bad).
-INTEGER_LIST_PATTERN = r"^[+-]?[0-9]{1,18}(\|[+-]?[0-9]{1,18})*$"
+# A '|'-packed list of whole integers, and one whose integers all fit 64 bits
+# (18 digits always do).
+INTEGER_LIST_PATTERN = r"^[+-]?[0-9]+(\|[+-]?[0-9]+)*\z"
+SHORT_INTEGER_LIST_PATTERN = r"^[+-]?[0-9]{1,18}(\|[+-]?[0-9]{1,18})*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,10 +33,12 @@ def _col(c: Column | str) -> Column:
 def parse_decimal(text: Column | str) -> Column:
     """Parse text that must be a finite '.' decimal; anything else is NULL.
 
-    `try_cast` alone would accept 'NaN', 'inf' or '12d', so a pattern guards it.
+    `try_cast` alone would accept 'NaN', 'inf' or '12d', so a pattern guards it;
+    more digits than a double can hold would become infinity.
     """
     t = _col(text)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def parse_price(text: Column | str) -> Column:
@@ -56,8 +59,14 @@ def split_pipes(text: Column | str) -> Column:
 
 
 def parse_int_list(text: Column | str) -> Column:
-    """Parse a '|'-packed list of integers; NULL if the cell is NULL or any
-    token is not a whole integer. One pattern checks the whole cell, then the
-    split list is cast as an array (no per-token lambda)."""
+    """Parse a '|'-packed list of integers of up to 18 digits; NULL if the cell
+    is NULL or any token is something else. One pattern checks the whole cell,
+    then the split list is cast as an array (no per-token lambda)."""
     t = _col(text)
-    return F.when(t.rlike(INTEGER_LIST_PATTERN), F.split(t, PIPE, -1).cast("array<bigint>"))
+    return F.when(t.rlike(SHORT_INTEGER_LIST_PATTERN), F.split(t, PIPE, -1).cast("array<bigint>"))
+
+
+def parse_long_int_list(text: Column | str) -> Column:
+    """As `parse_int_list` for integers of any length, which become doubles."""
+    t = _col(text)
+    return F.when(t.rlike(INTEGER_LIST_PATTERN), F.split(t, PIPE, -1).cast("array<double>"))

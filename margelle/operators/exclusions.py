@@ -20,17 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from margelle.constants import REASON_BRAND, REASON_CODE, REASON_PAIR, REASON_SUPPLIER
-from margelle.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small, checked_count
+from margelle.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 
 RULE_CODE = "code"
 RULE_SUPPLIER = "supplier"
 RULE_BRAND = "brand"
 RULE_PAIR = "pair"
 
-# The pair list is a fixed business sheet; its combinations are generated in
-# one task, so its size is bounded explicitly.
-PAIR_LIST_MAX_ROWS = 10_000
-
 
 def exclusion_rules(
     codes: DataFrame, suppliers: DataFrame, brands: DataFrame, pairs: DataFrame
@@ -66,16 +62,7 @@ def supplier_family_grid(pairs: DataFrame) -> DataFrame:
     """Every (supplier, family) combination implied by the pair list: each
     distinct supplier of the list with each distinct family of it, NULL
     included as a value."""
-    checked_count(pairs, PAIR_LIST_MAX_ROWS, "exclusion pair list")
-    sets = pairs.agg(
-        F.collect_set(F.struct("supplier_key")).alias("suppliers"),
-        F.collect_set(F.struct("family_key")).alias("families"),
-    )
-    return (
-        sets.select(F.explode("suppliers").alias("s"), "families")
-        .select(F.col("s.supplier_key").alias("supplier_key"), F.explode("families").alias("f"))
-        .select("supplier_key", F.col("f.family_key").alias("family_key"))
-    )
+    return pairs.select("supplier_key").distinct().crossJoin(pairs.select("family_key").distinct())
 
 
 def _flag(

@@ -19,6 +19,7 @@ from margelle.functions import (
     clean_state,
     parse_decimal,
     parse_int_list,
+    parse_long_int_list,
     rep_display,
     rep_key,
     round2_exact,
@@ -73,6 +74,13 @@ def order_cost_cents(costs: Column, qtys: Column) -> Column:
     return F.aggregate(products, F.lit(0).cast("long"), lambda acc, x: F.try_add(acc, x))
 
 
+def long_order_cost_cents(costs: Column, qtys: Column) -> Column:
+    """As `order_cost_cents` for lists whose numbers or sum exceed 64 bits."""
+    n = F.least(F.size(costs), F.size(qtys))
+    products = F.slice(F.zip_with(costs, qtys, lambda a, b: a * b), 1, n)
+    return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
+
+
 def type_order_lines(raw: DataFrame, keep_details: bool = False) -> DataFrame:
     """The typed order table of a layout-B export (one row per export row).
 
@@ -89,10 +97,13 @@ def type_order_lines(raw: DataFrame, keep_details: bool = False) -> DataFrame:
         }
     )
     costs, qtys = F.col("_costs"), F.col("_qtys")
+    long_costs, long_qtys = parse_long_int_list("unit_costs"), parse_long_int_list("quantities")
     typed = typed.withColumns(
         {
-            "_cost_cents": order_cost_cents(costs, qtys),
-            "_same_length": F.size(costs) == F.size(qtys),
+            "_cost_cents": F.coalesce(
+                order_cost_cents(costs, qtys).cast("double"), long_order_cost_cents(long_costs, long_qtys)
+            ),
+            "_same_length": F.coalesce(F.size(costs) == F.size(qtys), F.size(long_costs) == F.size(long_qtys)),
         }
     )
     typed = typed.withColumns(
@@ -201,7 +212,7 @@ def _order_findings(layout: str) -> Column:
         defect("bad_discount", bad_discount),
     ]
     if layout == LAYOUT_LINES:
-        costs, qtys = parse_int_list("unit_costs"), parse_int_list("quantities")
+        costs, qtys = parse_long_int_list("unit_costs"), parse_long_int_list("quantities")
         lists_ok = costs.isNotNull() & qtys.isNotNull()
         net = gross - F.coalesce(discount, F.lit(0.0))
         checks += [

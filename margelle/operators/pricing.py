@@ -138,18 +138,20 @@ def pricing_ledger(
         "exclusion_reason",
         F.when(F.col("outcome") == OUTCOME_EXCLUDED, F.col("exclusion_reason")),
     )
-    return computed_once(ledger)
+    return computed_once(ledger, ["outcome", "alert", "exclusion_reason"])
 
 
-def computed_once(df: DataFrame) -> DataFrame:
-    """Pass the rows through a one-row generator so that later filters on the
-    computed columns (outcome, alert) test the computed values.
+def computed_once(df: DataFrame, computed: list[str]) -> DataFrame:
+    """Pass the `computed` columns through a one-row generator so that later
+    filters on them test the computed values. The other columns stay beside it,
+    so that those a query does not use are not read.
 
     Without it the optimizer rewrites a filter such as `outcome = 'promo'`
     into the full pricing expression, which nests the margin, tier and
     rounding expressions many times over and is evaluated twice per row.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    others = [c for c in df.columns if c not in computed]
+    return df.select(*others, F.inline(F.array(F.struct(*computed)))).select(*df.columns)
 
 
 def classified_offers(ledger: DataFrame) -> DataFrame:

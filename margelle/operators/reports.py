@@ -42,14 +42,9 @@ DETAIL_COLUMNS = [
 ]
 
 
-# Margin rates are summed as exact decimals: their mean is then the same
-# whatever the order in which partitions are combined.
-RATE_SUM_TYPE = "decimal(28,8)"
-
-
 def mean_rate(rate_sum, rate_count):
-    """Mean margin rate from an exact sum and a count; NULL without rates."""
-    return (rate_sum / F.nullif(rate_count, F.lit(0))).cast("double")
+    """Mean margin rate from a sum and a count; NULL without rates."""
+    return rate_sum / F.nullif(rate_count, F.lit(0))
 
 
 def _zero_if_null(c):
@@ -64,8 +59,8 @@ def rep_measures(orders: DataFrame, keys: tuple[str, ...] = ("rep",)) -> DataFra
         _zero_if_null(F.sum("final_amount")).alias("final_amount"),
         _zero_if_null(F.sum("net_amount")).alias("net_amount"),
         _zero_if_null(F.sum("margin_value")).alias("margin_value"),
-        F.sum(F.col("margin_rate").try_cast(RATE_SUM_TYPE)).alias("rate_sum"),
-        F.count(F.col("margin_rate").try_cast(RATE_SUM_TYPE)).alias("rate_count"),
+        F.sum("margin_rate").alias("rate_sum"),
+        F.count("margin_rate").alias("rate_count"),
     )
 
 
@@ -103,20 +98,12 @@ def sales_by_rep(orders: DataFrame) -> DataFrame:
 def sales_summary(orders: DataFrame) -> DataFrame:
     """One row per rep plus the TOTAL row; no rows for an empty selection.
 
-    One rollup over the orders gives both levels, so the orders are read and
-    parsed once; per rep the weighted rate divides by gross revenue (NULL when
-    it is 0), in the TOTAL row by net revenue (0 when it is 0).
+    The orders are summed per rep once and the few rep rows then rolled up; per
+    rep the weighted rate divides by gross revenue (NULL when it is 0), in the
+    TOTAL row by net revenue (0 when it is 0).
     """
-    rolled = orders.rollup("rep").agg(
-        F.grouping("rep").alias("_total"),
-        F.count("reference").alias("orders"),
-        _zero_if_null(F.sum("gross_amount")).alias("gross_amount"),
-        _zero_if_null(F.sum("final_amount")).alias("final_amount"),
-        _zero_if_null(F.sum("net_amount")).alias("net_amount"),
-        _zero_if_null(F.sum("margin_value")).alias("margin_value"),
-        F.sum(F.col("margin_rate").try_cast(RATE_SUM_TYPE)).alias("rate_sum"),
-        F.count(F.col("margin_rate").try_cast(RATE_SUM_TYPE)).alias("rate_count"),
-    )
+    sums = ["orders", "gross_amount", "final_amount", "net_amount", "margin_value", "rate_sum", "rate_count"]
+    rolled = rep_measures(orders).rollup("rep").agg(F.grouping("rep").alias("_total"), *(F.sum(c).alias(c) for c in sums))
     total = F.col("_total") == 1
     gross, net, value = F.col("gross_amount"), F.col("net_amount"), F.col("margin_value")
     weighted = F.when(total & (net == 0), F.lit(0.0)).otherwise(

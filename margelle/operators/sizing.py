@@ -13,23 +13,3 @@ BROADCAST_MAX_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast for `df` when its known row count is within `max_rows`."""
     return F.broadcast(df) if rows <= max_rows else df
-
-
-def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small parameter table, failing if it is larger than `max_rows`.
-
-    Only fixed-size parameter sheets go through here (tier sheets, for example);
-    the limit makes the bound explicit instead of trusting the input.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows")
-    return rows
-
-
-def checked_count(df: DataFrame, max_rows: int, what: str) -> int:
-    """Count rows of a table that must stay small, failing beyond `max_rows`."""
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows")
-    return n

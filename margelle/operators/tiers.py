@@ -10,16 +10,16 @@ no shuffle, and the lookup stays in generated code.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from margelle.functions import shortest_number
-from margelle.operators.sizing import bounded_rows
-
-# Tier sheets are compiled into expressions; this bounds their size.
-TIER_SHEET_MAX_ROWS = 1_000
+# Sheets of up to so many tiers become CASE expressions, which compile well;
+# longer ones are looked up in an array.
+CASE_TIERS = 100
 
 
 def tier_label(min_margin: Column, max_margin: Column, discount_pct: Column) -> Column:
@@ -70,6 +70,10 @@ class TierSheet:
 
     def match(self, margin: Column) -> Column:
         """tier_order of the first tier whose bounds contain `margin`, or NULL."""
+        if len(self.tiers) > CASE_TIERS:
+            sheet = [{"n": t.tier_order, "low": t.min_margin, "high": t.max_margin} for t in self.tiers]
+            tiers = F.from_json(F.lit(json.dumps(sheet)), "array<struct<n: int, low: double, high: double>>")
+            return F.get(F.filter(tiers, lambda t: margin.between(t["low"], t["high"])), F.lit(0))["n"]
         expr = None
         for t in self.tiers:
             hit = margin.between(F.lit(t.min_margin), F.lit(t.max_margin))
@@ -77,6 +81,9 @@ class TierSheet:
         return F.lit(None).cast("int") if expr is None else expr.cast("int")
 
     def _lookup(self, tier_order: Column, values: dict, data_type: str) -> Column:
+        if len(values) > CASE_TIERS:
+            entries = F.from_json(F.lit(json.dumps(values)), f"map<string, {data_type}>")
+            return F.try_element_at(entries, tier_order.cast("string"))
         expr = None
         for order, value in values.items():
             hit = tier_order == F.lit(order)
@@ -94,11 +101,7 @@ class TierSheet:
 
 def load_tier_sheet(tiers: DataFrame) -> TierSheet:
     """Validate the tier sheet and keep its usable tiers in priority order."""
-    rows = bounded_rows(
-        scan_discount_tiers(tiers).filter("usable").orderBy("tier_order"),
-        TIER_SHEET_MAX_ROWS,
-        "discount tier sheet",
-    )
+    rows = scan_discount_tiers(tiers).filter("usable").orderBy("tier_order").collect()
     return TierSheet(
         tuple(
             Tier(r["tier_order"], r["min_margin"], r["max_margin"], r["discount_pct"], r["label"])

@@ -93,15 +93,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# A table that scans into more partitions than this is not small: at Spark's
+# usual 128 MB a partition, it holds half a gigabyte or more.
+SMALL_PARTITIONS = 4
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that scans into fewer partitions than there are cores.
+    """Spread a small table over all cores.
 
-    A small table stored in one or two row groups would otherwise be parsed
-    by one or two tasks while the other cores wait. Large tables scan into
-    many partitions and are returned untouched, with no extra shuffle.
+    Stored in one or two row groups, it would otherwise be parsed by one or two
+    tasks while the other cores wait. Any other table is returned untouched,
+    however many cores there are: shuffling its raw text would cost more.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, SMALL_PARTITIONS + 1):
         return df.repartition(cores)
     return df
 
@@ -112,7 +117,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread_small: bo
     Growing tables are spread over all cores when they scan into too few
     partitions, unless `spread_small` is False (for quick probes that stop
     early and should not pay for a shuffle)."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    missing = [c for c in SCHEMAS[name].names if c not in spark.read.parquet(path).columns]
+    if missing:  # a declared column would silently read as NULL
+        raise ValueError(f"{path} lacks the columns {missing}")
+    df = spark.read.schema(SCHEMAS[name]).parquet(path)
     return spread(df) if spread_small and name in GROWING_TABLES else df
 
 
