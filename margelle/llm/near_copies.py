@@ -3,8 +3,10 @@
 Tensored banding: two small collections of sketches, each made of two minhashes,
 give a table for every pair of one sketch from either collection. So 4 n hash
 functions serve n * n tables. Documents that share a table key are compared with
-one document of that key, on their full shingle sets, rather than all with all;
-rounds go on for keys whose documents are not yet in one component.
+one document of that key, on their full shingle sets, rather than all with all.
+That settles almost every key. Where documents of a key are still in different
+components, those outside the largest one are compared with all others, block by
+block: a task holds two bounded blocks and returns links, never pairs to test.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from margelle.llm.components import components
@@ -23,8 +26,8 @@ from margelle.session import new_run_dir
 
 # Documents of a key that all others of it are compared with.
 PIVOTS = 4
-# Shingles in at most so many of the documents still open are traces of shared edits.
-RARE = 50
+# Shingles in one side of a block comparison.
+BLOCK = 1 << 19
 # Chance that a pair right at the threshold shares no key.
 MISS = 1e-4
 
@@ -95,26 +98,85 @@ def _pivot_pairs(members: DataFrame, rank) -> DataFrame:
     return rows.select(F.struct("node", "n_shingles").alias("own"), "pivot").select(*_pair("own", "pivot"))
 
 
-def _open_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components of one key that share a rare shingle.
+def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a list column, and the length of each list."""
+    return np.concatenate([c.flatten().to_numpy() for c in column.chunks]), np.concatenate([c.value_lengths().to_numpy() for c in column.chunks])
 
-    Copies edited apart from each other are closest to the least edited one,
-    which has been their pivot. What is left are copies of an edited copy: they
-    share its edits, which few others have. Similar sets share one of their
-    rarest n - m + 1 shingles, if at most n - m lie outside the other set.
+
+def _block_links(n_sketches: int, percent: int):
+    """Links between the queries and the members of one block comparison.
+
+    A pair is tested where it shares its first sketch, if it also shares one of
+    the second collection, and only while its components are still apart.
     """
+
+    def linked(table: pa.Table) -> pa.Table:
+        place = table["place"][0].as_py()
+        queries, members = table.filter(table["query"]), table.filter(pc.invert(table["query"]))
+        values, sizes = _lists(members["shingles"])
+        wanted, wanted_sizes = _lists(queries["shingles"])
+        vocabulary, wanted = np.unique(wanted, return_inverse=True)
+        codes = np.minimum(np.searchsorted(vocabulary, values), len(vocabulary) - 1)
+        codes[vocabulary[codes] != values] = len(vocabulary)
+        starts, ends = np.cumsum(sizes) - sizes, np.cumsum(wanted_sizes)
+        sketches = _lists(members["sketches"])[0].reshape(len(sizes), -1)
+        own_sketches = _lists(queries["sketches"])[0].reshape(len(ends), -1)
+        nodes, component = members["node"].to_numpy(), members["component"].to_numpy().copy()
+        own_nodes, own_component = queries["node"].to_numpy(), queries["component"].to_numpy().copy()
+        links = []
+        for row, (end, size) in enumerate(zip(ends, wanted_sizes)):
+            apart = component != own_component[row]
+            apart &= 100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)
+            near = np.flatnonzero(apart)
+            same = sketches[near] == own_sketches[row]
+            near = near[~same[:, :place].any(axis=1) & same[:, n_sketches:].any(axis=1)]
+            if not len(near):
+                continue
+            flags = np.zeros(len(vocabulary) + 1, np.int64)
+            flags[wanted[end - size : end]] = 1
+            first = np.cumsum(sizes[near]) - sizes[near]
+            spots = np.repeat(starts[near] - first, sizes[near]) + np.arange(sizes[near].sum())
+            common = np.add.reduceat(flags[codes[spots]], first)
+            for hit in near[100 * common >= percent * (size + sizes[near] - common)]:
+                if (old := component[hit]) != own_component[row]:
+                    links.append((max(own_nodes[row], nodes[hit]), min(own_nodes[row], nodes[hit])))
+                    component[component == old] = own_component[row]
+                    own_component[own_component == old] = own_component[row]
+        found = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return linked
+
+
+def _open_links(members: DataFrame, nodes: DataFrame, sets: DataFrame, n_sketches: int, percent: int) -> DataFrame:
+    """Every link that is still missing between components that share a key."""
     states = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     unsettled = states.where("n > 2 and low <> high").select("key")  # a pair alone has been compared
-    nodes = members.join(unsettled, "key", "left_semi").select("node", "n_shingles", "component").distinct()
-    rows = sets.join(nodes, "node").select("node", "n_shingles", "component", F.explode("shingles").alias("shingle"))
-    counts = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("node").orderBy("n", "shingle")
-    rarest = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
-    rows = rows.join(counts, "shingle").withColumn("place", F.row_number().over(order))
-    rows = rows.where((F.col("place") <= rarest) & F.col("n").between(2, RARE))
-    own = rows.select("shingle", F.struct("component", "node", "n_shingles").alias("own"))
-    other = rows.select("shingle", F.struct("component", "node", "n_shingles").alias("other"))
-    return own.join(other, "shingle").where("own.component < other.component").select(*_pair("own", "other"))
+    left = members.join(unsettled, "key", "left_semi").select("node", "n_shingles", "component").distinct()
+    firsts = F.posexplode(F.slice("sketches", 1, n_sketches)).alias("place", "sketch")
+    rows = left.join(nodes.select("node", "sketches"), "node").select("node", "n_shingles", "component", firsts)
+
+    group = ["place", "sketch"]
+    volumes = rows.groupBy(*group, "component").agg(F.sum("n_shingles").alias("volume"))
+    groups = volumes.groupBy(*group).agg(
+        F.max_by("component", F.struct("volume", "component")).alias("main"),
+        F.ceil(F.sum("volume") / BLOCK).alias("blocks"),
+        F.ceil((F.sum("volume") - F.max("volume")) / BLOCK).alias("query_blocks"),
+    )
+    # Every link between two components has an end outside the largest one.
+    rows = rows.join(groups.where("query_blocks > 0"), group)
+    chosen = F.xxhash64("node")
+
+    def side(part: DataFrame, query: bool) -> DataFrame:
+        fixed, copied = ("query_blocks", "blocks") if query else ("blocks", "query_blocks")
+        return part.select(
+            *group, "node", "component", F.lit(query).alias("query"),
+            F.pmod(chosen, F.col(fixed)).alias(fixed), F.explode(F.sequence(F.lit(0).cast("long"), F.col(copied) - 1)).alias(copied),
+        )
+
+    sides = side(rows, False).unionByName(side(rows.where("component <> main"), True))
+    sides = sides.join(sets.join(nodes.select("node", "sketches"), "node"), "node")
+    return sides.groupBy(*group, "blocks", "query_blocks").applyInArrow(_block_links(n_sketches, percent), "a long, b long")
 
 
 def find_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -174,18 +236,17 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     quarters = [F.struct(F.pmod(F.xxhash64("node", F.lit(k)), F.lit(4)) == 0, "weight", "node") for k in range(PIVOTS - 1)]
     for turn, rank in enumerate([F.struct("weight", "node"), *quarters, None]):
         here = with_components()
-        if rank is not None:
-            pairs = _pivot_pairs(here, rank)
+        if rank is None:
+            found = _open_links(here, nodes, sets, n, percent)
         else:
-            pairs = _open_pairs(here, sets, percent)
-        pairs = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b").distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, f"pairs-{turn}")
-        if pairs.isEmpty():
-            continue
-        found = stored(_confirmed(pairs, sets, percent), f"links-{turn}")
-        tested = pairs if tested is None else tested.union(pairs)
+            pairs = _pivot_pairs(here, rank)
+            pairs = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b").distinct()
+            if tested is not None:
+                pairs = pairs.join(tested, ["a", "b"], "left_anti")
+            pairs = stored(pairs, f"pairs-{turn}")
+            tested = pairs if tested is None else tested.union(pairs)
+            found = _confirmed(pairs, sets, percent)
+        found = stored(found, f"links-{turn}")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             labels = components(links)
