@@ -14,10 +14,10 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from margelle.plans import analytics_jobs, history_jobs, learning_jobs, pricing_jobs, sales_jobs
+from margelle.plans import analytics_jobs, campaign_jobs, history_jobs, learning_jobs, pricing_jobs, sales_jobs
 from margelle.session import build_session
 
-MODULES = [pricing_jobs, sales_jobs, history_jobs, analytics_jobs, learning_jobs]
+MODULES = [pricing_jobs, sales_jobs, history_jobs, analytics_jobs, campaign_jobs, learning_jobs]
 
 
 def jobs() -> dict:
@@ -29,7 +29,8 @@ def jobs() -> dict:
                 continue
             sig = inspect.signature(fn)
             returns_table = sig.return_annotation in ("DataFrame", DataFrame)
-            if list(sig.parameters)[:2] == ["spark", "tables_dir"] and returns_table:
+            required = [p.name for p in sig.parameters.values() if p.default is p.empty]
+            if required == ["spark", "tables_dir"] and returns_table:
                 found[name] = fn
     return found
 

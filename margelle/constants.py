@@ -14,13 +14,13 @@ REASON_CODE = "Exclus — Code AGZ"
 REASON_REJECTED = "Prix promo ≥ prix de vente"
 
 # The import row type and the pricing outcomes.
-PROMO_TYPE = "promo"
+IMPORT_ROW_TYPE = "promo"
 OUTCOME_QUARANTINED = "quarantined"
 OUTCOME_DROPPED = "dropped"
 OUTCOME_EXCLUDED = "excluded"
 OUTCOME_SKIPPED = "skipped"
 OUTCOME_REJECTED = "rejected"
-OUTCOME_PROMO = "promo"
+OUTCOME_DEAL = "promo"
 
 # Deal margins outside [ALERT_LOW, ALERT_HIGH] raise an alert (bounds excluded).
 ALERT_LOW = 5.0
@@ -29,6 +29,12 @@ ALERT_HIGH = 80.0
 # Whole cells that mean "missing" in a price column of a catalog export.
 MISSING_WORDS = ["NA", "N/A", "nan", "NaN", "NULL", "None", "null", ""]
 
+# Whole cells of a raw export file that mean "missing".
+MISSING_CELLS = [
+    "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None",
+    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+]
+
 # Order states selected by default in the sales report, when any occurs.
 DEFAULT_STATES = ["en_preparation", "expedie", "valide"]
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from margelle.constants import OUTCOME_PROMO, OUTCOME_REJECTED
+from margelle.constants import OUTCOME_DEAL, OUTCOME_REJECTED
 from margelle.operators.pricing import offer_margin
 from margelle.operators.reports import ranked
 from margelle.operators.sizing import broadcast_if_small
@@ -142,7 +142,7 @@ def top_reps_by_margin(orders: DataFrame, k: int = 10) -> DataFrame:
 
 def top_suppliers_by_deal_discount(ledger: DataFrame, k: int = 20) -> DataFrame:
     per_supplier = (
-        ledger.filter(F.col("outcome") == OUTCOME_PROMO)
+        ledger.filter(F.col("outcome") == OUTCOME_DEAL)
         .groupBy("supplier_key")
         .agg(
             F.count("*").alias("deals"),
@@ -179,7 +179,7 @@ def margin_rate_outliers(orders: DataFrame) -> DataFrame:
 
 def deal_margin_shift_by_brand(ledger: DataFrame) -> DataFrame:
     return (
-        ledger.filter(F.col("outcome") == OUTCOME_PROMO)
+        ledger.filter(F.col("outcome") == OUTCOME_DEAL)
         .groupBy("brand_key")
         .agg(
             F.count("*").alias("deals"),
@@ -212,8 +212,8 @@ def discount_share_by_rep(orders: DataFrame) -> DataFrame:
 
 
 def tier_coverage(ledger: DataFrame) -> DataFrame:
-    priced = ledger.filter(F.col("outcome").isin(OUTCOME_REJECTED, OUTCOME_PROMO))
-    is_deal = F.col("outcome") == OUTCOME_PROMO
+    priced = ledger.filter(F.col("outcome").isin(OUTCOME_REJECTED, OUTCOME_DEAL))
+    is_deal = F.col("outcome") == OUTCOME_DEAL
     return priced.groupBy("tier_order").agg(
         F.count("*").alias("offers"),
         F.count_if(is_deal).alias("deals"),
@@ -273,7 +273,7 @@ def tier_gap_offers(ledger: DataFrame) -> DataFrame:
     """Priced offers whose margin falls in no tier (a gap between tiers, or
     outside every tier), per family: how many, their margin range and value.
     Families with no such offer are absent."""
-    gaps = ledger.filter(F.col("outcome").isin(OUTCOME_REJECTED, OUTCOME_PROMO) & F.col("tier_order").isNull())
+    gaps = ledger.filter(F.col("outcome").isin(OUTCOME_REJECTED, OUTCOME_DEAL) & F.col("tier_order").isNull())
     return gaps.groupBy("family_key").agg(
         F.count("*").alias("offers"),
         F.min("margin").alias("min_margin"),

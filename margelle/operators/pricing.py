@@ -8,7 +8,7 @@
 * skipped: the sale price is zero or negative (it appears in no output);
 * rejected: the deal price equals the sale price, or the deal margin is
   undefined (deal price zero or below);
-* promo: the deal price is exported.
+* deal: the deal price is exported.
 
 Every pricing output (import rows, alerts, exclusion report, funnel counts)
 is a filter or an aggregate of this one table, so a run classifies each offer
@@ -27,11 +27,11 @@ from margelle.constants import (
     ALERT_LOW,
     OUTCOME_DROPPED,
     OUTCOME_EXCLUDED,
-    OUTCOME_PROMO,
+    OUTCOME_DEAL,
     OUTCOME_QUARANTINED,
     OUTCOME_REJECTED,
     OUTCOME_SKIPPED,
-    PROMO_TYPE,
+    IMPORT_ROW_TYPE,
     REASON_REJECTED,
 )
 from margelle.functions import round2_exact, round2_scaled, to_cents
@@ -101,6 +101,14 @@ def price_offers(offers: DataFrame, sheet: TierSheet, gate: Column | None = None
     )
 
 
+def deal_verdict(alert_low: float = ALERT_LOW, alert_high: float = ALERT_HIGH) -> tuple[Column, Column]:
+    """Whether a priced offer's deal is exported, and whether it then alerts:
+    its margin is strictly below `alert_low` or above `alert_high` (percent)."""
+    is_deal = (F.col("deal_price") != F.col("sale_price")) & F.col("deal_margin").isNotNull()
+    margin = F.col("deal_margin")
+    return is_deal, F.coalesce(is_deal & ((margin < alert_low) | (margin > alert_high)), F.lit(False))
+
+
 def pricing_ledger(
     catalog: DataFrame,
     rules: DataFrame,
@@ -118,21 +126,17 @@ def pricing_ledger(
     flagged = flag_exclusions(candidates, rules)
     eligible = F.col("complete") & F.col("exclusion_reason").isNull()
     priced = price_offers(flagged, sheet, gate=eligible)
-    is_promo = (F.col("deal_price") != F.col("sale_price")) & F.col("deal_margin").isNotNull()
+    is_deal, alert = deal_verdict(alert_low, alert_high)
     outcome = (
         F.when(F.col("quarantined"), F.lit(OUTCOME_QUARANTINED))
         .when(~F.col("complete"), F.lit(OUTCOME_DROPPED))
         .when(F.col("exclusion_reason").isNotNull(), F.lit(OUTCOME_EXCLUDED))
         .when(F.col("sale_price") <= 0, F.lit(OUTCOME_SKIPPED))
-        .when(is_promo, F.lit(OUTCOME_PROMO))
+        .when(is_deal, F.lit(OUTCOME_DEAL))
         .otherwise(F.lit(OUTCOME_REJECTED))
     )
     ledger = priced.withColumn("outcome", outcome)
-    ledger = ledger.withColumn(
-        "alert",
-        (F.col("outcome") == OUTCOME_PROMO)
-        & ((F.col("deal_margin") < alert_low) | (F.col("deal_margin") > alert_high)),
-    )
+    ledger = ledger.withColumn("alert", (F.col("outcome") == OUTCOME_DEAL) & alert)
     # Offers that were dropped or quarantined carry no exclusion verdict.
     ledger = ledger.withColumn(
         "exclusion_reason",
@@ -146,7 +150,7 @@ def computed_once(df: DataFrame, computed: list[str]) -> DataFrame:
     filters on them test the computed values. The other columns stay beside it,
     so that those a query does not use are not read.
 
-    Without it the optimizer rewrites a filter such as `outcome = 'promo'`
+    Without it the optimizer rewrites a filter on the outcome
     into the full pricing expression, which nests the margin, tier and
     rounding expressions many times over and is evaluated twice per row.
     """
@@ -157,13 +161,13 @@ def computed_once(df: DataFrame, computed: list[str]) -> DataFrame:
 def classified_offers(ledger: DataFrame) -> DataFrame:
     """One row per complete offer with its outcome (the classify table)."""
     return ledger.filter(
-        F.col("outcome").isin(OUTCOME_EXCLUDED, OUTCOME_SKIPPED, OUTCOME_REJECTED, OUTCOME_PROMO)
+        F.col("outcome").isin(OUTCOME_EXCLUDED, OUTCOME_SKIPPED, OUTCOME_REJECTED, OUTCOME_DEAL)
     ).select(*CLASSIFIED_COLUMNS)
 
 
 def tier_matches(ledger: DataFrame) -> DataFrame:
     """Eligible offers with a positive sale price, their margin and tier."""
-    return ledger.filter(F.col("outcome").isin(OUTCOME_REJECTED, OUTCOME_PROMO)).select(
+    return ledger.filter(F.col("outcome").isin(OUTCOME_REJECTED, OUTCOME_DEAL)).select(
         "export_id",
         "line_no",
         "position",
@@ -182,12 +186,12 @@ def print_moment(moment: datetime) -> str:
 
 
 def price_import_rows(ledger: DataFrame, start: datetime, end: datetime, keep_source: bool = False) -> DataFrame:
-    """Rows of the price import file: one per promo offer, repeats kept."""
+    """Rows of the price import file: one per exported deal, repeats kept."""
     source = ["export_id", "line_no"] if keep_source else []
-    return ledger.filter(F.col("outcome") == OUTCOME_PROMO).select(
+    return ledger.filter(F.col("outcome") == OUTCOME_DEAL).select(
         *source,
         "offer_id",
-        F.lit(PROMO_TYPE).alias("type"),
+        F.lit(IMPORT_ROW_TYPE).alias("type"),
         F.col("deal_cents").alias("price"),
         F.lit(print_moment(start)).alias("start_at"),
         F.lit(print_moment(end)).alias("end_at"),
@@ -258,9 +262,9 @@ def pricing_funnel(ledger: DataFrame) -> DataFrame:
         F.count_if(F.col("position").isNotNull()).alias("offers"),
         F.count_if(o == OUTCOME_DROPPED).alias("dropped"),
         F.count_if(o == OUTCOME_EXCLUDED).alias("excluded"),
-        F.count_if(o.isin(OUTCOME_SKIPPED, OUTCOME_REJECTED, OUTCOME_PROMO)).alias("eligible"),
+        F.count_if(o.isin(OUTCOME_SKIPPED, OUTCOME_REJECTED, OUTCOME_DEAL)).alias("eligible"),
         F.count_if(o == OUTCOME_SKIPPED).alias("skipped"),
         F.count_if(o == OUTCOME_REJECTED).alias("rejected"),
-        F.count_if(o == OUTCOME_PROMO).alias("deals"),
+        F.count_if(o == OUTCOME_DEAL).alias("deals"),
         F.count_if(F.col("alert")).alias("alerts"),
     )

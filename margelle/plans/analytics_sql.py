@@ -3,6 +3,7 @@
 Run over the stored tables registered as views under their table names.
 """
 
+from margelle.constants import OUTCOME_DEAL
 from margelle.plans.pricing_sql import PRICING_LEDGER_CTE
 from margelle.plans.sales_sql import LINES_CTE, RATES_CTE, _default, _rep, _summary
 
@@ -42,10 +43,10 @@ FROM offers GROUP BY offer_id HAVING count(DISTINCT product_code) >= 2
 
 TOP_SUPPLIERS_BY_DEAL_DISCOUNT = (
     _LEDGER
-    + """
+    + f"""
 , s AS (
   SELECT supplier_key, count(*) AS deals, coalesce(sum(sale_price - deal_price), 0) AS discount_value
-  FROM final WHERE outcome = 'promo' GROUP BY supplier_key
+  FROM final WHERE outcome = '{OUTCOME_DEAL}' GROUP BY supplier_key
 )
 SELECT CAST(row_number() OVER (ORDER BY discount_value DESC, supplier_key ASC NULLS LAST) AS INTEGER) AS rank,
        supplier_key, deals, discount_value
@@ -55,21 +56,21 @@ FROM s ORDER BY discount_value DESC, supplier_key ASC NULLS LAST LIMIT 20
 
 DEAL_MARGIN_SHIFT_BY_BRAND = (
     _LEDGER
-    + """
+    + f"""
 SELECT brand_key, count(*) AS deals, avg(margin) AS avg_margin, avg(deal_margin) AS avg_deal_margin,
        count(*) FILTER (WHERE alert) AS alerts, coalesce(sum(sale_price), 0) AS sale_value,
        coalesce(sum(deal_price), 0) AS deal_value
-FROM final WHERE outcome = 'promo' GROUP BY brand_key
+FROM final WHERE outcome = '{OUTCOME_DEAL}' GROUP BY brand_key
 """
 )
 
 TIER_COVERAGE = (
     _LEDGER
-    + """
-SELECT tier_order, count(*) AS offers, count(*) FILTER (WHERE outcome = 'promo') AS deals,
-       avg(margin) AS avg_margin, avg(deal_margin) FILTER (WHERE outcome = 'promo') AS avg_deal_margin,
-       coalesce(sum(sale_price - deal_price) FILTER (WHERE outcome = 'promo'), 0) AS discount_total
-FROM final WHERE outcome IN ('promo', 'rejected') GROUP BY tier_order
+    + f"""
+SELECT tier_order, count(*) AS offers, count(*) FILTER (WHERE outcome = '{OUTCOME_DEAL}') AS deals,
+       avg(margin) AS avg_margin, avg(deal_margin) FILTER (WHERE outcome = '{OUTCOME_DEAL}') AS avg_deal_margin,
+       coalesce(sum(sale_price - deal_price) FILTER (WHERE outcome = '{OUTCOME_DEAL}'), 0) AS discount_total
+FROM final WHERE outcome IN ('{OUTCOME_DEAL}', 'rejected') GROUP BY tier_order
 """
 )
 
@@ -146,10 +147,10 @@ FROM lines_typed GROUP BY rep
 
 TIER_GAP_OFFERS = (
     _LEDGER
-    + """
+    + f"""
 SELECT family_key, count(*) AS offers, min(margin) AS min_margin, max(margin) AS max_margin,
        avg(margin) AS avg_margin, coalesce(sum(sale_price), 0) AS sale_value
-FROM final WHERE outcome IN ('promo', 'rejected') AND tier_order IS NULL GROUP BY family_key
+FROM final WHERE outcome IN ('{OUTCOME_DEAL}', 'rejected') AND tier_order IS NULL GROUP BY family_key
 """
 )
 

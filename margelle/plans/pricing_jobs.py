@@ -24,7 +24,7 @@ EXAMPLE_START = datetime(2025, 6, 1, 0, 0, 0)
 EXAMPLE_END = datetime(2025, 6, 30, 23, 59, 0)
 
 
-def default_promo_window(today: date | None = None) -> tuple[datetime, datetime]:
+def default_deal_period(today: date | None = None) -> tuple[datetime, datetime]:
     """The default promotion period: today from 00:00:00 to 23:59:00."""
     day = today or date.today()
     return datetime.combine(day, time(0, 0)), datetime.combine(day, time(23, 59))
@@ -237,11 +237,11 @@ def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def exports_first_exported_in(catalog: DataFrame, year: int, month: int) -> list[int]:
-    """Export files whose first line (lowest line number) was exported in the
-    given UTC calendar month. One row per export file reaches the driver."""
+    """Export files whose earliest line was exported in the given UTC calendar
+    month. One row per export file reaches the driver."""
     from margelle.functions import utc_day
 
-    first = catalog.groupBy("export_id").agg(F.min_by("exported_at", "line_no").alias("first_at"))
+    first = catalog.groupBy("export_id").agg(F.min("exported_at").alias("first_at"))
     day = utc_day(F.col("first_at"))
     chosen = first.filter((F.year(day) == year) & (F.month(day) == month)).select("export_id")
     return sorted(r["export_id"] for r in chosen.collect())

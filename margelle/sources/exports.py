@@ -1,88 +1,108 @@
-"""Readers for raw export files (comma-separated, with a header line).
+"""Loading raw export files (comma-separated, with a header line).
 
-Columns may come in any order, so each file is read with its own header and
-the files are combined by column name; every column is read as text (no type
-inference), which keeps product codes such as '007' intact. Order files may
-prefix their headers with 'Commande - '; the prefix is removed (exact case)
-and the headers trimmed before the layout is recognised.
+Any number of files is read in one scan, whatever the order of their columns:
+each record is kept as a list of cells, and each file's own header line tells
+which cell is which. Every cell stays text, so codes such as '007' keep their
+zeros. Order files may prefix their headers with 'Commande - '.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from margelle.constants import CATALOG_HEADERS, ORDER_HEADER_PREFIX, ORDER_HEADERS
-from margelle.operators.orders import detect_layout
+from margelle.constants import (
+    CATALOG_HEADERS,
+    LAYOUT_LINES,
+    LAYOUT_RATES,
+    MISSING_CELLS,
+    ORDER_HEADER_PREFIX,
+    ORDER_HEADERS,
+)
+from margelle.operators.orders import LINE_DETAIL_COLUMNS
+from margelle.session import new_run_dir
+from margelle.sources.sinks import materialize
+
+# The last number of a file's name is its export id.
+EXPORT_ID = r"([0-9]+)[^/0-9]*$"
+# Columns that a file may have; later ones are not read.
+MAX_COLUMNS = 64
+
+
+def _records(spark: SparkSession, paths: str | list[str], prefix: str = "") -> tuple[DataFrame, DataFrame]:
+    """Every record (`file, seq, cells`), and each file's header (`file, head, titles`)."""
+    names = [f"c{i}" for i in range(MAX_COLUMNS)]
+    reader = spark.read.schema(", ".join(f"{n} string" for n in names)).option("recursiveFileLookup", True)
+    raw = reader.option("multiLine", True).option("escape", '"').csv(paths)
+    # Written once: a record's number must not depend on a second scan.
+    records = materialize(
+        raw.select(
+            F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("seq"), F.array(*names).alias("cells")
+        ),
+        new_run_dir(spark, "export-records"),
+    )
+    first = records.groupBy("file").agg(F.min(F.struct("seq", "cells")).alias("first"))
 
+    def title(cell: Column) -> Column:
+        return F.regexp_replace(F.replace(cell, F.lit(prefix), F.lit("")) if prefix else cell, r"^[\s\x{feff}]+|\s+$", "")
+
+    return records, first.select("file", F.col("first.seq").alias("head"), F.transform("first.cells", title).alias("titles"))
 
-def _read_one(spark: SparkSession, path: str) -> DataFrame:
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .csv(path)
-    )
 
+def _named(records: DataFrame, heads: DataFrame, headers: dict[str, str], id_pattern: str) -> DataFrame:
+    """The records with their cells by column name; a file's header is its line 1."""
 
-def _export_columns(df: DataFrame, export_id: int | None) -> DataFrame:
-    return df.withColumns(
-        {
-            "export_id": F.lit(export_id).cast("long"),
-            "line_no": F.lit(None).cast("long"),
-            "exported_at": F.lit(None).cast("timestamp"),
-            "source_file": F.input_file_name(),
-        }
+    def cell(header: str) -> Column:
+        value = F.get("cells", (F.array_position("titles", F.lit(header)) - 1).cast("int"))
+        return F.when(~value.isin(MISSING_CELLS), value)
+
+    return records.join(heads, "file").select(
+        *[c for c in heads.columns if c == "layout"],
+        F.regexp_extract("file", id_pattern, 1).cast("long").alias("export_id"),
+        (F.col("seq") - F.col("head") + 1).alias("line_no"),
+        *[cell(header).alias(name) for header, name in headers.items()],
     )
 
 
-def read_catalog_csv(spark: SparkSession, paths: Sequence[str], export_id: int | None = None) -> DataFrame:
-    """Catalog export files as catalog rows (our column names, all text).
+def _stored(rows: DataFrame, target: str, keys: list[str]) -> DataFrame:
+    """Add a load to the table at `target`; return the latest load of every file.
+
+    Nothing is rewritten: a file loaded again hides its earlier rows. Header
+    lines are stored too, so that a file without records hides them as well.
+    """
+    rows.write.parquet(f"{target}/load={time.time_ns()}")
+    table = rows.sparkSession.read.parquet(target)
+    latest = table.groupBy(*keys).agg(F.max("load").alias("load"))
+    return table.join(latest, [*keys, "load"]).where("line_no > 1").select(rows.columns)
+
+
+def load_catalog_files(spark: SparkSession, paths: str | list[str], target: str, id_pattern: str = EXPORT_ID) -> DataFrame:
+    """Load catalog export files into the catalog table at `target` and return it.
+
+    Fails before anything is stored if a file lacks one of the eight columns,
+    naming both. `id_pattern` finds the export id in a file's path.
+    """
+    records, heads = _records(spark, paths)
+    missing = F.array_except(F.array(*[F.lit(h) for h in CATALOG_HEADERS]), "titles")
+    if bad := heads.select("file", missing.alias("missing")).where(F.size("missing") > 0).take(20):
+        raise ValueError("missing catalog columns: " + "; ".join(f"{r.file}: {', '.join(r.missing)}" for r in bad))
+    return _stored(_named(records, heads, CATALOG_HEADERS, id_pattern), target, ["export_id"])
+
+
+def load_order_files(spark: SparkSession, paths: str | list[str], target: str, id_pattern: str = EXPORT_ID) -> DataFrame:
+    """Load order export files of either layout into the order table at `target`.
 
-    Fails, naming them, when a file lacks any of the eight catalog columns.
+    A file has layout 'B' if it has all three line detail columns, else 'A' if it
+    has a margin rate; any other file stops the load. Absent columns are NULL.
     """
-    frames = []
-    for path in paths:
-        raw = _read_one(spark, path)
-        missing = [h for h in CATALOG_HEADERS if h not in raw.columns]
-        if missing:
-            raise ValueError(f"{path} is missing catalog columns: {missing}")
-        frames.append(raw.select(*[F.col(f"`{h}`").alias(name) for h, name in CATALOG_HEADERS.items()]))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return _export_columns(out, export_id)
-
-
-def _order_names(columns: Sequence[str]) -> list[str]:
-    return [c.replace(ORDER_HEADER_PREFIX, "").strip() for c in columns]
-
-
-def read_orders_csv(spark: SparkSession, paths: Sequence[str], export_id: int | None = None) -> tuple[DataFrame, str]:
-    """Order export files of one layout as order rows, with the layout code
-    ('B' with line details, 'A' with a margin rate). An absent discount column
-    reads as NULL, which the typing step treats as 0."""
-    frames, layouts = [], set()
-    for path in paths:
-        raw = _read_one(spark, path)
-        raw = raw.toDF(*_order_names(raw.columns))
-        known = [h for h in ORDER_HEADERS if h in raw.columns]
-        renamed = raw.select(*[F.col(f"`{h}`").alias(ORDER_HEADERS[h]) for h in known])
-        layout = detect_layout(renamed.columns)
-        layouts.add(layout)
-        wanted = ["reference", "rep", "state", "gross_amount", "final_amount", "discount_amount"] + (
-            ["unit_costs", "line_totals", "quantities"] if layout == "B" else ["margin_rate"]
-        )
-        frames.append(
-            renamed.select(*[F.col(c) if c in renamed.columns else F.lit(None).cast("string").alias(c) for c in wanted])
-        )
-    if len(layouts) != 1:
-        raise ValueError(f"order files mix layouts: {sorted(layouts)}")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return _export_columns(out, export_id), layouts.pop()
+    records, heads = _records(spark, paths, ORDER_HEADER_PREFIX)
+    header_of = {name: header for header, name in ORDER_HEADERS.items()}
+    has = {name: F.array_contains("titles", header) for name, header in header_of.items()}
+    details = F.array_size(F.array_intersect("titles", F.array(*[F.lit(header_of[c]) for c in LINE_DETAIL_COLUMNS])))
+    layout = F.when(details == len(LINE_DETAIL_COLUMNS), LAYOUT_LINES).when(has["margin_rate"], LAYOUT_RATES)
+    heads = heads.withColumn("layout", layout)
+    if bad := heads.where("layout is null").select("file").take(20):
+        raise ValueError("unknown order export layout: " + ", ".join(r.file for r in bad))
+    return _stored(_named(records, heads, ORDER_HEADERS, id_pattern), target, ["layout", "export_id"])

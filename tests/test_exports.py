@@ -3,12 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from margelle.operators import reports
 from margelle.operators.orders import default_state_filter, type_orders
 from margelle.operators.offers import explode_offers
 from margelle.session import new_run_dir
-from margelle.sources.exports import read_catalog_csv, read_orders_csv
+from margelle.sources.exports import load_catalog_files, load_order_files
 
 CATALOG_CSV = """Produit - pim_key,Produit - Code / Référence,Famille Produit - pim_key,Marque Produit - pim_key,Fournisseur produit - pim_key,OffreProduit - Prix de vente HT,OffreProduit - Prix d'achat HT,OffreProduit - Id
 k01,007,F9,B9,S9,"50,00|80","40,00|56",o02|o03
@@ -31,32 +32,51 @@ def _write(spark, name, text):
     return path
 
 
+def _target(spark):
+    return new_run_dir(spark, "loaded")
+
+
 def test_catalog_file_keeps_codes_and_any_column_order(spark):
-    path = _write(spark, "catalog.csv", CATALOG_CSV)
-    offers = explode_offers(read_catalog_csv(spark, [path], export_id=1)).orderBy("offer_id").collect()
-    assert [(r["product_code"], r["offer_id"], r["sale_price"]) for r in offers] == [
+    path = _write(spark, "catalog-1.csv", CATALOG_CSV)
+    offers = explode_offers(load_catalog_files(spark, path, _target(spark)).withColumn("exported_at", F.lit(None).cast("timestamp")))
+    assert [(r["product_code"], r["offer_id"], r["sale_price"]) for r in offers.orderBy("offer_id").collect()] == [
         ("A01", "o01", 100.0),
         ("007", "o02", 50.0),
         ("007", "o03", 80.0),
     ]
 
 
+def test_loading_a_file_again_replaces_its_rows_only(spark):
+    target, head = _target(spark), CATALOG_CSV.splitlines()[0]
+    first, second = _write(spark, "a-1.csv", CATALOG_CSV), _write(spark, "a-2.csv", head + '\nk03," x\ny ",NA,nan,S1,NA|1,"1,5|2",NA\n')
+    load_catalog_files(spark, [first, second], target)
+    rows = load_catalog_files(spark, second, target).orderBy("export_id", "line_no").collect()
+    assert [(r.export_id, r.line_no, r.product_code) for r in rows] == [(1, 2, "007"), (1, 3, "A01"), (2, 2, " x\ny ")]
+    assert rows[-1].asDict() | {"product_code": 0} == {
+        "export_id": 2, "line_no": 2, "product_code": 0, "product_key": "k03", "family_key": None, "brand_key": None,
+        "supplier_key": "S1", "sale_price": "NA|1", "purchase_price": "1,5|2", "offer_id": None,
+    }
+    emptied = load_catalog_files(spark, _write(spark, "b-1.csv", head + "\n"), target)
+    assert [r.export_id for r in emptied.collect()] == [2]
+
+
 def test_catalog_file_missing_columns(spark):
-    path = _write(spark, "bad.csv", "Produit - pim_key,OffreProduit - Id\nk,o\n")
-    with pytest.raises(ValueError, match="Produit - Code"):
-        read_catalog_csv(spark, [path])
+    path = _write(spark, "bad-1.csv", "Produit - pim_key,OffreProduit - Id\nk,o\n")
+    with pytest.raises(ValueError, match="bad-1.csv: Produit - Code"):
+        load_catalog_files(spark, path, _target(spark))
 
 
 def test_rate_layout_file_without_discount(spark):
-    path = _write(spark, "orders.csv", ORDERS_CSV)
-    raw, layout = read_orders_csv(spark, [path])
-    assert layout == "A"
-    summary = {r["rep"]: tuple(r)[1:] for r in reports.sales_summary(default_state_filter(type_orders(raw))).collect()}
+    path = _write(spark, "orders-1.csv", ORDERS_CSV)
+    raw = load_order_files(spark, path, _target(spark)).withColumn("exported_at", F.lit(None).cast("timestamp"))
+    assert {r.layout for r in raw.collect()} == {"A"}
+    rates = raw.drop("unit_costs", "line_totals", "quantities")
+    summary = {r["rep"]: tuple(r)[1:] for r in reports.sales_summary(default_state_filter(type_orders(rates))).collect()}
     assert summary["Camille Martin"] == (2, 300.0, 300.0, 45.0, 40.0)
     assert summary["TOTAL"] == (3, 400.0, 400.0, 45.0, 30.0)
 
 
 def test_unknown_order_layout(spark):
-    path = _write(spark, "odd.csv", "Commande - Reference,Commande - Auteur\nR1,Ana\n")
-    with pytest.raises(ValueError, match="layout"):
-        read_orders_csv(spark, [path])
+    path = _write(spark, "odd-1.csv", "Commande - Reference,Commande - Auteur\nR1,Ana\n")
+    with pytest.raises(ValueError, match="layout.*odd-1.csv"):
+        load_order_files(spark, path, _target(spark))

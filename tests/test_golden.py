@@ -7,6 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from margelle.constants import OUTCOME_DEAL, REASON_REJECTED
 from margelle.operators import pricing, reports
 from margelle.operators.exclusions import exclusion_rules
 from margelle.operators.orders import default_state_filter, type_order_lines, type_order_rates
@@ -40,22 +41,22 @@ TIERS = [(1, 5.0, 15.0, 5.0), (2, 15.0, 30.0, 10.0), (3, 30.0, 60.0, 15.0), (4,
 
 # offer -> (outcome, deal cents, deal margin, alert)
 EXPECTED = {
-    "o01": ("promo", 8500, 29.41, False),
-    "o02": ("promo", 4500, 11.11, False),
-    "o03": ("promo", 7200, 22.22, False),
-    "o04": ("promo", 9500, 2.11, True),
-    "o05": ("promo", 7500, 86.67, True),
-    "o06": ("promo", 7500, 80.0, False),
+    "o01": (OUTCOME_DEAL, 8500, 29.41, False),
+    "o02": (OUTCOME_DEAL, 4500, 11.11, False),
+    "o03": (OUTCOME_DEAL, 7200, 22.22, False),
+    "o04": (OUTCOME_DEAL, 9500, 2.11, True),
+    "o05": (OUTCOME_DEAL, 7500, 86.67, True),
+    "o06": (OUTCOME_DEAL, 7500, 80.0, False),
     "o07": ("rejected", 10000, 62.0, False),
     "o08": ("skipped", None, None, False),
-    "o10": ("promo", 1001, 0.1, True),
-    "o11": ("promo", 902, 9.09, False),
+    "o10": (OUTCOME_DEAL, 1001, 0.1, True),
+    "o11": (OUTCOME_DEAL, 902, 9.09, False),
     "o12": ("excluded", None, None, False),
     "o13": ("excluded", None, None, False),
     "o14": ("excluded", None, None, False),
     "o15": ("excluded", None, None, False),
     "o16": ("excluded", None, None, False),
-    "o17": ("promo", 8500, 29.41, False),
+    "o17": (OUTCOME_DEAL, 8500, 29.41, False),
 }
 
 REASONS = {
@@ -94,7 +95,7 @@ def test_outcomes_prices_and_margins(golden_ledger):
         g = got[offer]
         assert g[0] == outcome, offer
         assert g[3] == alert, offer
-        if outcome in ("promo", "rejected"):
+        if outcome in (OUTCOME_DEAL, "rejected"):
             assert g[1] == cents, offer
             assert g[2] == pytest.approx(margin), offer
 
@@ -103,7 +104,7 @@ def test_exclusion_reasons(golden_ledger):
     got = {r["offer_id"]: r["reason"] for r in pricing.exclusion_report(golden_ledger).collect()}
     for offer, reason in REASONS.items():
         assert got[offer] == reason
-    assert got["o07"] == "Prix promo ≥ prix de vente"
+    assert got["o07"] == REASON_REJECTED
     assert len(got) == 6
 
 
@@ -127,7 +128,7 @@ def test_import_row_layout(golden_ledger):
     start = datetime.datetime(2025, 3, 1, 0, 0)
     end = datetime.datetime(2025, 3, 31, 23, 59)
     rows = pricing.price_import_rows(golden_ledger, start, end).filter(F.col("offer_id") == "o01").collect()
-    assert [tuple(r) for r in rows] == [("o01", "promo", 8500, "2025-03-01 00:00:00", "2025-03-31 23:59:00", "85.00")]
+    assert [tuple(r) for r in rows] == [("o01", OUTCOME_DEAL, 8500, "2025-03-01 00:00:00", "2025-03-31 23:59:00", "85.00")]
 
 
 def test_margin_ties_use_the_first_tier(golden_ledger):

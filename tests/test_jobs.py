@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from margelle.constants import OUTCOME_DEAL
 from margelle.operators import pricing
 from margelle.operators.aliases import rep_alias_components
 from margelle.operators.exclusions import exclusion_rules
@@ -107,7 +108,7 @@ def test_price_import_csv_round_trip(spark):
     # Made-up offer ids holding the separator, a quote and spaces.
     ids = ["plain", "semi;colon", 'quo"te', " spaced ", ""]
     rows = spark.createDataFrame(
-        [(i, "promo", 100 + n, "2025-06-01 00:00:00", "2025-06-30 23:59:00", "1.00") for n, i in enumerate(ids)],
+        [(i, OUTCOME_DEAL, 100 + n, "2025-06-01 00:00:00", "2025-06-30 23:59:00", "1.00") for n, i in enumerate(ids)],
         "offer_id string, type string, price long, start_at string, end_at string, price_text string",
     )
     folder = f"{new_run_dir(spark, 'csv-test')}/files"
@@ -344,7 +345,7 @@ def test_replayed_micro_batch_is_appended_once(spark):
 
 
 def test_default_window_and_alert_bounds(spark):
-    start, end = pricing_jobs.default_promo_window(datetime.date(2025, 3, 14))
+    start, end = pricing_jobs.default_deal_period(datetime.date(2025, 3, 14))
     assert (start, end) == (datetime.datetime(2025, 3, 14, 0, 0), datetime.datetime(2025, 3, 14, 23, 59))
     rows = [("P1", "k", "f", "b", "s", "100", "90", "o1")]
     tiers = spark.createDataFrame([(1, 0.0, 50.0, 5.0)], SCHEMAS["discount_tiers"])

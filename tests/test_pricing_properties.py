@@ -7,6 +7,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from margelle.constants import OUTCOME_DEAL
 from margelle.operators import pricing
 from margelle.operators.exclusions import exclusion_rules
 from margelle.operators.tiers import load_tier_sheet
@@ -29,7 +30,7 @@ def expected(sale: float, purchase: float):
     else:
         price = float(np.round(np.float64(sale) * (1 - np.float64(tier[3]) / 100), 2))
         deal_margin = float(np.round((price - purchase) / price * 100, 2)) if price > 0 else None
-    outcome = "promo" if price != sale and deal_margin is not None else "rejected"
+    outcome = OUTCOME_DEAL if price != sale and deal_margin is not None else "rejected"
     return (outcome, int(round(price * 100)), deal_margin)
 
 
