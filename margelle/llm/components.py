@@ -33,7 +33,7 @@ def components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     path, state = new_run_dir(spark, "components"), None
     for turn in range(200):
-        links = _small_star(_large_star(links)) if turn else links.distinct()
+        links = _small_star(_large_star(links))
         links.write.parquet(f"{path}/{turn}")
         links = spark.read.parquet(f"{path}/{turn}")
         before, state = state, links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -87,15 +87,17 @@ def _pair(x: str, y: str) -> list:
     return columns
 
 
-def _pivot_pairs(members: DataFrame, rank) -> DataFrame:
-    """Each node with the highest ranked node of its keys, if their components differ."""
+def _pivot_pairs(members: DataFrame, ranks: list) -> DataFrame:
+    """Each node with the node of its keys that is highest by each rank, where their components differ."""
+    node = F.struct("component", "node", "n_shingles")
     chosen = members.groupBy("key").agg(
-        F.max_by(F.struct("component", "node", "n_shingles"), rank).alias("pivot"),
+        F.array(*[F.max_by(node, rank) for rank in ranks]).alias("pivots"),
         F.min("component").alias("low"),
         F.max("component").alias("high"),
     )
-    rows = members.join(chosen.where("low <> high"), "key").where("component <> pivot.component")
-    return rows.select(F.struct("node", "n_shingles").alias("own"), "pivot").select(*_pair("own", "pivot"))
+    rows = members.join(chosen.where("low <> high"), "key")
+    rows = rows.select("component", F.struct("node", "n_shingles").alias("own"), F.explode("pivots").alias("pivot"))
+    return rows.where("component <> pivot.component").select(*_pair("own", "pivot"))
 
 
 def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -225,31 +227,31 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sets = stored(sets.mapInArrow(_shingle_lists(shingle_words), "node long, shingles array<long>"), "sets")
 
     members = stored(tables.join(weights, "node").select("key", "node", "n_shingles", "weight"), "members")
-    links = labels = tested = None
+    labels = tested = None
 
     def with_components() -> DataFrame:
         if labels is None:
             return members.withColumn("component", F.col("node"))
         return members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    # The weightiest node of each key first, then the weightiest of random quarters, then what is still open.
+    # The weightiest node of each key first, then those of random quarters, then what is still open.
     quarters = [F.struct(F.pmod(F.xxhash64("node", F.lit(k)), F.lit(4)) == 0, "weight", "node") for k in range(PIVOTS - 1)]
-    for turn, rank in enumerate([F.struct("weight", "node"), *quarters, None]):
+    turns = [[F.struct("weight", "node")], *([quarters] if quarters else []), None]
+    for turn, ranks in enumerate(turns):
         here = with_components()
-        if rank is None:
+        if ranks is None:
             found = _open_links(here, nodes, sets, n, percent)
         else:
-            pairs = _pivot_pairs(here, rank)
+            pairs = _pivot_pairs(here, ranks)
             pairs = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b").distinct()
             if tested is not None:
                 pairs = pairs.join(tested, ["a", "b"], "left_anti")
-            pairs = stored(pairs, f"pairs-{turn}")
-            tested = pairs if tested is None else tested.union(pairs)
+            tested = pairs = stored(pairs, f"pairs-{turn}")
             found = _confirmed(pairs, sets, percent)
         found = stored(found, f"links-{turn}")
         if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            labels = components(links)
+            # Components so far are links as well, and fewer than those that made them.
+            labels = components(found if labels is None else found.union(labels.select("node", "component")))
 
     if labels is not None:
         nodes = nodes.join(labels, "node", "left").withColumn("node", F.coalesce("component", "node"))
