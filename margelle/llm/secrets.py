@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,10 +23,13 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = re.compile(r"(?:bearer|authori[sz]ation|credential|private|passphrase|pwd|session|signature|signing|access|cookie)", re.I)
-VALUE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# The rest of the identifier that holds a sensitive word; a value joined to the word by + or / has none.
+NAME_REST = re.compile(r"[A-Za-z0-9_-]*(?=[^A-Za-z0-9_+/-]|$)")
+LEAST_VALUE = 16
+VALUE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST_VALUE)
 LEAST_ASSIGNED = 6
 
-# How far after a sensitive word a value may start, and how much text around it primes the compressor.
+# How far after a sensitive word, or the identifier that holds it, a value may start, and how much text around it primes the compressor.
 REACH, AROUND = 40, 600
 # Compressed bytes that each character of a random string adds at least.
 NOVELTY = 0.8
@@ -53,6 +57,10 @@ class NoveltyScorer:
         base = around.encode()
         return len(self.compress(base + b"\n" + value.encode())) - len(self.compress(base + b"\n"))
 
+    def is_random(self, around: str, value: str) -> bool:
+        digits = sum(c.isdigit() for c in value)
+        return 0 < digits < len(value) and self.added_bytes(around, value) >= NOVELTY * len(value)
+
 
 def base_spans(text: str) -> list[Span]:
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[1]) >= LEAST_ASSIGNED]
@@ -60,21 +68,39 @@ def base_spans(text: str) -> list[Span]:
     return found + [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
 
 
+def _values(runs: list[tuple[int, int]], ends: list[int], at: int) -> Iterator[tuple[int, int]]:
+    """The parts behind `at` of all runs of value characters within reach of it."""
+    for k in range(bisect_right(ends, at), len(runs)):
+        start, end = max(runs[k][0], at), runs[k][1]
+        if start > at + REACH:
+            return
+        if end - start >= LEAST_VALUE:
+            yield start, end
+
+
 def novel_spans(text: str, known: list[Span], scorer: NoveltyScorer) -> list[Span]:
-    """Random-looking values after sensitive words, apart from `known` spans."""
-    found: dict[int, Span] = {}
-    for word in SENSITIVE.finditer(text):
-        value = VALUE.search(text, word.end())
-        if not value or value.start() > word.end() + REACH or value.start() in found:
-            continue
-        start, end = value.span()
-        digits = sum(c.isdigit() for c in value[0])
-        if not 0 < digits < end - start or any(a < end and start < b for a, b, _ in known):
-            continue
-        around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
-        if scorer.added_bytes(around, value[0]) >= NOVELTY * (end - start):
-            found[start] = (start, end, "novel")
-    return list(found.values())
+    """Random-looking values after sensitive words, apart from `known` spans.
+
+    Every value in reach is measured, first those behind the whole identifier and
+    then those right behind the word, as a value may be joined to it.
+    """
+    words = [m.end() for m in SENSITIVE.finditer(text)]
+    runs = [m.span() for m in VALUE.finditer(text)] if words else []
+    ends = [end for _, end in runs]
+    tried, found = set(), []
+    for word in words if runs else []:
+        name = NAME_REST.match(text, word)
+        for at in (name.end() if name else word, word):
+            for start, end in _values(runs, ends, at):
+                if (start, end) in tried:
+                    continue
+                tried.add((start, end))
+                if any(a < end and start < b for a, b, _ in known) or any(a < end and start < b for a, b, _ in found):
+                    continue
+                around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
+                if scorer.is_random(around, text[start:end]):
+                    found.append((start, end, "novel"))
+    return found
 
 
 def _written(spans: list[Span]) -> str:
