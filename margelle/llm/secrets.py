@@ -1,13 +1,16 @@
 """Finding credentials in whole texts.
 
 Three patterns name the usual forms. Beyond them, a string near a word such as
-"credential" is reported when zstandard, primed with the text around it and with
-common identifiers, still needs nearly a byte for each of its characters.
+"credential" is reported when it is not made of words and zstandard, primed with
+the text around it and with common identifiers, needs nearly as many bytes for it
+as its alphabet allows. Where prose around it makes its characters costly, that
+cost alone is enough.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -31,8 +34,22 @@ LEAST_ASSIGNED = 6
 
 # How far after a sensitive word, or the identifier that holds it, a value may start, and how much text around it primes the compressor.
 REACH, AROUND = 40, 600
-# Compressed bytes that each character of a random string adds at least.
-NOVELTY = 0.8
+# Compressed bytes that each character of a random string adds at least: amid prose, and
+# anywhere, as a share of the entropy of its alphabet (short strings vary by a byte or two).
+NOVELTY, ENTROPY_SHARE = 0.8, 0.7
+# Letter pairs that make up four fifths of those in English words and identifiers, and
+# the share of a string's pairs from which it counts as made of words.
+WORD_PAIRS = frozenset(
+    (
+        "ab ac ad ag ai al am an ap ar as at ba be bl bu ca ce ch ck cl co cr ct da de di do ea ec ed ee ef eg el em en ep er es et ev "
+        "ex fi fo ge ha he hi ho ht ia ic id ie ig il im in io is it ke la le li ll lo ls lt lu ma me mi mo mp na nc nd ne ng ni no ns "
+        "nt oc od ol om on oo op or os ot ou ow pa pe pl po pr pt py ra rc rd re ri rm ro rr rs rt ry sc se sh si so sp ss st su ta tc "
+        "te th ti to tr ts tt tu ty ue ui ul um un up ur us ut va ve vi xe xt yp"
+    ).split()
+)
+WORDY = 0.55
+# Names in one case with separators; a random string hardly ever looks so.
+NAME = re.compile(r"[_-]*(?:[a-z]+(?:[_-]+[a-z]+)+|[A-Z]+(?:[_-]+[A-Z]+)+|(?<=[_-])(?:[a-z]+|[A-Z]+))[_-]*")
 IDENTIFIERS = (
     "access_key_id secret_access_key session_token authorization bearer private_key public_key client_id client_secret "
     "credential signature certificate user_name password default_value application_name configuration environment "
@@ -44,6 +61,23 @@ Span = tuple[int, int, str]
 KINDS = ("assign", "access", "hex", "novel")
 
 
+def entropy_bytes(value: str) -> float:
+    """Bytes that a random string of this length and alphabet carries."""
+    if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value):
+        size = 16
+    else:
+        size = sum(n for kind, n in (("[0-9]", 10), ("[a-z]", 26), ("[A-Z]", 26), ("[^0-9A-Za-z]", 2)) if re.search(kind, value))
+    return len(value) * math.log2(size) / 8
+
+
+def made_of_words(value: str) -> bool:
+    if NAME.fullmatch(value):
+        return True
+    letters = re.sub(r"[^0-9a-z]+", " ", value.lower())
+    pairs = [a + b for a, b in zip(letters, letters[1:]) if " " not in (a, b)]
+    return sum(pair in WORD_PAIRS for pair in pairs) >= WORDY * len(pairs)
+
+
 class NoveltyScorer:
     """Compressed bytes a string adds to the text around it."""
 
@@ -58,8 +92,12 @@ class NoveltyScorer:
         return len(self.compress(base + b"\n" + value.encode())) - len(self.compress(base + b"\n"))
 
     def is_random(self, around: str, value: str) -> bool:
-        digits = sum(c.isdigit() for c in value)
-        return 0 < digits < len(value) and self.added_bytes(around, value) >= NOVELTY * len(value)
+        if value.isdigit():
+            return False
+        added = self.added_bytes(around, value)
+        if added >= NOVELTY * len(value) and any(c.isdigit() for c in value):
+            return True
+        return added >= ENTROPY_SHARE * entropy_bytes(value) and not made_of_words(value)
 
 
 def base_spans(text: str) -> list[Span]:
