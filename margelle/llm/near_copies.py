@@ -115,6 +115,8 @@ def _block_links(n_sketches: int, percent: int):
     def linked(table: pa.Table) -> pa.Table:
         place = table["place"][0].as_py()
         queries, members = table.filter(table["query"]), table.filter(pc.invert(table["query"]))
+        if not len(queries) or not len(members):  # few long documents can leave one side of a comparison empty
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         values, sizes = _lists(members["shingles"])
         wanted, wanted_sizes = _lists(queries["shingles"])
         vocabulary, wanted = np.unique(wanted, return_inverse=True)
