@@ -11,23 +11,25 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from margelle.llm.words import mix, shingles
 from margelle.session import new_run_dir
 
 # Labelled texts from which terms are learned, at most; they are picked by a
 # hash of their id. The logistic model uses every labelled text.
 LEXICON_TEXTS = 20_000
 LEAST_PREFIX, MOST_PREFIX = 4, 12
-# A term is in this share of toxic texts and this many times likelier there.
-TERM_SHARE, TERM_RATIO = 0.015, 30.0
-LEAST_TEXTS = 3
+# A term is this many times likelier in toxic texts, in this many of them at least, and chance
+# alone hardly gives any of a million word beginnings such a log-likelihood ratio (G squared).
+TERM_RATIO, LEAST_TEXTS, LEAST_G2 = 30.0, 3, 30.0
 # Letters a term needs for one and for two edits.
 ONE_EDIT, TWO_EDITS = 5, 9
 CONTEXT_WORDS = 8
@@ -60,14 +62,23 @@ def _prefix_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield rows()
 
 
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text with its lowest shingle hash, which near copies mostly share."""
+    for batch in batches:
+        lows = [mix(found).min() if len(found := shingles(text.as_py() or b"", 5)) else 0 for text in batch["text"]]
+        copies = pa.array(np.array(lows, np.uint64).view(np.int64))
+        yield pa.RecordBatch.from_arrays([copies, batch["toxic"], batch["text"].cast(pa.string())], names=["copy", "toxic", "text"])
+
+
 def learn_terms(labelled: DataFrame) -> list[str]:
     """Word beginnings that mark toxic texts, from `text, toxic` rows.
 
     A term is as long as the texts using it agree; one ending in `$` is a whole
-    word. Copies of a text count once. The list is short: each term is in a set
-    share of the toxic texts.
+    word. Copies of a text count once, and near copies mostly do. How many texts a term needs does not grow
+    with the labels, so terms of languages with few toxic texts are learned too.
     """
-    texts = labelled.where("text is not null").groupBy(F.xxhash64("text").alias("copy")).agg(
+    rows = labelled.where("text is not null").select(F.col("text").cast("binary").alias("text"), F.col("toxic").cast("int").alias("toxic"))
+    texts = rows.mapInArrow(_sketched, "copy long, toxic int, text string").groupBy("copy").agg(
         F.max("toxic").alias("toxic"), F.first("text").alias("text")
     )
     path = new_run_dir(labelled.sparkSession, "toxic-prefixes")
@@ -77,15 +88,26 @@ def learn_terms(labelled: DataFrame) -> list[str]:
     sizes = texts.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     n_toxic, n_other = sizes[0] or 0, sizes[1] or 0
     ratio = ((F.col("toxic") + 0.5) / (n_toxic + 1)) / ((F.col("other") + 0.5) / (n_other + 1))
+
+    def part(n, of, total):
+        """What `n` texts of `of`, where chance gives a `total`-th of all, add to the log-likelihood ratio."""
+        return F.when(n > 0, n * F.log(n * (n_toxic + n_other) / (of * total))).otherwise(0.0)
+
+    toxic, other = F.col("toxic"), F.col("other")
+    using, rest = toxic + other, n_toxic + n_other - toxic - other
+    g2 = 2 * (part(toxic, using, n_toxic) + part(other, using, n_other) + part(n_toxic - toxic, rest, n_toxic) + part(n_other - other, rest, n_other))
     marked = labelled.sparkSession.read.parquet(path).where(
-        (F.col("toxic") >= max(LEAST_TEXTS, TERM_SHARE * n_toxic)) & (ratio >= min(TERM_RATIO, max(2.0, n_other / 10)))
+        (toxic >= LEAST_TEXTS) & (g2 >= LEAST_G2) & (ratio >= min(TERM_RATIO, max(2.0, n_other / 10)))
     )
     found = {r["prefix"]: r["toxic"] for r in marked.collect()}
+    longer_ones = defaultdict(list)
+    for prefix in found:
+        longer_ones[prefix[:-1]].append(prefix)
     terms = set()
     for term in sorted(found, key=len):
         if term[:-1] in found or term.endswith(END) and len(term) <= LEAST_PREFIX:
             continue
-        while longer := [p for p in found if len(p) == len(term) + 1 and p.startswith(term) and found[p] >= 0.9 * found[term]]:
+        while longer := [p for p in longer_ones[term] if found[p] >= 0.9 * found[term]]:
             term = longer[0]
         terms.add(term)
     return sorted(terms)
