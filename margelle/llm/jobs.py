@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from margelle.llm.attribution import count_section_tokens
+from margelle.llm.collocations import mine_phrases
 from margelle.llm.divergence import judge_quality
 from margelle.llm.encoding import tokenizer_file
 from margelle.llm.id_files import read_id_index, write_id_files
 from margelle.llm.language_model import score_texts
 from margelle.llm.leakage import find_leaks
+from margelle.llm.mixing import mix_sources
 from margelle.llm.near_copies import find_near_copies
 from margelle.llm.packing import pack_documents
 from margelle.llm.passages import remove_repeated_passages
@@ -76,3 +79,19 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log10 probability of every document."""
     return score_texts(documents(spark, tables_dir))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of all documents takes from each, when the sources,
+    in order of their names, weigh 1, 2, 3, 1, 2, 3 and so on."""
+    docs = documents(spark, tables_dir)
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = docs.select("source").distinct().select("source", (F.pmod(place - 1, F.lit(3)) + 1).alias("weight"))
+    mix = mix_sources(docs, weights, share=1.0, most=3)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mix.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return mine_phrases(documents(spark, tables_dir), least=30, longest=4, covered=80, top=2000)
