@@ -14,6 +14,7 @@ such a run travel apart, added up before they are sent.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -139,23 +140,37 @@ def frequent_prefixes(runs: np.ndarray, counts: np.ndarray, least: int) -> Itera
                 parts.append((equal, place + 1))
 
 
+def _words_at(tables: list[bytes], sizes: list[int], places: dict[int, int]) -> dict[int, bytes]:
+    """The words at some places of all tables in a row, by the numbers given for them."""
+    found, before, order = {}, 0, sorted(places)
+    for table, size in zip(tables, sizes):
+        here = order[bisect_left(order, before) : bisect_left(order, before + size)]
+        if here:
+            words = table.split(b" ")
+            found |= {places[place]: words[place - before] for place in here}
+        before += size
+    return found
+
+
 def _count_phrases(least: int, longest: int):
     def count(key: tuple, table: pa.Table) -> pa.Table:
         lang, depth, _ = (k.as_py() for k in key)
-        rows = table.select(["n_names", "names", "wide", "runs", "counts"]).to_pylist()
-        data = b" ".join(zlib.decompress(r["names"]) for r in rows)
-        starts, ends = word_bounds(data)
-        _, first, codes = np.unique(word_hashes(data), return_index=True, return_inverse=True)
-        runs, counts, before = [], [], 0
-        for r in rows:
-            number = np.append(0, codes[before : before + r["n_names"]] + 1).astype(np.int32)
-            before += r["n_names"]
-            runs.append(number[np.frombuffer(zlib.decompress(r["runs"]), "<u4" if r["wide"] else "<u2").reshape(longest, -1)])
-            counts.append(np.frombuffer(zlib.decompress(r["counts"]), "<u4"))
+        tables, hashes, runs, counts = [], [], [], []
+        for names in table["names"]:
+            tables.append(zlib.decompress(names.as_buffer()))
+            hashes.append(word_hashes(tables[-1]))  # one by one, since hashing takes many times the text's size
+        sizes = [len(h) for h in hashes]
+        _, first, codes = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        codes = (codes + 1).astype(np.int32)
+        for own, wide, run, n in zip(np.split(codes, np.cumsum(sizes)[:-1]), *(table[c] for c in ("wide", "runs", "counts"))):
+            local = np.frombuffer(zlib.decompress(run.as_buffer()), "<u4" if wide.as_py() else "<u2")
+            runs.append(np.append(np.int32(0), own)[local.reshape(longest, -1)])
+            counts.append(np.frombuffer(zlib.decompress(n.as_buffer()), "<u4"))
         runs, counts = np.concatenate(runs, axis=1), np.concatenate(counts).astype(np.int64)
         found = [x for x in frequent_prefixes(runs, counts, least) if x[1] >= depth]
-        starts, ends = starts[first], ends[first]
-        phrases = [b" ".join(data[starts[c - 1] : ends[c - 1]] for c in runs[:size, at]).decode() for at, size, _ in found]
+        used = np.unique(np.concatenate([runs[:size, at] for at, size, _ in found])) if found else []
+        words = _words_at(tables, sizes, {int(first[code - 1]): int(code) for code in used})
+        phrases = [b" ".join(words[code] for code in runs[:size, at].tolist()).decode() for at, size, _ in found]
         columns = [[lang] * len(found), phrases, [x[1] for x in found], [x[2] for x in found]]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64()))], names=["lang", "phrase", "size", "count"])
 
