@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from margelle.constants import OUTCOME_DEAL, OUTCOME_REJECTED
 from margelle.operators.pricing import offer_margin
 from margelle.operators.reports import ranked
-from margelle.operators.sizing import broadcast_if_small
 
 # Percentiles of the margin reports, in percent.
 QUANTILES = {"p25": 25, "p50": 50, "p75": 75, "p90": 90}
@@ -156,13 +155,12 @@ def top_suppliers_by_deal_discount(ledger: DataFrame, k: int = 20) -> DataFrame:
 
 def margin_rate_outliers(orders: DataFrame) -> DataFrame:
     """Orders whose margin rate is more than 3 population standard deviations
-    from their rep's mean. Per-rep statistics (one row per rep) are joined back
-    by broadcast when their count allows it."""
+    from their rep's mean. Per-rep statistics (one row per rep) are joined back;
+    adaptive execution broadcasts them when their measured size allows it."""
     rated = orders.filter(F.col("margin_rate").isNotNull())
     stats = rated.groupBy("rep").agg(
         F.avg("margin_rate").alias("rep_mean"), F.stddev_pop("margin_rate").alias("_std")
     )
-    stats = broadcast_if_small(stats, stats.count())
     joined = rated.join(stats, "rep")
     return joined.filter(
         (F.col("_std") > 0) & (F.abs(F.col("margin_rate") - F.col("rep_mean")) > 3 * F.col("_std"))

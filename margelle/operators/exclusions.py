@@ -11,7 +11,7 @@ supplier, then code.
 Rule lists are small business sheets, so after a bounded read they are applied
 as set predicates inside the scan stage and pricing never shuffles the offers.
 Only a code list too large for that (it grows with the catalog) is joined:
-by broadcast while its row count allows, else with a shuffle.
+by broadcast while its size allows, else with a shuffle.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from margelle.constants import REASON_BRAND, REASON_CODE, REASON_PAIR, REASON_SUPPLIER
-from margelle.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
+from margelle.operators.sizing import BROADCAST_MAX_BYTES, text_bytes
 
 RULE_CODE = "code"
 RULE_SUPPLIER = "supplier"
@@ -70,13 +70,13 @@ def _flag(
     keys: DataFrame,
     offer_col: str,
     flag: str,
-    rows: int,
-    spread: Column | None = None,
+    spread: Column,
     null_safe: bool = False,
 ) -> DataFrame:
     """Left-join a distinct key list to the offers and add a boolean `flag`.
 
-    Only non-NULL entries are joined; with `null_safe`, an offer with a NULL
+    The list is broadcast if its measured size allows. Only non-NULL entries are
+    joined; with `null_safe`, an offer with a NULL
     key is flagged when the list holds a NULL (found by a one-row probe), so
     NULL keys never need to meet in one partition. When the list is too large
     to broadcast, offers with a NULL key get distinct non-matching join keys
@@ -86,9 +86,8 @@ def _flag(
     value = F.col(keys.columns[0])
     null_listed = null_safe and len(keys.filter(value.isNull()).limit(1).collect()) > 0
     keys = keys.filter(value.isNotNull()).select(value.alias(tmp)).distinct().withColumn(flag, F.lit(True))
-    if rows <= BROADCAST_MAX_ROWS or spread is None:
-        keys = broadcast_if_small(keys, rows)
-        joined = offers.join(keys, F.col(offer_col) == keys[tmp], "left").drop(tmp)
+    if text_bytes(keys.select(tmp)) <= BROADCAST_MAX_BYTES:
+        joined = offers.join(F.broadcast(keys), F.col(offer_col) == keys[tmp], "left").drop(tmp)
     else:
         probe = f"_{flag}_probe"
         salted = offers.withColumn(
@@ -133,7 +132,7 @@ def flag_exclusions(offers: DataFrame, rules: DataFrame) -> DataFrame:
     The offers need product_code, supplier_key, brand_key and family_key.
     Small rule lists (the usual case) are read once, in one bounded read, and
     applied as set predicates; a list too large for that is joined to the
-    offers instead (by broadcast while its row count allows, else shuffled).
+    offers instead (by broadcast while its size allows, else shuffled).
     """
     bound = INLINE_RULES_MAX + INLINE_CODES_MAX
     rows = rules.limit(bound + 1).collect()
@@ -163,7 +162,7 @@ def flag_exclusions(offers: DataFrame, rules: DataFrame) -> DataFrame:
             keys = rules.filter(F.col("rule") == rule).select(field)
             if not null_safe:
                 keys = keys.filter(F.col(field).isNotNull())
-            flagged = _flag(flagged, keys, offer_col, flag, keys.count(), spread=spread, null_safe=null_safe)
+            flagged = _flag(flagged, keys, offer_col, flag, spread, null_safe)
     reason = (
         F.when(F.col("_by_pair_supplier") & F.col("_by_pair_family"), F.lit(REASON_PAIR))
         .when(F.col("_by_brand"), F.lit(REASON_BRAND))

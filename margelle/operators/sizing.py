@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rule and key tables up to this many rows are broadcast to every task; larger
-# ones are joined with a shuffle so that no executor has to hold them whole.
-BROADCAST_MAX_ROWS = 2_000_000
+# Key tables up to this many bytes are broadcast to every task; larger ones are
+# joined with a shuffle so that no executor has to hold them whole.
+BROADCAST_MAX_BYTES = 64 << 20
+# What a broadcast row takes beside its text.
+ROW_BYTES = 48
 
 
-def broadcast_if_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast for `df` when its known row count is within `max_rows`."""
-    return F.broadcast(df) if rows <= max_rows else df
+def text_bytes(keys: DataFrame) -> int:
+    """About how much memory a table of text columns takes as a broadcast."""
+    row = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in keys.columns), F.lit(ROW_BYTES))
+    return keys.agg(F.sum(row.cast("long"))).first()[0] or 0

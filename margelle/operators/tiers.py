@@ -3,23 +3,26 @@
 A tier sheet lists (min margin, max margin, discount) rows; the row order is
 the priority. An offer gets the first tier whose inclusive bounds contain its
 margin; a tier with a missing bound never matches, and no match means no
-discount. The sheet is a small parameter table, so after a size check it is
-compiled into one CASE expression evaluated inside the scan stage: no join,
-no shuffle, and the lookup stays in generated code.
+discount. The sheet is cut once into margin ranges that don't overlap, each with
+its tier, and an offer's range is found by halving inside the scan stage: no join
+and no shuffle.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from margelle.functions import shortest_number
-# Sheets of up to so many tiers become CASE expressions, which compile well;
-# longer ones are looked up in an array.
-CASE_TIERS = 100
+
+# Up to so many ranges become nested comparisons, which compile well; more are
+# searched in an array.
+TREE_RANGES = 200
 
 
 def tier_label(min_margin: Column, max_margin: Column, discount_pct: Column) -> Column:
@@ -62,6 +65,48 @@ class Tier:
     label: str
 
 
+def margin_ranges(tiers: tuple[Tier, ...]) -> list[tuple[float, int]]:
+    """The sheet cut into ranges that don't overlap: `(start, place)`, ascending.
+
+    A range goes from its start up to the next one. `place` is that of the first
+    tier whose inclusive bounds hold the whole range, or -1 for none.
+    """
+    bounds = {b for t in tiers for b in (t.min_margin, t.max_margin)}
+    # Just above a bound, the tier that ends there no longer applies.
+    starts = sorted(bounds | {math.nextafter(b, math.inf) for b in bounds})
+    ranges: list[tuple[float, int]] = []
+    opened = sorted(range(len(tiers)), key=lambda i: tiers[i].min_margin)
+    open_tiers: list[int] = []
+    for start in starts:
+        while opened and tiers[opened[0]].min_margin <= start:
+            heapq.heappush(open_tiers, opened.pop(0))
+        while open_tiers and tiers[open_tiers[0]].max_margin < start:
+            heapq.heappop(open_tiers)
+        place = open_tiers[0] if open_tiers else -1
+        if not ranges or ranges[-1][1] != place:
+            ranges.append((start, place))
+    return ranges
+
+
+def value_in_range(x: Column, starts: list, values: list, data_type: str) -> Column:
+    """The value of the last of the ascending `starts` that is not above `x`, or
+    NULL. It is found by halving: a few comparisons, however many there are."""
+    if len(starts) > TREE_RANGES:
+        edges, steps = F.lit(starts), [1 << k for k in reversed(range(len(starts).bit_length()))]
+        place = F.aggregate(
+            F.lit(steps), F.lit(0), lambda at, step: F.when(F.get(edges, at + step - 1) <= x, at + step).otherwise(at)
+        )
+        return F.get(F.from_json(F.lit(json.dumps(values)), f"array<{data_type}>"), place - 1)
+
+    def halve(low: int, high: int) -> Column:
+        if high - low == 1:
+            return F.lit(values[low]).cast(data_type)
+        middle = (low + high) // 2
+        return F.when(x < starts[middle], halve(low, middle)).otherwise(halve(middle, high))
+
+    return F.when(x >= starts[0], halve(0, len(starts))) if starts else F.lit(None).cast(data_type)
+
+
 @dataclass(frozen=True)
 class TierSheet:
     """The usable tiers of a sheet, in priority order."""
@@ -70,33 +115,17 @@ class TierSheet:
 
     def match(self, margin: Column) -> Column:
         """tier_order of the first tier whose bounds contain `margin`, or NULL."""
-        if len(self.tiers) > CASE_TIERS:
-            sheet = [{"n": t.tier_order, "low": t.min_margin, "high": t.max_margin} for t in self.tiers]
-            tiers = F.from_json(F.lit(json.dumps(sheet)), "array<struct<n: int, low: double, high: double>>")
-            return F.get(F.filter(tiers, lambda t: margin.between(t["low"], t["high"])), F.lit(0))["n"]
-        expr = None
-        for t in self.tiers:
-            hit = margin.between(F.lit(t.min_margin), F.lit(t.max_margin))
-            expr = F.when(hit, F.lit(t.tier_order)) if expr is None else expr.when(hit, F.lit(t.tier_order))
-        return F.lit(None).cast("int") if expr is None else expr.cast("int")
-
-    def _lookup(self, tier_order: Column, values: dict, data_type: str) -> Column:
-        if len(values) > CASE_TIERS:
-            entries = F.from_json(F.lit(json.dumps(values)), f"map<string, {data_type}>")
-            return F.try_element_at(entries, tier_order.cast("string"))
-        expr = None
-        for order, value in values.items():
-            hit = tier_order == F.lit(order)
-            expr = F.when(hit, F.lit(value)) if expr is None else expr.when(hit, F.lit(value))
-        return F.lit(None).cast(data_type) if expr is None else expr.cast(data_type)
+        ranges = margin_ranges(self.tiers)
+        orders = [self.tiers[place].tier_order if place >= 0 else None for _, place in ranges]
+        return value_in_range(margin, [start for start, _ in ranges], orders, "int")
 
     def discount_of(self, tier_order: Column) -> Column:
         """The discount of a matched tier (NULL for NULL)."""
-        return self._lookup(tier_order, {t.tier_order: t.discount_pct for t in self.tiers}, "double")
+        return value_in_range(tier_order, [t.tier_order for t in self.tiers], [t.discount_pct for t in self.tiers], "double")
 
     def label_of(self, tier_order: Column) -> Column:
         """The label of a matched tier (NULL for NULL)."""
-        return self._lookup(tier_order, {t.tier_order: t.label for t in self.tiers}, "string")
+        return value_in_range(tier_order, [t.tier_order for t in self.tiers], [t.label for t in self.tiers], "string")
 
 
 def load_tier_sheet(tiers: DataFrame) -> TierSheet:

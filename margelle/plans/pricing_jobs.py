@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
 import warnings
 from dataclasses import dataclass
 from datetime import date, datetime, time
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from margelle.operators import offers as offer_ops
@@ -16,13 +16,9 @@ from margelle.operators.exclusions import exclusion_rules, flag_exclusions, supp
 from margelle.operators.tiers import load_tier_sheet, scan_discount_tiers
 from margelle.session import new_run_dir
 from margelle.sources import sinks
+from margelle.sources.exports import EXPORT_ID, read_catalog_files
 from margelle.sources.tables import Tables
-
-# The promotion period of the examples in this library: June 2025, from the
-# first day at 00:00:00 to the last day at 23:59:00.
-EXAMPLE_START = datetime(2025, 6, 1, 0, 0, 0)
-EXAMPLE_END = datetime(2025, 6, 30, 23, 59, 0)
-
+from margelle.sources.workbooks import exclusion_lists_from_workbook, tiers_from_workbook
 
 def default_deal_period(today: date | None = None) -> tuple[datetime, datetime]:
     """The default promotion period: today from 00:00:00 to 23:59:00."""
@@ -30,6 +26,12 @@ def default_deal_period(today: date | None = None) -> tuple[datetime, datetime]:
     return datetime.combine(day, time(0, 0)), datetime.combine(day, time(23, 59))
 
 
+def deal_period(start: datetime | None, end: datetime | None) -> tuple[datetime, datetime]:
+    """The given period; a missing start or end is that of today."""
+    first, last = default_deal_period()
+    return start or first, end or last
+
+
 def rules_for(tables: Tables) -> DataFrame:
     return exclusion_rules(
         tables.exclusion_codes, tables.exclusion_suppliers, tables.exclusion_brands, tables.exclusion_pairs
@@ -130,9 +132,15 @@ class PricingRun:
     import_files: str
     alerts: str
     exclusions: str
+    quarantine: str
     funnel: str
     ledger: str
 
+    @classmethod
+    def at(cls, folder: str) -> PricingRun:
+        names = ("price_import", "margin_alerts", "exclusion_report", "quarantine", "pricing_funnel", "ledger")
+        return cls(folder, *[f"{folder}/{name}" for name in names])
+
 
 def run_pricing(
     spark: SparkSession,
@@ -147,93 +155,105 @@ def run_pricing(
 
     The tier sheet and catalog columns are validated before anything is
     computed. The ledger is written once (cutting the lineage, so a lost
-    executor recomputes from the written table, not from the raw scan) and
-    every output is derived from it. Outputs land in a new run folder and are
-    published only when all of them are written: a failed run leaves no
-    partial output behind in the published location.
+    executor recomputes from the written table, not from the raw scan), counting
+    the funnel on the way, and every other output is derived from it. All outputs
+    together replace those of the run before at `out_dir`, once they are complete:
+    a failed run leaves that one untouched.
     """
     if end < start:
         warnings.warn(f"promotion ends ({end}) before it starts ({start})", stacklevel=2)
     offer_ops.check_catalog_columns(catalog)
-    sheet = load_tier_sheet(tiers)
-    run_name = f"run-{uuid.uuid4().hex}"
-    run = f"{out_dir}/{run_name}"
-    paths = PricingRun(
-        folder=run,
-        import_files=f"{run}/price_import",
-        alerts=f"{run}/margin_alerts",
-        exclusions=f"{run}/exclusion_report",
-        funnel=f"{run}/pricing_funnel",
-        ledger=f"{run}/ledger",
-    )
-    pricing.pricing_ledger(catalog, rules, sheet).write.parquet(paths.ledger)
-    ledger = spark.read.parquet(paths.ledger)
-    sinks.run_together(
-        {
-            "import": lambda: sinks.write_price_import_csv(
-                pricing.price_import_rows(ledger, start, end), paths.import_files
-            ),
-            "alerts": lambda: pricing.margin_alerts(ledger).write.parquet(paths.alerts),
-            "exclusions": lambda: pricing.exclusion_report(ledger).write.parquet(paths.exclusions),
-            "funnel": lambda: pricing.pricing_funnel(ledger).write.parquet(paths.funnel),
-        }
-    )
-    sinks.publish(spark, out_dir, run_name)
-    return paths
+    ledger = pricing.pricing_ledger(catalog, rules, load_tier_sheet(tiers))
+    with sinks.replacing(spark, out_dir) as folder:
+        run, funnel = PricingRun.at(folder), Observation("funnel")
+        ledger.observe(funnel, *pricing.funnel_counts()).write.parquet(run.ledger)
+        counts = spark.createDataFrame([tuple(funnel.get.values())], ", ".join(f"{name} long" for name in funnel.get))
+        ledger = spark.read.parquet(run.ledger)
+        sinks.run_together(
+            {
+                "import": lambda: sinks.write_price_import_csv(pricing.price_import_rows(ledger, start, end), run.import_files),
+                "alerts": lambda: pricing.margin_alerts(ledger).write.parquet(run.alerts),
+                "exclusions": lambda: pricing.exclusion_report(ledger).write.parquet(run.exclusions),
+                "quarantine": lambda: pricing.quarantined_products(ledger).write.parquet(run.quarantine),
+                "funnel": lambda: counts.coalesce(1).write.parquet(run.funnel),
+            }
+        )
+    return PricingRun.at(out_dir)
 
 
 def price_import_rows(
     spark: SparkSession,
     tables_dir: str,
-    start: datetime = EXAMPLE_START,
-    end: datetime = EXAMPLE_END,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Run the full pricing job and return its price import rows (from the
-    written ledger)."""
-    t = Tables(spark, tables_dir)
-    out = new_run_dir(spark, "pricing")
+    written ledger). The promotion lasts from `start` to `end`, by default today."""
+    t, (start, end) = Tables(spark, tables_dir), deal_period(start, end)
+    out = out_dir or f"{new_run_dir(spark, 'pricing')}/outputs"
     run = run_pricing(spark, t.product_catalog, rules_for(t), t.discount_tiers, start, end, out)
     return pricing.price_import_rows(spark.read.parquet(run.ledger), start, end)
 
 
+def price_from_files(
+    spark: SparkSession,
+    catalog_files: str | list[str],
+    exclusion_workbooks: str | list[str],
+    tier_workbook: str,
+    out_dir: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    id_pattern: str = EXPORT_ID,
+) -> DataFrame:
+    """Price straight from the files that users hold: catalog exports (CSV), the
+    exclusion lists and the discount tiers (XLSX).
+
+    Missing columns or sheets stop the run and are all named. The import file, the
+    reports and the quarantined products replace those of the run before at
+    `out_dir`, all or none. Returns the price import rows.
+    """
+    start, end = deal_period(start, end)
+    catalog = read_catalog_files(spark, catalog_files, id_pattern)
+    lists = exclusion_lists_from_workbook(spark, exclusion_workbooks)
+    rules = exclusion_rules(lists["codes"], lists["suppliers"], lists["brands"], lists["pairs"])
+    run = run_pricing(spark, catalog, rules, tiers_from_workbook(spark, tier_workbook), start, end, out_dir)
+    return pricing.price_import_rows(spark.read.parquet(run.ledger), start, end)
+
+
 def write_price_import_csv(
     spark: SparkSession,
     tables_dir: str,
-    start: datetime = EXAMPLE_START,
-    end: datetime = EXAMPLE_END,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    target: str | None = None,
 ) -> DataFrame:
-    """Write the import file and return its data lines as read back."""
-    rows = pricing.price_import_rows(ledger_for(spark, tables_dir), start, end)
-    out = new_run_dir(spark, "price-import")
-    sinks.write_price_import_csv(rows, f"{out}/files")
-    sinks.publish(spark, out, "files")
-    return sinks.read_price_import_lines(spark, sinks.current_folder(spark, out))
+    """Write the import file in place of the one before at `target`, and return its
+    data lines as read back. The promotion lasts today unless told otherwise."""
+    rows = pricing.price_import_rows(ledger_for(spark, tables_dir), *deal_period(start, end))
+    target = target or f"{new_run_dir(spark, 'price-import')}/files"
+    with sinks.replacing(spark, target) as folder:
+        sinks.write_price_import_csv(rows, folder)
+    return sinks.read_price_import_lines(spark, target)
 
 
 def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the margin alert, exclusion, rep revenue and order detail
-    reports as Parquet tables (each published whole, schema kept when empty)
-    and return each report's row count as read back from its folder."""
-    from margelle.operators import reports
+    """Write the margin alert, exclusion, rep revenue and order detail reports as
+    Parquet tables in `out_dir`, each in place of the one before, and return each
+    report's row count as read back from its folder."""
     from margelle.plans.sales_jobs import order_detail, reps_by_revenue
 
     out = out_dir or new_run_dir(spark, "reports")
-    ledger = sinks.materialize(ledger_for(spark, tables_dir), f"{out}/_ledger")
+    ledger = sinks.materialize(ledger_for(spark, tables_dir), f"{new_run_dir(spark, 'report-ledger')}/ledger")
     outputs = {
         "margin_alerts": pricing.margin_alerts(ledger),
         "exclusion_report": pricing.exclusion_report(ledger),
         "reps_by_revenue": reps_by_revenue(spark, tables_dir),
         "order_detail": order_detail(spark, tables_dir),
     }
-    sinks.run_together({name: (lambda df=df, name=name: sinks.write_table(df, f"{out}/{name}")) for name, df in outputs.items()})
-    counts = []
-    for name in outputs:
-        written = sinks.read_current(spark, f"{out}/{name}")
-        counts.append(written.select(F.lit(name).alias("report"), F.count("*").alias("rows")))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    sinks.run_together({name: (lambda df=df, name=name: sinks.write_report(df, f"{out}/{name}")) for name, df in outputs.items()})
+    counts = [spark.read.parquet(f"{out}/{name}").select(F.lit(name).alias("report"), F.count("*").alias("rows")) for name in outputs]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def exports_first_exported_in(catalog: DataFrame, year: int, month: int) -> list[int]:

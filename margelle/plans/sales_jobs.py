@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from margelle.constants import DEFAULT_STATES, LAYOUT_LINES, LAYOUT_RATES
 from margelle.operators import orders as order_ops
-from margelle.operators import reports
+from margelle.operators import order_lines, reports
+from margelle.operators.history import last_export_only
 from margelle.session import new_run_dir
 from margelle.sources import sinks
+from margelle.sources.exports import EXPORT_ID, read_order_files
 from margelle.sources.tables import Tables, read_table
 
 
@@ -67,6 +69,16 @@ def validate_order_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def order_line_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order line's own margin after discount, to find lines sold below cost
+    that the order's total hides. Orders whose lines are unusable are written to a
+    quarantine table beside the lines."""
+    orders, out = Tables(spark, tables_dir).order_lines_export, new_run_dir(spark, "order-line-margins")
+    sinks.write_report(order_lines.unusable_orders(orders), f"{out}/quarantine")
+    sinks.write_report(order_lines.order_line_margins(orders), f"{out}/lines")
+    return spark.read.parquet(f"{out}/lines")
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -78,10 +90,26 @@ def _selected(spark: SparkSession, tables_dir: str, layout: str, keep_details: b
     return order_ops.default_state_filter(typed, layout_has_default_state(spark, tables_dir, layout))
 
 
-def run_sales_report(typed: DataFrame, out_dir: str, has_default: bool, layout: str = LAYOUT_LINES) -> dict[str, str]:
+def _quality_counts(orders: DataFrame, layout: str) -> DataFrame:
+    """The quality counts of one layout, or of each if `orders` hold both."""
+    if layout:
+        return reports.order_quality_counts(orders, layout)
+    lines, rates = (reports.order_quality_counts(orders.where(F.col("layout") == x), x) for x in (LAYOUT_LINES, LAYOUT_RATES))
+    return lines.unionByName(rates)
+
+
+def run_sales_report(
+    typed: DataFrame,
+    out_dir: str,
+    has_default: bool,
+    layout: str = LAYOUT_LINES,
+    reps: Sequence[str] = (),
+    states: Sequence[str] = (),
+) -> dict[str, str]:
     """Write the rep table (sorted by final revenue, no TOTAL), the order
-    detail, the KPIs and the summary with its TOTAL row for the orders kept by
-    the default state filter, and the quality counts of all orders.
+    detail, the KPIs and the summary with its TOTAL row for the chosen `reps` and
+    `states` (cleaned values; by default all reps and the default states), and the
+    quality counts of all orders.
 
     The typed orders are written once, with a flag telling whether the filter
     keeps them; every report reads that table, so the exports are parsed a
@@ -89,7 +117,10 @@ def run_sales_report(typed: DataFrame, out_dir: str, has_default: bool, layout:
     """
     spark = typed.sparkSession
     orders_dir = f"{out_dir}/typed_orders"
-    keep = F.col("state").isin(DEFAULT_STATES) if has_default else F.lit(True)
+    states = states or (DEFAULT_STATES if has_default else ())
+    keep = F.col("state").isin(list(states)) if states else F.lit(True)
+    if reps:
+        keep = keep & F.col("rep").isin(list(reps))
     typed.withColumn("selected", keep).write.parquet(orders_dir)
     written = spark.read.parquet(orders_dir)
     all_orders = written.drop("selected")
@@ -99,26 +130,57 @@ def run_sales_report(typed: DataFrame, out_dir: str, has_default: bool, layout:
         "order_detail": reports.order_detail(selected),
         "sales_kpis": reports.sales_kpis(selected),
         "summary": reports.sales_summary(selected),
-        "order_quality_counts": reports.order_quality_counts(all_orders, layout),
+        "order_quality_counts": _quality_counts(all_orders, layout),
     }
     return sinks.run_together(
         {name: (lambda df=df, name=name: sinks.write_table(df, f"{out_dir}/{name}")) for name, df in outputs.items()}
     )
 
 
-def sales_report_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rep summary with TOTAL of layout-B orders on the default states; the
-    full report is written and the summary returned as written."""
+def sales_report_from_lines(
+    spark: SparkSession, tables_dir: str, reps: Sequence[str] = (), states: Sequence[str] = ()
+) -> DataFrame:
+    """Rep summary with TOTAL of layout-B orders, by default of all reps and the
+    default states; the full report is written and the summary returned as written."""
     typed = typed_lines(spark, tables_dir, keep_details=True)
     has_default = layout_has_default_state(spark, tables_dir, LAYOUT_LINES)
-    written = run_sales_report(typed, new_run_dir(spark, "sales-report-lines"), has_default, LAYOUT_LINES)
+    written = run_sales_report(typed, new_run_dir(spark, "sales-report-lines"), has_default, LAYOUT_LINES, reps, states)
     return spark.read.parquet(written["summary"])
 
 
-def sales_report_from_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sales_report_from_rates(
+    spark: SparkSession, tables_dir: str, reps: Sequence[str] = (), states: Sequence[str] = ()
+) -> DataFrame:
+    """As `sales_report_from_lines`, for layout-A orders."""
     typed = typed_rates(spark, tables_dir)
     has_default = layout_has_default_state(spark, tables_dir, LAYOUT_RATES)
-    written = run_sales_report(typed, new_run_dir(spark, "sales-report-rates"), has_default, LAYOUT_RATES)
+    written = run_sales_report(typed, new_run_dir(spark, "sales-report-rates"), has_default, LAYOUT_RATES, reps, states)
+    return spark.read.parquet(written["summary"])
+
+
+def sales_report_from_files(
+    spark: SparkSession,
+    order_files: str | list[str],
+    out_dir: str,
+    reps: Sequence[str] = (),
+    states: Sequence[str] = (),
+    id_pattern: str = EXPORT_ID,
+) -> DataFrame:
+    """The sales report straight from order export files of either layout.
+
+    An order counts as its last file has it: where files of one layout repeat a
+    reference, only the rows of the file with the greatest export id count. The
+    reports are written below `out_dir`; returns the rep summary with its TOTAL row.
+    """
+    raw = sinks.materialize(read_order_files(spark, order_files, id_pattern), f"{new_run_dir(spark, 'order-files')}/orders")
+    raw = last_export_only(raw, ["layout", "reference"]).withColumn("exported_at", F.lit(None).cast("timestamp"))
+    lines = order_ops.type_order_lines(raw.where(F.col("layout") == LAYOUT_LINES), keep_details=True)
+    rates = order_ops.type_order_rates(raw.where(F.col("layout") == LAYOUT_RATES))
+    has_default = order_ops.has_default_state(raw, cleaned=False)
+    typed = lines.withColumn("layout", F.lit(LAYOUT_LINES)).unionByName(
+        rates.withColumn("layout", F.lit(LAYOUT_RATES)), allowMissingColumns=True
+    )
+    written = run_sales_report(typed, out_dir, has_default, "", reps, states)
     return spark.read.parquet(written["summary"])
 
 

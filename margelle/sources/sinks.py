@@ -1,16 +1,23 @@
 """Durable outputs: the price import file, report tables, atomic publishing.
 
-A run writes every output into a new folder of its own and then publishes it
-by adding a commit marker next to the earlier ones. Readers take the newest
-marker, so they see either the previous complete output or the new complete
-output, never a mix, and a failed run publishes nothing. Nothing is deleted:
-older runs stay on disk until an operator prunes them.
+Reports and import files are read by other tools, so their path always holds
+one plain version (`replacing`): a new one is written beside it and takes its
+place when it is complete.
+
+Tables that jobs merge into keep their versions instead: a run writes a new
+folder and publishes it by a commit marker next to the earlier ones. Readers take
+the newest marker, so a query that runs meanwhile keeps the version it began with.
+
+A failed run changes neither. Earlier versions stay on disk until an operator
+prunes them.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +56,41 @@ def _read_text_file(spark: SparkSession, path: str) -> str:
     return bytes(data).decode("utf-8")
 
 
+@contextmanager
+def replacing(spark: SparkSession, target: str) -> Iterator[str]:
+    """A new folder to write to, which becomes `target` when the block ends.
+
+    What was at `target` moves to the hidden folder `.NAME.replaced` beside it, so
+    `target` holds exactly the new files. If the block fails, the new folder is
+    deleted and `target` stays as it was. Both steps are renames: a reader that
+    opens `target` between them finds nothing there and can try again.
+    """
+    fs, final = _fs(spark, target)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    new = path(final.getParent(), f".{final.getName()}.new-{uuid.uuid4().hex}")
+    try:
+        yield new.toString()
+    except BaseException:
+        fs.delete(new, True)
+        raise
+    old = path(path(final.getParent(), f".{final.getName()}.replaced"), f"{time.time_ns():020d}")
+    replaced = fs.exists(final)
+    if replaced:
+        fs.mkdirs(old.getParent())
+        if not fs.rename(final, old):
+            raise OSError(f"could not move {target} aside")
+    if not fs.rename(new, final):
+        if replaced:
+            fs.rename(old, final)
+        raise OSError(f"could not put the new version at {target}")
+
+
+def write_report(df: DataFrame, target: str, fmt: str = "parquet", **options) -> None:
+    """Write `df` as the only content of `target`; an empty one keeps its columns."""
+    with replacing(df.sparkSession, target) as folder:
+        df.write.format(fmt).options(**options).save(folder)
+
+
 def publish(spark: SparkSession, target: str, run_folder: str) -> None:
     """Make `target/run_folder` the current content of `target`."""
     name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"

@@ -118,7 +118,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread_small: bo
     partitions, unless `spread_small` is False (for quick probes that stop
     early and should not pay for a shuffle)."""
     path = table_path(tables_dir, name)
-    missing = [c for c in SCHEMAS[name].names if c not in spark.read.parquet(path).columns]
+    stored = spark.read.parquet(path).columns
+    missing = [c for c in SCHEMAS[name].names if c not in stored]
     if missing:  # a declared column would silently read as NULL
         raise ValueError(f"{path} lacks the columns {missing}")
     df = spark.read.schema(SCHEMAS[name]).parquet(path)

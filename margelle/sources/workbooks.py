@@ -21,7 +21,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from margelle.constants import EXCLUSION_SHEETS, TIER_HEADERS
+from margelle.constants import EXCLUSION_SHEETS, MISSING_CELLS, TIER_HEADERS
+from margelle.session import new_run_dir
+from margelle.sources.sinks import materialize
 
 CELL_SCHEMA = "path string, sheet_index int, sheet string, row_no int, col_no int, value string"
 
@@ -89,50 +91,67 @@ def read_workbook_cells(spark: SparkSession, paths: str | list[str]) -> DataFram
     return files.mapInPandas(_decode, CELL_SCHEMA)
 
 
-def sheet_table(cells: DataFrame, headers: list[str], names: list[str], sheet: str | None = None) -> DataFrame:
-    """The rows below the header row of a sheet (by name, else the first
-    sheet), with the columns titled `headers` renamed to `names`; a missing
-    header is an error naming it. Adds `position`, the row's place below the
-    header (1 for the first row under it)."""
-    picked = cells.filter(F.col("sheet") == sheet) if sheet is not None else cells.filter(F.col("sheet_index") == 0)
-    header_row = picked.agg(F.min("row_no")).collect()[0][0]
-    if header_row is None:
-        raise ValueError(f"sheet {sheet!r} is empty or missing")
-    titles = {r["value"].strip(): r["col_no"] for r in picked.filter(F.col("row_no") == header_row).collect()}
-    missing = [h for h in headers if h not in titles]
-    if missing:
-        raise ValueError(f"sheet {sheet!r} lacks columns {missing}")
-    rows = (
-        picked.filter(F.col("row_no") > header_row)
-        .groupBy("path", "row_no")
-        .agg(F.map_from_entries(F.collect_list(F.struct("col_no", "value"))).alias("_cells"))
-    )
-    return rows.select(
-        (F.col("row_no") - F.lit(header_row)).cast("int").alias("position"),
-        *[F.element_at("_cells", F.lit(titles[h])).alias(n) for h, n in zip(headers, names)],
-    )
+def _check_sheets(cells: DataFrame, sheets: dict[str | None, list[str]]) -> None:
+    """Fail, naming every missing sheet and column, unless each workbook has all
+    `sheets` (name -> headers; None is the first sheet)."""
+    heads = cells.groupBy("path", "sheet_index", "sheet").agg(F.min("row_no").alias("row_no"))
+    titles = cells.join(heads, ["path", "sheet_index", "sheet", "row_no"])
+    found: dict[str, dict[str | None, set[str]]] = {r.path: {} for r in cells.select("path").distinct().collect()}
+    for r in titles.select("path", "sheet_index", "sheet", F.trim("value").alias("title")).collect():
+        for name in (r.sheet, None) if r.sheet_index == 0 else (r.sheet,):
+            found[r.path].setdefault(name, set()).add(r.title)
+    problems = []
+    for path, has in sorted(found.items()):
+        for sheet, headers in sheets.items():
+            name = f"sheet {sheet!r}" if sheet is not None else "first sheet"
+            if sheet not in has:
+                problems.append(f"{path} has no {name}")
+            elif missing := [h for h in headers if h not in has[sheet]]:
+                problems.append(f"{path}, {name}: no columns {missing}")
+    if problems or not found:
+        raise ValueError("; ".join(problems) or "no workbook with values")
 
 
-def exclusion_lists_from_workbook(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """The four exclusion lists of an exclusion workbook, as the stored rule
-    tables: codes, suppliers, brands and pairs."""
-    cells = read_workbook_cells(spark, path)
+def sheet_table(cells: DataFrame, headers: list[str], names: list[str], sheet: str | None = None) -> DataFrame:
+    """The rows below the header row of a sheet (by name, else the first sheet) of
+    every workbook, with the columns titled `headers` renamed to `names`.
+
+    Each workbook is read by its own header row, so columns may stand in any order.
+    Blank cells and missing words are NULL; a blank row between others is a row of
+    NULLs. Adds `path` and `position`, the row's place below the header (from 1).
+    """
+    picked = cells.filter(F.col("sheet") == sheet) if sheet is not None else cells.filter(F.col("sheet_index") == 0)
+    rows = picked.groupBy("path").agg(F.min("row_no").alias("head"), F.max("row_no").alias("last"))
+    titled = picked.join(rows, "path").where("row_no = head").groupBy("path", F.trim("value").alias("title")).agg(F.min("col_no").alias("col_no"))
+    value = F.when(~F.col("value").isin(MISSING_CELLS), F.col("value"))
+    columns = [F.max(F.when(F.col("title") == h, value)).alias(n) for h, n in zip(headers, names)]
+    values = picked.join(titled, ["path", "col_no"]).groupBy("path", "row_no").agg(*columns)
+    rows = rows.where("last > head").select("path", "head", F.explode(F.sequence(F.col("head") + 1, F.col("last"))).alias("row_no"))
+    return rows.join(values, ["path", "row_no"], "left").select("path", (F.col("row_no") - F.col("head")).cast("int").alias("position"), *names)
+
+
+def exclusion_lists_from_workbook(spark: SparkSession, paths: str | list[str]) -> dict[str, DataFrame]:
+    """The four exclusion lists of one or more exclusion workbooks, as the stored
+    rule tables: codes, suppliers, brands and pairs."""
+    cells = materialize(read_workbook_cells(spark, paths), new_run_dir(spark, "workbook-cells"))
+    _check_sheets(cells, dict(EXCLUSION_SHEETS.values()))
     columns = {
         "codes": ["product_code"],
         "suppliers": ["supplier_key"],
         "brands": ["brand_key"],
         "pairs": ["supplier_key", "family_key"],
     }
-    out = {}
-    for key, (sheet, headers) in EXCLUSION_SHEETS.items():
-        out[key] = sheet_table(cells, headers, columns[key], sheet).select(*columns[key])
-    return out
+    return {
+        key: sheet_table(cells, headers, columns[key], sheet).select(*columns[key])
+        for key, (sheet, headers) in EXCLUSION_SHEETS.items()
+    }
 
 
 def tiers_from_workbook(spark: SparkSession, path: str) -> DataFrame:
     """The discount tier sheet (first sheet) as the stored tier table; the
     row order in the sheet is the tier order."""
-    cells = read_workbook_cells(spark, path)
+    cells = materialize(read_workbook_cells(spark, path), new_run_dir(spark, "workbook-cells"))
+    _check_sheets(cells, {None: TIER_HEADERS})
     table = sheet_table(cells, TIER_HEADERS, ["min_margin", "max_margin", "discount_pct"])
     return table.select(
         F.col("position").alias("tier_order"),

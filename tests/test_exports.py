@@ -9,7 +9,8 @@ from margelle.operators import reports
 from margelle.operators.orders import default_state_filter, type_orders
 from margelle.operators.offers import explode_offers
 from margelle.session import new_run_dir
-from margelle.sources.exports import load_catalog_files, load_order_files
+from margelle.plans.sales_jobs import sales_report_from_files
+from margelle.sources.exports import load_catalog_files, load_order_files, read_catalog_files
 
 CATALOG_CSV = """Produit - pim_key,Produit - Code / Référence,Famille Produit - pim_key,Marque Produit - pim_key,Fournisseur produit - pim_key,OffreProduit - Prix de vente HT,OffreProduit - Prix d'achat HT,OffreProduit - Id
 k01,007,F9,B9,S9,"50,00|80","40,00|56",o02|o03
@@ -80,3 +81,47 @@ def test_unknown_order_layout(spark):
     path = _write(spark, "odd-1.csv", "Commande - Reference,Commande - Auteur\nR1,Ana\n")
     with pytest.raises(ValueError, match="layout.*odd-1.csv"):
         load_order_files(spark, path, _target(spark))
+
+
+def test_files_of_a_hundred_columns_load_in_full(spark):
+    extra = [f"extra {k}" for k in range(100)]
+    lines = CATALOG_CSV.splitlines()
+    wide = [",".join([*(extra if k == 0 else ["x"] * 100), line]) for k, line in enumerate(lines)]
+    path = _write(spark, "wide-3.csv", "\n".join(wide))
+    got, plain = read_catalog_files(spark, path), read_catalog_files(spark, _write(spark, "plain-3.csv", CATALOG_CSV))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_a_header_with_a_line_break(spark):
+    head, *lines = CATALOG_CSV.splitlines()
+    columns = ",".join(f"c{k}" for k in range(30))
+    text = "\n".join([f'"a note\nin two lines",{columns},{head}', *[f'"n\n",{"," * 29},{line}' for line in lines]])
+    assert [r.product_code for r in read_catalog_files(spark, _write(spark, "noted-4.csv", text)).orderBy("line_no").collect()] == ["007", "A01"]
+
+
+def test_large_plain_files_are_split(spark):
+    head = CATALOG_CSV.splitlines()[0]
+    text = "\n".join([head, *[f"k{i},{i},F,B,S,10,5,o{i}" for i in range(3000)]])
+    path = _write(spark, "large-5.csv", text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_catalog_files(spark, [path, _write(spark, "quoted-6.csv", CATALOG_CSV + 'k3,"a\nb",F,B,S,1,1,o\n')])
+        got = [(r.export_id, r.line_no, r.product_code) for r in rows.orderBy("export_id", "line_no").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(5, i + 2, str(i)) for i in range(3000)] + [(6, 2, "007"), (6, 3, "A01"), (6, 4, "a\nb")]
+
+
+def test_sales_report_counts_an_order_as_its_last_file_has_it(spark):
+    later = "Reference,Auteur,Etat,Prix produits (HT),Prix final (HT),taux_marge\nD1,Camille Martin,annule,200,190,30\n,Alex Petit,valide,10,10,0\n"
+    lines = "Reference,Auteur,Etat,Prix produits (HT),Prix final (HT),Remise (HT),Detail de commande - prixAchatHt,"
+    lines += "Detail de commande - prixFinalHt,Detail de commande - Quantité\nD1,Camille Martin,valide,100,90,20,2000,10000,2\n"
+    files = [_write(spark, "o-1.csv", ORDERS_CSV), _write(spark, "o-2.csv", later), _write(spark, "o-3.csv", lines)]
+
+    def report(**chosen):
+        rows = sales_report_from_files(spark, files, new_run_dir(spark, "report"), **chosen).collect()
+        return {r.rep: (r.orders, r.gross_amount, r.weighted_margin_rate) for r in rows}
+
+    # D1 of the rate layout was cancelled later; D1 of the line layout is another order.
+    assert report() == {"Camille Martin": (2, 200.0, 50.0), "Alex Petit": (1, 110.0, 0.0), "TOTAL": (3, 310.0, pytest.approx(100 / 290 * 100))}
+    assert report(reps=["Camille Martin"], states=["annule"]) == {"Camille Martin": (1, 200.0, 30.0), "TOTAL": (1, 200.0, 30.0)}

@@ -13,7 +13,7 @@ from margelle.operators.aliases import rep_alias_components
 from margelle.operators.exclusions import exclusion_rules
 from margelle.operators.offers import check_catalog_columns, explode_offers, quarantined_lines
 from margelle.operators.tiers import load_tier_sheet, scan_discount_tiers
-from margelle.plans import analytics_jobs, history_jobs, learning_jobs, pricing_jobs, sales_jobs
+from margelle.plans import analytics_jobs, history_jobs, june_campaign, learning_jobs, pricing_jobs, sales_jobs
 from margelle.session import new_run_dir
 from margelle.sources import sinks
 from margelle.sources.tables import SCHEMAS, Tables
@@ -151,7 +151,7 @@ def test_rerun_replaces_only_chosen_exports(spark, sf001):
     first = pricing_jobs.rerun_pricing_for_exports(spark, t.product_catalog, rules, t.discount_tiers, old, old, [], target)
     ids = [r[0] for r in t.product_catalog.select("export_id").distinct().collect()]
     pricing_jobs.rerun_pricing_for_exports(spark, t.product_catalog, rules, t.discount_tiers, old, old, ids, target)
-    start, end = pricing_jobs.EXAMPLE_START, pricing_jobs.EXAMPLE_END
+    start, end = june_campaign.START, june_campaign.END
     for _ in range(2):
         table = pricing_jobs.rerun_pricing_for_exports(
             spark, t.product_catalog, rules, t.discount_tiers, start, end, ids[:1], target
@@ -281,6 +281,7 @@ BATCH_JOBS = [
     sales_jobs.sales_total,
     sales_jobs.filter_orders,
     sales_jobs.validate_order_exports,
+    sales_jobs.order_line_margins,
     history_jobs.upsert_current_catalog,
     history_jobs.upsert_current_orders,
     history_jobs.price_changes_between_exports,
@@ -301,9 +302,9 @@ def test_jobs_run_on_odd_rows(spark, job):
     job(spark, odd).collect()
 
 
-@pytest.mark.parametrize("broadcast_rows", [2_000_000, 0], ids=["broadcast", "shuffle"])
-def test_large_code_lists_join_the_same_way(spark, sf001, monkeypatch, broadcast_rows):
-    from margelle.operators import exclusions, sizing
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 0], ids=["broadcast", "shuffle"])
+def test_large_code_lists_join_the_same_way(spark, sf001, monkeypatch, broadcast_bytes):
+    from margelle.operators import exclusions
 
     t = Tables(spark, sf001)
     rules = pricing_jobs.rules_for(t)
@@ -311,8 +312,7 @@ def test_large_code_lists_join_the_same_way(spark, sf001, monkeypatch, broadcast
     inline = pricing.classified_offers(pricing.pricing_ledger(t.product_catalog, rules, sheet)).collect()
     monkeypatch.setattr(exclusions, "INLINE_CODES_MAX", 10)
     monkeypatch.setattr(exclusions, "INLINE_RULES_MAX", 2)
-    monkeypatch.setattr(exclusions, "BROADCAST_MAX_ROWS", broadcast_rows)
-    monkeypatch.setattr(sizing, "BROADCAST_MAX_ROWS", broadcast_rows)
+    monkeypatch.setattr(exclusions, "BROADCAST_MAX_BYTES", broadcast_bytes)
     joined = pricing.classified_offers(pricing.pricing_ledger(t.product_catalog, rules, sheet)).collect()
     assert sorted(map(tuple, inline), key=repr) == sorted(map(tuple, joined), key=repr)
 

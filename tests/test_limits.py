@@ -1,9 +1,12 @@
 """Values and rule lists at and beyond the sizes usual in practice."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from margelle.functions import parse_decimal, parse_price
+from margelle.operators import tiers
 from margelle.operators.exclusions import supplier_family_grid
 from margelle.operators.orders import type_order_lines
 from margelle.operators.reports import sales_summary
@@ -41,18 +44,34 @@ def test_long_pair_list(spark):
 
 
 def test_long_tier_sheet(spark):
-    tiers = spark.range(1_001).select(
+    rows = spark.range(1_001).select(
         F.col("id").cast("int").alias("tier_order"),
         F.col("id").cast("double").alias("min_margin"),
         (F.col("id") + 0.5).alias("max_margin"),
         F.lit(10.0).alias("discount_pct"),
     )
-    sheet = load_tier_sheet(tiers)
+    sheet = load_tier_sheet(rows)
     margins = spark.createDataFrame([(1000.25,), (3.0,), (3.7,)], "m double").withColumn("n", sheet.match(F.col("m")))
     got = [tuple(r) for r in margins.select("n", sheet.discount_of(F.col("n"))).collect()]
     assert got == [(1000, 10.0), (3, 10.0), (None, None)]
 
 
+@pytest.mark.parametrize("tree_ranges", [200, 0], ids=["nested", "searched"])
+def test_overlapping_tiers_keep_their_priority(spark, monkeypatch, tree_ranges):
+    monkeypatch.setattr(tiers, "TREE_RANGES", tree_ranges)
+    rng = random.Random(tree_ranges)
+    sheet = []
+    for k in range(30):
+        low = round(rng.uniform(-40, 90), rng.choice([0, 1, 2]))
+        sheet.append(tiers.Tier(k * 5 + 1, low, rng.choice([low, low + 7, low - 1, low + 40.5]), float(k), f"{k}'"))
+    margins = [round(rng.uniform(-60, 150), 2) for _ in range(500)] + [b + d for t in sheet for b in (t.min_margin, t.max_margin) for d in (-0.01, 0, 0.01)]
+    looked_up = tiers.TierSheet(tuple(sheet))
+    rows = spark.createDataFrame([(m,) for m in [None, *margins]], "m double").withColumn("n", looked_up.match(F.col("m")))
+    for r in rows.select("m", "n", looked_up.discount_of(F.col("n")).alias("d"), looked_up.label_of(F.col("n")).alias("l")).collect():
+        first = next((t for t in sheet if r.m is not None and t.min_margin <= r.m <= t.max_margin), None)
+        assert (r.n, r.d, r.l) == ((first.tier_order, first.discount_pct, first.label) if first else (None, None, None)), r.m
+
+
 def test_a_missing_column_is_named(spark, sf001, tmp_path):
     spark.read.parquet(f"{sf001}/product_catalog.parquet").drop("offer_id").write.parquet(f"{tmp_path}/product_catalog.parquet")
     with pytest.raises(ValueError, match="offer_id"):

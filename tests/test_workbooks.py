@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from margelle.operators import pricing
@@ -71,3 +72,25 @@ def test_codes_keep_leading_zeros(spark):
     lists = exclusion_lists_from_workbook(spark, path)
     assert sorted(r[0] for r in lists["codes"].filter(F.col("product_code").isNotNull()).collect()) == ["0042", "007"]
     assert [tuple(r) for r in lists["pairs"].collect()] == [("S1", None)]
+
+
+def test_workbooks_are_read_by_their_own_headers(spark):
+    # Made-up lists in two workbooks whose columns stand in different orders.
+    folder, sheets = _folder(spark), {"Code AGZ": [["Code AGZ"], ["NA"], ["1"]], "Founisseur ": [["Identifiant fournisseur seul"]]}
+    sheets["Marque"] = [["note", "Identifiant marque seul"], ["x", "B1"], ["y", None]]
+    pairs = [["Identifiant fournisseur", "Identifiant famille"], ["S1", "F1"], [None, None], ["S2", "null"]]
+    write_workbook(f"{folder}/a.xlsx", sheets | {"Fournisseur famille": pairs})
+    write_workbook(f"{folder}/b.xlsx", sheets | {"Fournisseur famille": [["Identifiant famille", "x", "Identifiant fournisseur"], ["F3", "-", "S3"]]})
+    lists = exclusion_lists_from_workbook(spark, [f"{folder}/a.xlsx", f"{folder}/b.xlsx"])
+    assert sorted(map(str, map(tuple, lists["pairs"].collect()))) == ["('S1', 'F1')", "('S2', None)", "('S3', 'F3')", "(None, None)"]
+    assert sorted(str(r[0]) for r in lists["codes"].collect()) == ["1", "1", "None", "None"]
+    assert sorted(str(r[0]) for r in lists["brands"].collect()) == ["B1", "B1", "None", "None"]
+
+
+def test_missing_sheets_and_columns_are_all_named(spark):
+    path = os.path.join(_folder(spark), "bad.xlsx")
+    write_workbook(path, {"Code AGZ": [["Code"]], "Founisseur ": [["Identifiant fournisseur seul"]], "Marque": [["x"]]})
+    with pytest.raises(ValueError, match="Code AGZ.*Identifiant marque seul.*no sheet 'Fournisseur famille'"):
+        exclusion_lists_from_workbook(spark, path)
+    with pytest.raises(ValueError, match="first sheet.*Marge minimale"):
+        tiers_from_workbook(spark, path)
