@@ -26,10 +26,12 @@ _LINE = re.compile(r"[^\n]*\n|[^\n]+")
 @lru_cache(maxsize=2)
 def _token_bytes(tokenizer: str) -> np.ndarray:
     """How many bytes of text each id stands for."""
-    vocabulary = text_encoder(tokenizer).tokenizer.get_vocab(with_added_tokens=False)
-    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    for token, number in vocabulary.items():
+    tokenizer = text_encoder(tokenizer).tokenizer
+    sizes = np.zeros(tokenizer.get_vocab_size(with_added_tokens=True), np.int64)
+    for token, number in tokenizer.get_vocab(with_added_tokens=False).items():
         sizes[number] = len(token)  # one character stands for one byte
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
     return sizes
 
 

@@ -173,4 +173,6 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     path = new_run_dir(docs.sparkSession, "quality-counts")
     document_counts(docs).write.parquet(path)
     counts = docs.sparkSession.read.parquet(path)
-    return quality_verdicts(counts, language_references(counts, rules), rules)
+    # Stored, so that Spark knows its size: a row per language is broadcast, not joined by language.
+    language_references(counts, rules).write.parquet(f"{path}-references")
+    return quality_verdicts(counts, docs.sparkSession.read.parquet(f"{path}-references"), rules)

@@ -45,7 +45,6 @@ class TextEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.letters = _ByteLetters(self.tokenizer)
         self.space = self.letters[32]
         self.max_words = max_words

@@ -25,10 +25,13 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-SENSITIVE = re.compile(r"(?:bearer|authori[sz]ation|credential|private|passphrase|pwd|session|signature|signing|access|cookie)", re.I)
+SENSITIVE = re.compile(
+    r"(?:bearer|authori[sz]ation|credential|private|passphrase|password|passwd|pwd|secret|token|key|session|signature|signing|access|cookie)", re.I
+)
 # The rest of the identifier that holds a sensitive word; a value joined to the word by + or / has none.
 NAME_REST = re.compile(r"[A-Za-z0-9_-]*(?=[^A-Za-z0-9_+/-]|$)")
-LEAST_VALUE = 16
+# Shorter values than SURE_VALUE must mix letters and digits, as few words do.
+LEAST_VALUE, SURE_VALUE = 10, 16
 VALUE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST_VALUE)
 LEAST_ASSIGNED = 6
 
@@ -92,7 +95,7 @@ class NoveltyScorer:
         return len(self.compress(base + b"\n" + value.encode())) - len(self.compress(base + b"\n"))
 
     def is_random(self, around: str, value: str) -> bool:
-        if value.isdigit():
+        if value.isdigit() or len(value) < SURE_VALUE and not re.search("[0-9].*[A-Za-z]|[A-Za-z].*[0-9]", value):
             return False
         added = self.added_bytes(around, value)
         if added >= NOVELTY * len(value) and any(c.isdigit() for c in value):

@@ -26,6 +26,7 @@ from margelle.session import new_run_dir
 # Labelled texts from which terms are learned, at most; they are picked by a
 # hash of their id. The logistic model uses every labelled text.
 LEXICON_TEXTS = 20_000
+# Letters of a word beginning; shorter words can only be terms as a whole.
 LEAST_PREFIX, MOST_PREFIX = 4, 12
 # A term is this many times likelier in toxic texts, in this many of them at least, and chance
 # alone hardly gives any of a million word beginnings such a log-likelihood ratio (G squared).
@@ -38,7 +39,7 @@ END = "$"
 _WORD = re.compile(r"[^\W\d_]+|[\"“”«»]")
 _QUOTES = set('"“”«»')
 _REPORTING = frozenset("said says wrote writes quote quoted quoting called calls claimed alleged reported according".split())
-FEATURES = ("plain", "misspelled", "quoted", "density")
+FEATURES = ("plain", "misspelled", "misstarted", "quoted", "density")
 
 
 def _prefix_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,8 +55,9 @@ def _prefix_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     for batch in batches:
         for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-            words = {w + END for w in _WORD.findall((text.as_py() or "").lower()) if len(w) >= LEAST_PREFIX}
-            counts[toxic].update({w[:k] for w in words for k in range(LEAST_PREFIX, min(len(w), MOST_PREFIX) + 1)})
+            words = {w + END for w in _WORD.findall((text.as_py() or "").lower()) if w not in _QUOTES}
+            short = {w for w in words if len(w) < LEAST_PREFIX}
+            counts[toxic].update(short | {w[:k] for w in words for k in range(LEAST_PREFIX, min(len(w), MOST_PREFIX) + 1)})
             if len(counts[0]) + len(counts[1]) > 500_000:
                 yield rows()
     if counts[0] or counts[1]:
@@ -105,7 +107,7 @@ def learn_terms(labelled: DataFrame) -> list[str]:
         longer_ones[prefix[:-1]].append(prefix)
     terms = set()
     for term in sorted(found, key=len):
-        if term[:-1] in found or term.endswith(END) and len(term) <= LEAST_PREFIX:
+        if term[:-1] in found:
             continue
         while longer := [p for p in longer_ones[term] if found[p] >= 0.9 * found[term]]:
             term = longer[0]
@@ -122,72 +124,92 @@ class TermAutomaton(dict):
 
     def __init__(self, terms: list[str], max_words: int = 500_000):
         self.children: list[dict[str, int]] = [{}]
+        self.most = [0]  # edits allowed for any term below
         self.last: dict[int, tuple[int, bool]] = {}  # edits allowed, whole word
         for term in terms:
-            whole, node = term.endswith(END), 0
+            whole, node, n = term.endswith(END), 0, len(term.rstrip(END))
+            allowed = (n >= ONE_EDIT) + (n >= TWO_EDITS)
+            self.most[0] = max(self.most[0], allowed)
             for letter in term.rstrip(END):
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
+                    self.most.append(0)
                 node = self.children[node][letter]
-            n = len(term.rstrip(END))
-            self.last[node] = ((n >= ONE_EDIT) + (n >= TWO_EDITS), whole)
+                self.most[node] = max(self.most[node], allowed)
+            self.last[node] = (allowed, whole)
+        self.start = self._closed([(0, 0)])
         self.next: dict[tuple[frozenset, str], frozenset] = {}
+        self.hits: dict[frozenset, tuple[int, int]] = {}
         self.max_words = max_words
 
-    def _step(self, state: frozenset, letter: str) -> frozenset:
+    def _closed(self, nodes: list[tuple[int, int]]) -> frozenset:
+        """These nodes and those that follow if letters of the term are missing."""
         reached: dict[int, int] = {}
-
-        def reach(node: int, edits: int) -> None:
-            if edits <= 2 and edits < reached.get(node, 3):
+        while nodes:
+            node, edits = nodes.pop()
+            if edits <= self.most[node] and edits < reached.get(node, 3):
                 reached[node] = edits
-                for child in self.children[node].values():
-                    reach(child, edits + 1)  # a letter of the term is missing
+                nodes += [(child, edits + 1) for child in self.children[node].values()]
+        return frozenset(reached.items())
 
+    def _step(self, state: frozenset, letter: str) -> frozenset:
+        after = [(node, edits + 1) for node, edits in state]  # a letter too many
         for node, edits in state:
-            for other, child in self.children[node].items():
-                reach(child, edits + (other != letter))
-            reach(node, edits + 1)  # a letter too many
-        return frozenset(reached.items())
+            after += [(child, edits + (other != letter)) for other, child in self.children[node].items()]
+        return self._closed(after)
+
+    def _hits(self, state: frozenset) -> tuple[int, int]:
+        """The fewest edits to a term in `state` (3: none), for word beginnings
+        and for whole words."""
+        if state not in self.hits:
+            if len(self.hits) > 200_000:
+                self.hits.clear()
+            least = [3, 3]
+            for node, edits in state:
+                allowed, whole = self.last.get(node, (-1, True))
+                if edits <= allowed:
+                    least[whole] = min(least[whole], edits)
+            self.hits[state] = tuple(least)
+        return self.hits[state]
 
     def __missing__(self, word: str) -> int | None:
         if len(self) >= self.max_words:
             self.clear()
-        best = None
-        if word[0] in self.children[0]:  # misspellings keep the first letter
-            state = frozenset([(self.children[0][word[0]], 0)])
-            for at, letter in enumerate([*word[1:], None]):
-                for node, edits in state:
-                    allowed, whole = self.last.get(node, (-1, True))
-                    if edits <= allowed and (not whole or letter is None) and (best is None or edits < best):
-                        best = edits
-                if letter is None or not state or best == 0:
-                    break
-                key = (state, letter)
-                if key not in self.next:
-                    if len(self.next) > 200_000:
-                        self.next.clear()
-                    self.next[key] = self._step(state, letter)
-                state = self.next[key]
+        best, state = None, self.start
+        for letter in [*word, None]:
+            found, ended = self._hits(state)
+            hit = min(found, ended) if letter is None else found
+            best = hit if hit < 3 and (best is None or hit < best) else best
+            if letter is None or not state or best == 0:
+                break
+            key = (state, letter)
+            if key not in self.next:
+                if len(self.next) > 200_000:
+                    self.next.clear()
+                self.next[key] = self._step(state, letter)
+            state = self.next[key]
         self[word] = best
         return best
 
 
-def features(text: str, automaton: TermAutomaton) -> tuple[float, float, float, float]:
+def features(text: str, automaton: TermAutomaton) -> tuple[float, ...]:
     """Hits by kind, and their share of the words, on scales a linear model can weigh."""
     words = _WORD.findall(text.lower())
     hits = [k for k, w in enumerate(words) if w not in _QUOTES and automaton[w] is not None]
-    plain = misspelled = quoted = 0
+    plain = misspelled = misstarted = quoted = 0
     for k in hits:
         around = words[max(0, k - CONTEXT_WORDS) : k], words[k + 1 : k + 1 + CONTEXT_WORDS]
         if all(_QUOTES & set(side) for side in around) or _REPORTING & {*around[0], *around[1]}:
             quoted += 1
+        elif automaton[words[k]] and words[k][0] not in automaton.children[0]:
+            misstarted += 1  # often another word that only ends like a term
         elif automaton[words[k]]:
             misspelled += 1
         else:
             plain += 1
     scale = lambda n: math.log1p(n)
-    return scale(plain), scale(misspelled), scale(quoted), scale(100 * len(hits) / max(len(words), 1))
+    return scale(plain), scale(misspelled), scale(misstarted), scale(quoted), scale(100 * (len(hits) - misstarted) / max(len(words), 1))
 
 
 def _featured(terms: list[str]):
