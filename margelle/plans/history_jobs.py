@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,10 +127,9 @@ def export_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file: lines, distinct lines, first and last timestamps, late
     lines (over an hour before the file's last line) and defective lines.
 
-    One aggregation per source gives every figure but the late lines; those
-    need the file's last timestamp, which is joined back from that (one row per
-    file) result instead of a window over a whole file. Adaptive execution
-    broadcasts the per-file table when its measured size allows.
+    The sources are read once, into one narrow row per line and timestamp; all
+    figures come from that table. Late lines need the file's last timestamp, so they
+    are counted in a second pass over it.
     """
     t = Tables(spark, tables_dir)
     sources = {
@@ -138,32 +137,26 @@ def export_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         "order_lines_export": has_order_defect(t.order_lines_export, LAYOUT_LINES),
         "order_rates_export": has_order_defect(t.order_rates_export, LAYOUT_RATES),
     }
-    parts = []
-    for name, flagged in sources.items():
-        rows = flagged.select(F.lit(name).alias("source"), "export_id", "line_no", "exported_at", "has_defect")
-        files = rows.groupBy("source", "export_id").agg(
-            F.count("*").alias("rows"),
-            F.count_distinct("line_no").alias("distinct_lines"),
-            F.min("exported_at").alias("first_at"),
-            F.max("exported_at").alias("last_at"),
-            F.count_distinct(F.when(F.col("has_defect"), F.col("line_no"))).alias("defective_rows"),
-        )
-        late = (
-            rows.join(files.select("source", "export_id", "last_at"), ["source", "export_id"])
-            .filter(F.col("exported_at") < F.col("last_at") - F.expr("INTERVAL 1 HOUR"))
-            .groupBy("source", "export_id")
-            .agg(F.count("*").alias("late_rows"))
-        )
-        parts.append(
-            files.join(late, ["source", "export_id"], "left").select(
-                "source",
-                "export_id",
-                "rows",
-                "distinct_lines",
-                "first_at",
-                "last_at",
-                F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"),
-                "defective_rows",
-            )
-        )
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    keys = ["source", "export_id"]
+    rows = reduce(
+        DataFrame.unionByName,
+        [flagged.select(F.lit(name).alias("source"), "export_id", "line_no", "exported_at", "has_defect") for name, flagged in sources.items()],
+    )
+    stamps = rows.groupBy(*keys, "line_no", "exported_at").agg(F.count("*").alias("rows"), F.bool_or("has_defect").alias("has_defect"))
+    stamps = sinks.materialize(stamps, f"{new_run_dir(spark, 'export-file-summary')}/lines")
+    # Copies of a line are few, so a line's timestamps meet in one row.
+    lines = stamps.groupBy(*keys, "line_no").agg(
+        F.sum("rows").alias("rows"), F.bool_or("has_defect").alias("has_defect"), F.min("exported_at").alias("first_at"), F.max("exported_at").alias("last_at")
+    )
+    files = lines.groupBy(*keys).agg(
+        F.sum("rows").alias("rows"),
+        F.count("line_no").alias("distinct_lines"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.count_if(F.col("has_defect") & F.col("line_no").isNotNull()).alias("defective_rows"),
+    )
+    late = F.col("exported_at") < F.col("last_at") - F.expr("INTERVAL 1 HOUR")
+    late = stamps.join(files.select(*keys, "last_at"), keys).where(late).groupBy(*keys).agg(F.sum("rows").alias("late_rows"))
+    return files.join(late, keys, "left").select(
+        *keys, "rows", "distinct_lines", "first_at", "last_at", F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"), "defective_rows"
+    )
