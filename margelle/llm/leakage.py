@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from margelle.llm.words import window_hashes, word_hashes
 
 SEED_WORDS = 3
+# Items with fewer words have two-word seeds and keep all of them, as one edit spoils most longer ones.
+SHORT_ITEM = 8
 # The share of an item's seeds that counts as rare: those least frequent in the corpus.
 RARE_SHARE = 0.75
 # Aligned score, as a share of the item's words, from which a passage is a leak.
@@ -49,18 +51,32 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return score, int(j), end
 
 
+def _stretches(first: int, last: int, n_words: int) -> Iterator[tuple[int, int]]:
+    """A passage in stretches of up to six times an item's `n_words`.
+
+    An alignment that scores half of an item covers less than twice its words, so
+    stretches that overlap by so much lose none, and a seed that keeps recurring
+    does not align a whole text at once.
+    """
+    while last - first > 6 * n_words:
+        yield first, first + 6 * n_words
+        first += 4 * n_words
+    yield first, last
+
+
 class Items:
     """Benchmark items by their seeds."""
 
     def __init__(self, rows: list[tuple[int, bytes]]):
         self.ids = [item for item, _ in rows]
         self.words = [word_hashes(text, fold=True) for _, text in rows]
-        seeds = [np.unique(window_hashes(w, min(SEED_WORDS, max(len(w), 1)))) for w in self.words]
+        sizes = [min(SEED_WORDS if len(w) >= SHORT_ITEM else 2, max(len(w), 1)) for w in self.words]
+        seeds = [np.unique(window_hashes(w, size)) for w, size in zip(self.words, sizes)]
         owner = np.repeat(np.arange(len(rows)), [len(s) for s in seeds])
         joined = np.concatenate([np.zeros(0, np.uint64), *seeds])
         order = np.argsort(joined, kind="stable")
         self.seeds, self.owner = joined[order], owner[order]
-        self.short = sorted({len(w) for w in self.words if 0 < len(w) < SEED_WORDS})
+        self.short = sorted({size for size in sizes if size < SEED_WORDS})
 
     def keep_rare(self, counts: np.ndarray) -> None:
         """Keep the seeds of each item that are least frequent in the corpus."""
@@ -68,7 +84,8 @@ class Items:
         order = np.lexsort((counts, self.owner))
         sizes = np.bincount(self.owner, minlength=len(self.ids))
         rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        kept = np.sort(order[rank < np.ceil(RARE_SHARE * sizes[self.owner[order]])])
+        short = np.array([len(w) < SHORT_ITEM for w in self.words], bool)[self.owner[order]]
+        kept = np.sort(order[short | (rank < np.ceil(RARE_SHARE * sizes[self.owner[order]]))])
         self.seeds, self.owner = self.seeds[kept], self.owner[kept]
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,11 +116,11 @@ class Items:
             for k, position in enumerate(positions):
                 if k + 1 < len(positions) and positions[k + 1] - position <= len(item):
                     continue  # the same passage goes on
-                first = max(0, positions[start] - reach)
-                score, a, b = align(item, words[first : position + reach])
+                for first, last in _stretches(max(0, positions[start] - reach), min(len(words), position + reach), len(item)):
+                    score, a, b = align(item, words[first:last])
+                    if score >= least_score * len(item) and (best is None or score > best[0]):
+                        best = score, first + a, first + b
                 start = k + 1
-                if score >= least_score * len(item) and (best is None or score > best[0]):
-                    best = score, first + a, first + b
             if best:
                 yield number, best[1], best[2], best[0] / len(item)
 
@@ -153,8 +170,8 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """Benchmark items in whole texts: one row per text and item found there.
 
-    `first_word` and `end_word` bound the best passage, `score` is its aligned
-    share of the item. A-Z equal a-z. Null or empty texts and items match
+    `first_word` and `end_word` bound the best passage (the first of equally good
+    ones), `score` is its aligned share of the item; it should be a half or more. A-Z equal a-z. Null or empty texts and items match
     nothing; repeated documents are each reported. Further columns are not read.
     """
     spark = docs.sparkSession
