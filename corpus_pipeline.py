@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage works on what the one before it kept, stored as Parquet in the shared
-folder, so a lost executor costs no more than a part of one stage. Verdicts name
-documents by `doc_id`: rows that repeat an id stay or go together, and rows
-without one stay.
+folder, so a lost executor costs no more than a part of one stage. Every row is
+judged by itself, also if its `doc_id` is null or that of another row; so the
+stages take documents read from Parquet files, where each row has a place.
 """
 
 from __future__ import annotations
@@ -21,23 +21,33 @@ from margelle.session import new_run_dir
 from margelle.sources.tables import table_path
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Stored documents with a key of each row's own as `doc_id`: its file and place."""
+    return docs.withColumns({"own_id": F.col("doc_id"), "doc_id": F.xxhash64("_metadata.file_path", "_metadata.row_index")})
+
+
+def _without(keyed: DataFrame, rejected: DataFrame, columns: list[str]) -> DataFrame:
+    kept = keyed.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti")
+    return kept.withColumn("doc_id", F.col("own_id")).select(columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _without(docs, judge_quality(docs).where("not kept"))
+    """Documents that pass the quality rules. Null and empty texts don't."""
+    keyed = _keyed(docs)
+    return _without(keyed, judge_quality(keyed).where("not kept"), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    return _without(docs, find_near_copies(docs, shingle_words=5, percent=80).where("not kept"))
+    """One document of each group that shares four fifths of its five-word shingles.
+    Null and empty texts are nobody's copies."""
+    keyed = _keyed(docs)
+    return _without(keyed, find_near_copies(keyed, shingle_words=5, percent=80).where("not kept"), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without benchmark items."""
-    return _without(docs, find_leaks(docs, spark.read.parquet(table_path(tables_dir, "benchmark"))))
+    keyed = _keyed(docs)
+    return _without(keyed, find_leaks(keyed, spark.read.parquet(table_path(tables_dir, "benchmark"))), docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
