@@ -253,10 +253,10 @@ def nonpositive_price_offers(ledger: DataFrame) -> DataFrame:
     )
 
 
-def funnel_counts() -> list[Column]:
-    """How many products and offers reach each stage of a pricing run."""
+def pricing_funnel(ledger: DataFrame) -> DataFrame:
+    """Counts at each stage of a pricing run, in one aggregation."""
     o = F.col("outcome")
-    return [
+    return ledger.agg(
         F.count_if((o == OUTCOME_QUARANTINED) | (F.col("position") == 1)).alias("products"),
         F.count_if(o == OUTCOME_QUARANTINED).alias("quarantined"),
         F.count_if(F.col("position").isNotNull()).alias("offers"),
@@ -267,12 +267,7 @@ def funnel_counts() -> list[Column]:
         F.count_if(o == OUTCOME_REJECTED).alias("rejected"),
         F.count_if(o == OUTCOME_DEAL).alias("deals"),
         F.count_if(F.col("alert")).alias("alerts"),
-    ]
-
-
-def pricing_funnel(ledger: DataFrame) -> DataFrame:
-    """The funnel counts of a ledger, in one aggregation."""
-    return ledger.agg(*funnel_counts())
+    )
 
 
 def quarantined_products(ledger: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, time
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from margelle.operators import offers as offer_ops
@@ -155,9 +155,8 @@ def run_pricing(
 
     The tier sheet and catalog columns are validated before anything is
     computed. The ledger is written once (cutting the lineage, so a lost
-    executor recomputes from the written table, not from the raw scan), counting
-    the funnel on the way, and every other output is derived from it. All outputs
-    together replace those of the run before at `out_dir`, once they are complete:
+    executor recomputes from the written table, not from the raw scan) and every
+    other output is derived from it. All outputs together replace those of the run before at `out_dir`, once they are complete:
     a failed run leaves that one untouched.
     """
     if end < start:
@@ -165,9 +164,8 @@ def run_pricing(
     offer_ops.check_catalog_columns(catalog)
     ledger = pricing.pricing_ledger(catalog, rules, load_tier_sheet(tiers))
     with sinks.replacing(spark, out_dir) as folder:
-        run, funnel = PricingRun.at(folder), Observation("funnel")
-        ledger.observe(funnel, *pricing.funnel_counts()).write.parquet(run.ledger)
-        counts = spark.createDataFrame([tuple(funnel.get.values())], ", ".join(f"{name} long" for name in funnel.get))
+        run = PricingRun.at(folder)
+        ledger.write.parquet(run.ledger)
         ledger = spark.read.parquet(run.ledger)
         sinks.run_together(
             {
@@ -175,7 +173,7 @@ def run_pricing(
                 "alerts": lambda: pricing.margin_alerts(ledger).write.parquet(run.alerts),
                 "exclusions": lambda: pricing.exclusion_report(ledger).write.parquet(run.exclusions),
                 "quarantine": lambda: pricing.quarantined_products(ledger).write.parquet(run.quarantine),
-                "funnel": lambda: counts.coalesce(1).write.parquet(run.funnel),
+                "funnel": lambda: pricing.pricing_funnel(ledger).write.parquet(run.funnel),
             }
         )
     return PricingRun.at(out_dir)
