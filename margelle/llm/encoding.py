@@ -10,15 +10,15 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
-
 # Words kept in each worker process; the store starts anew when it is full.
 MEMO_WORDS = 800_000
 
 # Runs of white space that a split before each space would divide differently.
-_WIDE_SPACE = re.compile(r"\s \s|\s \Z")
+# The pattern begins with a space, so the search leaps from space to space.
+_WIDE_SPACE = re.compile(r" (?<=\s )(?:\s|\Z)")
 _PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -27,6 +27,10 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _ByteLetters(dict):
     """How the tokenizer writes the bytes of a letter, by code point."""
 
@@ -45,12 +49,13 @@ class TextEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenize = self.tokenizer.model.tokenize
         self.letters = _ByteLetters(self.tokenizer)
         self.space = self.letters[32]
         self.max_words = max_words
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.max_words:
@@ -61,8 +66,7 @@ class TextEncoder(dict):
         elif len(stem) < len(word):
             ids = self[stem] + self._tail(word[len(stem) :])
         else:
-            tokens = self.tokenizer.model.tokenize(self.space + stem.translate(self.letters))
-            ids = np.array([t.id for t in tokens], "<u4").tobytes()
+            ids = _packed([t.id for t in self.tokenize(self.space + stem.translate(self.letters))])
         self[word] = ids
         return ids
 
