@@ -7,6 +7,9 @@ zeros. Order files may prefix their headers with 'Commande - '.
 
 A first pass over the lines finds the widest header and the files with line
 breaks inside cells. Those are read by one task each; all others are split.
+
+What is known of whole files (headers, blocks, latest loads) is a row or a few
+per file and goes to the records, which are never shuffled.
 """
 
 from __future__ import annotations
@@ -76,7 +79,7 @@ def _records(spark: SparkSession, paths: str | list[str], prefix: str = "") -> t
     blocks = records.groupBy("file", "block").agg(F.min("seq").alias("first"), F.count("*").alias("records"))
     before = F.sum("records").over(Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.select("file", "block", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"))
-    records = records.join(blocks, ["file", "block"]).select("file", (F.col("seq") + F.col("shift")).alias("line_no"), "cells")
+    records = records.join(F.broadcast(blocks), ["file", "block"]).select("file", (F.col("seq") + F.col("shift")).alias("line_no"), "cells")
 
     def title(cell: Column) -> Column:
         return F.regexp_replace(F.replace(cell, F.lit(prefix), F.lit("")) if prefix else cell, r"^[\s\x{feff}]+|\s+$", "")
@@ -91,7 +94,7 @@ def _named(records: DataFrame, heads: DataFrame, headers: dict[str, str], id_pat
         value = F.get("cells", (F.array_position("titles", F.lit(header)) - 1).cast("int"))
         return F.when(~value.isin(MISSING_CELLS), value)
 
-    return records.join(heads, "file").select(
+    return records.join(F.broadcast(heads), "file").select(
         *[c for c in heads.columns if c == "layout"],
         F.regexp_extract("file", id_pattern, 1).try_cast("long").alias("export_id"),
         "line_no",
@@ -108,7 +111,7 @@ def _stored(rows: DataFrame, target: str, keys: list[str]) -> DataFrame:
     rows.write.parquet(f"{target}/load={time.time_ns()}")
     table = rows.sparkSession.read.parquet(target)
     latest = table.groupBy(*keys).agg(F.max("load").alias("load"))
-    return table.join(latest, [*keys, "load"]).where("line_no > 1").select(rows.columns)
+    return table.join(F.broadcast(latest), [*keys, "load"]).where("line_no > 1").select(rows.columns)
 
 
 def _catalog_records(spark: SparkSession, paths: str | list[str], id_pattern: str) -> DataFrame:
