@@ -12,6 +12,7 @@ from margelle.operators import pricing
 from margelle.operators.tiers import load_tier_sheet
 from margelle.sources import sinks
 from margelle.sources.tables import SCHEMAS
+from margelle.streaming.state import STATE_PARTITIONS, keeping_state
 
 
 def read_catalog_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -116,6 +117,7 @@ def start_current_catalog_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
     compact_every: int = 50,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep the latest line per product code as export files arrive.
 
@@ -146,7 +148,8 @@ def start_current_catalog_stream(
 
     writer = latest.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with keeping_state(spark, state_partitions):
+        return writer.start()
 
 
 def _latest_products(changes: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from margelle.operators.orders import type_order_lines
 from margelle.operators.reports import mean_rate, rep_measures
 from margelle.sources import sinks
 from margelle.sources.tables import SCHEMAS
+from margelle.streaming.state import STATE_PARTITIONS, keeping_state
 
 # Lines may arrive this late (by export timestamp) and still be counted.
 LATE_LINES_ACCEPTED = "21 days"
@@ -24,10 +25,13 @@ def read_order_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     return reader.parquet(source_dir)
 
 
-def _start(df_writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    w = df_writer.option("checkpointLocation", checkpoint_dir)
+def _start(
+    df: DataFrame, mode: str, each_batch, checkpoint_dir: str, available_now: bool, state_partitions: int
+) -> StreamingQuery:
+    w = df.writeStream.outputMode(mode).foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    with keeping_state(df.sparkSession, state_partitions):
+        return w.start()
 
 
 def sales_by_rep_from_measures(measures: DataFrame) -> DataFrame:
@@ -51,6 +55,7 @@ def start_sales_by_rep_stream(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep the per-rep revenue table of live orders (states en_preparation,
     expedie, valide) up to date. The running sums live in the stream's state
@@ -62,7 +67,7 @@ def start_sales_by_rep_stream(
     def publish(batch: DataFrame, batch_id: int) -> None:
         sinks.write_table(sales_by_rep_from_measures(batch), target)
 
-    return _start(measures.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir, available_now)
+    return _start(measures, "complete", publish, checkpoint_dir, available_now, state_partitions)
 
 
 def start_daily_revenue_stream(
@@ -72,6 +77,7 @@ def start_daily_revenue_stream(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Daily revenue per rep in UTC event-time windows of exported_at, with a
     watermark that accepts lines up to 21 days late. Each micro-batch's
@@ -90,12 +96,15 @@ def start_daily_revenue_stream(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        current = sinks.read_current(session, target)
-        merged = batch if current is None else current.join(batch.select("rep", "day"), ["rep", "day"], "left_anti").unionByName(batch)
-        sinks.write_table(merged, target)
+        batch = batch.persist()  # read twice, but the state is to be updated once
+        try:
+            current = sinks.read_current(batch.sparkSession, target)
+            merged = batch if current is None else current.join(batch.select("rep", "day"), ["rep", "day"], "left_anti").unionByName(batch)
+            sinks.write_table(merged, target)
+        finally:
+            batch.unpersist()
 
-    return _start(daily.writeStream.outputMode("update").foreachBatch(merge), checkpoint_dir, available_now)
+    return _start(daily, "update", merge, checkpoint_dir, available_now, state_partitions)
 
 
 CURRENT_ORDER_SCHEMA = "reference string, exported_at timestamp, export_id long, line_no long, state string"
@@ -109,6 +118,7 @@ def start_order_state_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
     compact_every: int = 50,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep the current version of every order (layout B) as export files
     arrive: the latest line per reference lives in the stream's state store,
@@ -128,7 +138,7 @@ def start_order_state_stream(
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_order_versions(batch.sparkSession, target)
 
-    return _start(latest.writeStream.outputMode("update").foreachBatch(append), checkpoint_dir, available_now)
+    return _start(latest, "update", append, checkpoint_dir, available_now, state_partitions)
 
 
 def orders_per_current_state(spark: SparkSession, target: str) -> DataFrame:
