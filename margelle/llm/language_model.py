@@ -3,10 +3,14 @@
 Every context is a restaurant. The context of a word is the word before it,
 within the language last given away by a grammatical word. Its tables are
 customers of that language's restaurant, whose tables are customers of one root;
-the root draws new words from a letter model. After a word that is not common,
-customers go to the language's restaurant directly. Gibbs sweeps reseat the
-customers of every word given all others, and predictive probabilities are
-averaged over the sweeps.
+the root draws new words from a letter model. Gibbs sweeps reseat the customers
+of every word given all others, and predictive probabilities are averaged over
+the sweeps.
+
+That holds after common words. A rarer word has one restaurant for all languages.
+There the customers of a word share one table, so its counts are all it takes,
+and what it leaves to other words falls to the language's restaurant, which
+serves every customer of rarer words' restaurants itself.
 
 Words and their contexts are counted once per block of documents before any
 shuffle, and a block gets back only the probabilities of its own words in their
@@ -16,16 +20,17 @@ contexts, so no machine holds the vocabulary.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from margelle.llm.divergence import COMMON_WORDS
-from margelle.llm.words import mix
+from margelle.llm.words import mix, word_hashes
 from margelle.session import new_run_dir
 
 # Languages: none yet, and one for each list of common words.
@@ -42,9 +47,9 @@ COMMON = 20_000
 SWEEPS, BURN_IN = 3, 1
 STRENGTH = 1.0
 # Text bytes that are counted and scored together.
-BLOCK_BYTES = 32_000_000
-# Blocks whose counts of one word are added up at once.
-BLOCKS_MERGED = 256
+BLOCK_BYTES = 8_000_000
+# The words of so many tokens are added up and looked up together.
+PART_TOKENS = 1_500_000
 # Weight of each next byte that a letter context (the four bytes before) has not shown.
 UNSEEN_BYTE = 0.02
 # Letter contexts share so many rows, which bounds the letter model at 256 cells a row.
@@ -52,32 +57,95 @@ LETTER_ROWS = 1 << 15
 END = b""  # the token after the last word; no word is empty
 
 
-class Numbered(dict):
-    """Numbers words in the order in which they are first met."""
+def pack(values: np.ndarray) -> bytes:
+    """Numbers in few bytes, for `unpack`: first the lowest byte of each, last the highest."""
+    if values.dtype.kind == "i" and 0 <= values.min(initial=0) and values.max(initial=0) < 1 << 32:
+        values = values.astype(np.min_scalar_type(values.max(initial=0)))
+    data = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return values.dtype.char.encode() + len(data).to_bytes(8, "little") + pa.Codec("zstd", 3).compress(data, asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    kind = np.dtype(packed[:1].decode())
+    data = pa.decompress(packed[9:], int.from_bytes(packed[1:9], "little"), "zstd", asbytes=True)
+    values = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+    return values.astype(np.int64) if kind.kind == "u" and kind.itemsize < 8 else values
+
+
+def rounded(chances: np.ndarray) -> np.ndarray:
+    """Chances to 12 binary digits, more than the sweeps tell apart."""
+    return ((chances.astype(np.float32).view(np.uint32) + 0x400) & 0xFFFFF800).astype(np.uint32).view(np.float32)
+
+
+def shortened(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].ravel()
+
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = len(self)
-        return self[word]
+def lengthened(data: np.ndarray) -> np.ndarray:
+    hashes = np.zeros((len(data) // HASH_BYTES, 8), np.uint8)
+    hashes[:, :HASH_BYTES] = data.reshape(-1, HASH_BYTES)
+    return hashes.view(np.uint64).ravel()
 
 
-def tokens(text: bytes | None, numbers: Numbered) -> np.ndarray:
-    """Numbers of the lower-cased words of a text and of its end."""
-    words = (text or b"").lower().split()
-    words.append(END)
-    return np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+def hash_words(words: list[bytes]) -> np.ndarray:
+    """A hash for each word; the end, which no byte stands for, has 0."""
+    hashes = np.zeros(len(words), np.uint64)
+    hashes[np.array([len(w) > 0 for w in words], bool)] = word_hashes(b" ".join(words))
+    return hashes
 
 
-def telling(words: list[bytes]) -> np.ndarray:
-    """The language that each word gives away (0: none)."""
-    return np.array([_TELLING.get(w, 0) for w in words], np.int64)
+def pack_words(words: list[bytes]) -> bytes:
+    return pack(np.frombuffer(b"".join(w + b" " for w in words), np.uint8))
 
 
-def contexts(ids: np.ndarray, languages: np.ndarray, leading: np.ndarray, width: int) -> np.ndarray:
-    """The restaurant of each token. A language's own one is a multiple of `width`;
-    those of the common words before it, by their number in `leading`, follow."""
-    found = np.concatenate([[0], languages[ids[:-1]]])
-    language = found[np.maximum.accumulate(np.where(found > 0, np.arange(len(found)), 0))]
-    return language * width + np.concatenate([[0], leading[ids[:-1]]])
+def unpack_words(packed: bytes) -> pa.Array:
+    text = unpack(packed).astype(np.uint8).tobytes()
+    return pc.split_pattern(pa.array([text]).view(pa.string()), " ").flatten().view(pa.binary())[:-1]
+
+
+def tokens(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct lower-cased words of some texts, with the end as the last one;
+    the number of each token's word; and how many tokens each text has."""
+    texts = texts.combine_chunks().cast(pa.binary()).fill_null(b"").view(pa.string())
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words, text = lists.flatten(), np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths())
+    full = pc.binary_length(words).to_numpy() > 0  # blanks at either end leave an empty word
+    coded, text = words.filter(pa.array(full)).dictionary_encode(), text[full]
+    sizes = np.bincount(text, minlength=len(lists)) + 1
+    ids = np.full(sizes.sum(), len(coded.dictionary), np.int64)
+    ids[np.arange(len(text)) + text] = coded.indices
+    return pa.concat_arrays([coded.dictionary.view(pa.binary()), pa.array([END], pa.binary())]), ids, sizes
+
+
+def marks(words: pa.Array, common: pa.Array) -> np.ndarray:
+    """The language that each word gives away (0: none) times the number of places
+    of a language, plus the word's number among the common ones (0: rarer)."""
+    told = pc.index_in(words, pa.array(list(_TELLING), pa.binary())).fill_null(len(_TELLING)).to_numpy()
+    leading = pc.index_in(words, common).fill_null(-1).to_numpy() + 1
+    return np.array([*_TELLING.values(), 0])[told] * (len(common) + 1) + leading
+
+
+class Contexts:
+    """Where each token of some texts stands.
+
+    `cells` joins its word with its restaurant. A language's own one is a multiple
+    of `width`; those of the common words before it follow. `pairs` joins the
+    words of the tokens `after_rarer` with the ones before them.
+    """
+
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray, marked: np.ndarray, width: int):
+        starts = np.cumsum(sizes) - sizes
+        before = np.roll(ids, 1)
+        found, leading = np.divmod(marked[before], width)
+        found[starts] = leading[starts] = 0
+        told = found > 0
+        told[starts] = True
+        language = found[np.maximum.accumulate(np.where(told, np.arange(len(ids)), 0))]
+        self.cells = ids * (KINDS * width) + language * width + leading
+        rarer = leading == 0
+        rarer[starts] = False
+        self.after_rarer = np.flatnonzero(rarer)
+        self.pairs = before[rarer] * len(marked) + ids[rarer]
 
 
 def letter_cells(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,13 +171,13 @@ class LetterModel:
         self.shares = np.log((counts + UNSEEN_BYTE) / (totals[row] + 256 * UNSEEN_BYTE))
         self.rest = np.log(UNSEEN_BYTE / (totals + 256 * UNSEEN_BYTE))
 
-    def probabilities(self, words: list[bytes]) -> np.ndarray:
+    def logs(self, words: list[bytes]) -> np.ndarray:
         if not words:
             return np.zeros(0)
         cells, word = letter_cells(words)
         rest = find(self.rows, self.rest, cells >> 8, np.full(len(cells), -math.log(256)))
         logs = np.bincount(word, find(self.cells, self.shares, cells, rest), len(words))
-        return np.exp(np.maximum(logs, -600))  # a spelling of any length stays possible
+        return np.maximum(logs, -600).astype(np.float32)  # a spelling of any length stays possible
 
 
 def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -130,18 +198,6 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, random: np.r
     return tables
 
 
-def unfold(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column, and the row of each."""
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    return lists.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(sizes)), sizes)
-
-
-def fold(values: np.ndarray, row: np.ndarray, rows: int, kind: pa.DataType) -> pa.Array:
-    """The list column that `unfold` takes apart."""
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(rows + 1)), pa.int32()), pa.array(values, kind))
-
-
 def find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: np.ndarray) -> np.ndarray:
     """The value of each wanted key among sorted ones."""
     if not len(keys):
@@ -168,198 +224,312 @@ class Restaurants:
         return self.new / (STRENGTH + self.customers), self.root_new / (STRENGTH + self.root_customers)
 
 
-# For every word: its training count, and for each of its restaurants customers
-# from the text, tables and summed chances; then the same of the root.
+# What a block of texts has, in packed columns: in one row, the numbers of the words
+# of all its texts; and in one for each part of its words, their places with training
+# counts (0 where only held-out texts have them), and what follows rarer words, in
+# HASH_BYTES of the hashes.
+BLOCK = (
+    "block long, part long, doc_id array<long>, held_out array<boolean>, sizes binary, ids binary, "
+    "words binary, n_places binary, places binary, customers binary, "
+    "n_next binary, next binary, next_customers binary"
+)
+# These tell apart the words that follow one rarer word.
+HASH_BYTES = 5
+# For every word of a part: its training count and the chance of its spelling; for each
+# of its restaurants customers from the text, tables and summed chances; then the same
+# of the root.
 STATE = (
-    "word binary, seen long, places array<int>, customers array<long>, tables array<long>, chances array<float>, "
-    "root_tables long, root_chance double"
+    "part long, words binary, seen binary, spelling binary, n_places binary, places binary, customers binary, "
+    "tables binary, chances binary, root_tables binary, root_chance binary"
 )
-STATE_COLUMNS = [column.split()[0] for column in STATE.split(", ")]
+ANSWERS = "block long, part long, seen binary, marks binary, chances binary, kinds binary, served binary, discount binary"
+_KINDS = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<boolean>": pa.list_(pa.bool_())}
+
+
+def _rows(rows: list[dict], columns: str) -> pa.RecordBatch:
+    """Rows whose arrays are packed."""
+    packed = [{k: pack(v) if isinstance(v, np.ndarray) else v for k, v in row.items()} for row in rows]
+    return pa.RecordBatch.from_pylist(packed, pa.schema([(c.split()[0], _KINDS[c.split()[1]]) for c in columns.split(", ")]))
+
+
+def _unpacked(table: pa.RecordBatch | pa.Table, *packed: str) -> Iterator[list[np.ndarray]]:
+    """These columns of each row."""
+    for row in zip(*(table[c] for c in packed)):
+        yield [unpack(value.as_py()) for value in row]
 
 
 def _sweep(totals: Restaurants, letters: LetterModel, turn: int):
     """Add the probabilities of the seating at hand, then reseat everyone."""
 
+    def chance(customers, tables, discount, new, above, everyone):
+        return (customers - discount * tables + new * above) / (STRENGTH + everyone)
+
     def swept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch["word"].to_pylist()
-            if not words:
-                continue
-            random = np.random.default_rng([turn, len(words), *words[0][:64]])  # a repeated task draws the same
-            places, row = unfold(batch["places"])
-            direct, tables, chances = (unfold(batch[c])[0] for c in ("customers", "tables", "chances"))
-            root_tables = batch["root_tables"].to_numpy()
-            root_chance = batch["root_chance"].to_numpy()
+        for part in (row for batch in batches for row in batch.to_pylist()):
+            random = np.random.default_rng([turn, part["part"]])  # a repeated task draws the same
+            if turn == 1:  # spellings don't change
+                part["spelling"] = pack(letters.logs(unpack_words(part["words"]).to_pylist()))
+            spelling = np.exp(unpack(part["spelling"]).astype(float))
+            places, direct, tables, chances = (unpack(part[c]) for c in ("places", "customers", "tables", "chances"))
+            root_tables, root_chance = unpack(part["root_tables"]), unpack(part["root_chance"])
+            row = np.repeat(np.arange(len(spelling)), unpack(part["n_places"]))
             own = places % totals.width == 0
             # Each word's entry for a language comes before those for words within it.
             language = np.maximum.accumulate(np.where(own, np.arange(len(places)), 0))
-            spelling = letters.probabilities(words)
 
             def served(at: np.ndarray) -> np.ndarray:
                 return direct + np.bincount(language[~own], at[~own], len(places)).astype(np.int64)
 
-            def chance(customers, tables, discount, new, above, everyone):
-                return (customers - discount * tables + new * above) / (STRENGTH + everyone)
-
             customers, new, everyone = served(tables), totals.new[places], totals.customers[places]
-            root_customers = np.bincount(row[own], tables[own], len(words)).astype(np.int64)
+            root_customers = np.bincount(row[own], tables[own], len(spelling)).astype(np.int64)
             root = chance(root_customers, root_tables, totals.upper_discount, totals.root_new, spelling, totals.root_customers)
             here = chance(customers, tables, totals.upper_discount, new, root[row], everyone)
             above = np.where(own, root[row], here[language])
-            here = np.where(own, here, chance(customers, tables, totals.discount, new, above, everyone))
+            here = np.where(own, here, chance(direct, tables, totals.discount, new, above, everyone))
             if turn > BURN_IN:
-                chances, root_chance = chances + here, root_chance + root
+                part |= {"chances": (chances + here).astype(np.float32), "root_chance": (root_chance + root).astype(np.float32)}
             if turn <= SWEEPS:
                 tables = tables.copy()
                 tables[~own] = seat(direct[~own], (new * above)[~own], totals.discount, random)
                 tables[own] = seat(served(tables)[own], (new * above)[own], totals.upper_discount, random)
-                root_customers = np.bincount(row[own], tables[own], len(words)).astype(np.int64)
+                root_customers = np.bincount(row[own], tables[own], len(spelling)).astype(np.int64)
                 root_tables = seat(root_customers, totals.root_new * spelling, totals.upper_discount, random).astype(np.int64)
-            columns = [
-                batch["word"], batch["seen"], batch["places"], batch["customers"], fold(tables, row, len(words), pa.int64()),
-                fold(chances, row, len(words), pa.float32()), pa.array(root_tables), pa.array(root_chance),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=STATE_COLUMNS)
+                part |= {"tables": tables, "root_tables": root_tables}
+            yield _rows([part], STATE)
 
     return swept
 
 
 def _totals(n_places: int):
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Customers and tables of each restaurant over all words of a task."""
-        sums = np.zeros((2, n_places), np.int64)
+        """Customers and tables of each restaurant, and last of the root, over all words of a task."""
+        sums = np.zeros((2, n_places + 1), np.int64)
         for batch in batches:
-            places, _ = unfold(batch["places"])
-            for total, column in zip(sums, ("customers", "tables")):
-                total += np.bincount(places, unfold(batch[column])[0], n_places).astype(np.int64)
+            for places, customers, tables, root_tables in _unpacked(batch, "places", "customers", "tables", "root_tables"):
+                sums[0, :-1] += np.bincount(places, customers, n_places).astype(np.int64)
+                sums[1, :-1] += np.bincount(places, tables, n_places).astype(np.int64)
+                sums[1, -1] += root_tables.sum()
         place = np.flatnonzero(sums.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(a) for a in (place, *sums[:, place])], names=["place", "customers", "tables"])
 
     return summed
 
 
+SIZES = ("once", "twice", "pairs_once", "pairs_twice", "n_tokens", "n_words")
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words and pairs with their restaurants that occur once and twice, tokens and words."""
+    for batch in batches:
+        for seen, customers in _unpacked(batch, "seen", "customers"):
+            found = [(seen == 1).sum(), (seen == 2).sum(), (customers == 1).sum(), (customers == 2).sum(), seen.sum(), len(seen)]
+            yield pa.RecordBatch.from_arrays([pa.array([int(n)]) for n in found], names=SIZES)
+
+
 def _letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = batch["word"].to_pylist()
-        if words:
-            cells, counts = np.unique(letter_cells(words)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts)], names=["cell", "n"])
+        for packed in batch["words"]:
+            if words := unpack_words(packed.as_py()).to_pylist():
+                cells, counts = np.unique(letter_cells(words)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts)], names=["cell", "n"])
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Texts in tables of about BLOCK_BYTES."""
+    waiting, size = [], 0
+    for batch in batches:
+        ends = np.append(0, np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64))
+        start = 0
+        while start < len(batch):
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + BLOCK_BYTES - size, "right")) - 1)
+            waiting, size = [*waiting, batch.slice(start, stop - start)], size + ends[stop] - ends[start]
+            if stop < len(batch) or size >= BLOCK_BYTES:
+                yield pa.Table.from_batches(waiting)
+                waiting, size = [], 0
+            start = stop
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of a task's frequent words, and of all its tokens under the end token.
+    """Counts of a task's frequent training words; under the end token, of all its
+    training tokens, with the tokens of held-out texts beside it.
 
     Words that fall behind a quarter of the share of a common word are let go, so
     memory is bounded and a count is short by that quarter at most.
     """
-    counts, size = Counter(), 0
-    for batch in batches:
-        for text in batch["text"]:
-            words = (text.as_py() or b"").lower().split()
-            counts.update(words)
-            size += len(words) + 1
-        counts = Counter({w: n for w, n in counts.items() if 4 * COMMON * n >= size})
-    columns = [pa.array([END, *counts], pa.binary()), pa.array([size, *counts.values()], pa.int64())]
-    yield pa.RecordBatch.from_arrays(columns, names=["word", "n"])
-
-
-def _count_block(common: dict[bytes, int]):
-    """Training counts of every word of a block by context (0 where only held-out texts have it)."""
+    counts, size, others = {}, 0, 0
+    for table in _in_blocks(batches):
+        words, ids, sizes = tokens(table["text"])
+        trained = np.repeat(~table["held_out"].to_numpy(), sizes)
+        size, others = size + int(trained.sum()), others + int((~trained).sum())
+        found = np.bincount(ids[trained], minlength=len(words))[:-1]
+        at = pc.index_in(pa.array(list(counts), pa.binary()), words).fill_null(len(found)).to_numpy()
+        found = np.append(found, 0)
+        counts = {w: n + int(found[k]) for (w, n), k in zip(counts.items(), at)}
+        found[at] = 0
+        many = np.flatnonzero(4 * COMMON * found >= max(size, 1))
+        counts |= zip(words.take(pa.array(many)).to_pylist(), found[many].tolist())
+        counts = {w: n for w, n in counts.items() if 4 * COMMON * n >= size}
+    columns = [pa.array([END, *counts], pa.binary()), pa.array([size, *counts.values()]), pa.array([others] + [0] * len(counts))]
+    yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "others"])
+
+
+def _counted(keys: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and how many of each are from training texts."""
+    keys = np.sort(keys * 2 + trained)
+    first = np.flatnonzero(np.diff(keys >> 1, prepend=-1))
+    return keys[first] >> 1, np.add.reduceat(keys & 1, first) if len(first) else first
+
+
+def _count_blocks(common: pa.Array, n_parts: int):
     width = len(common) + 1
-    n_places = KINDS * width
 
-    def counted(table: pa.Table) -> pa.Table:
-        numbers, parts = Numbered(), []
-        for text, held_out in zip(table["text"], table["held_out"].to_pylist()):
-            parts.append((tokens(text.as_py(), numbers), held_out))
-        words = list(numbers)
-        languages, leading = telling(words), np.array([common.get(w, 0) for w in words], np.int64)
-        cells = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)]]
-        for ids, held_out in parts:
-            cells[held_out].append(ids * n_places + contexts(ids, languages, leading, width))
-        trained, counts = np.unique(np.concatenate(cells[0]), return_counts=True)
-        keys = np.union1d(trained, np.concatenate(cells[1]))
-        customers = np.zeros(len(keys), np.int64)
-        customers[np.searchsorted(keys, trained)] = counts
-        row = keys // n_places
-        columns = [
-            pa.array(np.full(len(words), table["block"][0].as_py(), np.int64)), pa.array(words, pa.binary()),
-            fold(keys % n_places, row, len(words), pa.int32()), fold(customers, row, len(words), pa.int64()),
-        ]
-        return pa.Table.from_arrays(columns, names=["block", "word", "places", "customers"])
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, table in enumerate(_in_blocks(batches)):
+            block = (TaskContext.get().partitionId() << 32) + number
+            words, ids, sizes = tokens(table["text"])
+            hashes = hash_words(words.to_pylist())
+            # Words are numbered part by part, and the commonest of each part first.
+            part = (hashes % np.uint64(n_parts)).astype(np.int64)
+            order = np.lexsort((-np.bincount(ids, minlength=len(words)), part))
+            words, hashes, part, renumbered = words.take(pa.array(order)), hashes[order], part[order], np.empty(len(order), np.int64)
+            renumbered[order] = np.arange(len(order))
+            ids, held_out = renumbered[ids], table["held_out"].to_numpy()
+            # Stored numbers go round the parts, so that common words have low ones, which take fewer bytes.
+            stored = (np.arange(len(words)) - np.searchsorted(part, part)) * n_parts + part
+            texts = {"doc_id": table["doc_id"].to_pylist(), "held_out": held_out.tolist(), "sizes": sizes, "ids": stored[ids]}
+            yield _rows([{"block": block} | texts], BLOCK)
+
+            at = Contexts(ids, sizes, marks(words, common), width)
+            trained = ~np.repeat(held_out, sizes)
+            cells, customers = _counted(at.cells, trained)
+            pairs, next_customers = _counted(at.pairs, trained[at.after_rarer])
+            del ids, at, trained
+            word, places = np.divmod(cells, KINDS * width)
+            before, after = np.divmod(pairs, len(words))
+            n_used, n_next = np.bincount(word, minlength=len(words)), np.bincount(before, minlength=len(words))
+            firsts = np.unique(part, return_index=True)[1]
+            for first, end in zip(firsts, [*firsts[1:], len(words)]):
+                (a, b), (c, d) = (np.searchsorted(x, (first, end)) for x in (word, before))
+                row = {
+                    "block": block, "part": int(part[first]), "words": pack_words(words[first:end].to_pylist()),
+                    "n_places": n_used[first:end], "places": places[a:b], "customers": customers[a:b],
+                    "n_next": n_next[first:end], "next": shortened(hashes[after[c:d]]), "next_customers": next_customers[c:d],
+                }
+                yield _rows([row], BLOCK)
 
     return counted
 
 
+def _joined(table: pa.Table, column: str, kind: type = np.int64) -> np.ndarray:
+    """The values of a packed column, row after row."""
+    return np.concatenate([np.zeros(0, kind), *(values for values, in _unpacked(table, column))])
+
+
+def _joined_words(table: pa.Table) -> pa.Array:
+    return pa.concat_arrays([pa.array([], pa.binary()), *(unpack_words(w.as_py()) for w in table["words"])])
+
+
 def _merge_counts(width: int):
     """Add up the training counts of each word; every word gets an entry for each language it is used in."""
     n_places = KINDS * width
 
     def merged(table: pa.Table) -> pa.Table:
-        coded = table["word"].combine_chunks().dictionary_encode()
-        places, row = unfold(table["places"])
-        customers, _ = unfold(table["customers"])
+        coded = _joined_words(table).dictionary_encode()
+        row = np.repeat(coded.indices.to_numpy(), _joined(table, "n_places"))
+        places, customers = _joined(table, "places"), _joined(table, "customers")
         used = customers > 0
-        cells = coded.indices.to_numpy()[row[used]].astype(np.int64) * n_places + places[used]
-        keys = np.unique(cells)
-        keys = np.union1d(keys, keys - keys % n_places % width)
+        cells = row[used].astype(np.int64) * n_places + places[used]
+        keys = _counted(np.concatenate([cells, cells - cells % n_places % width]), np.False_)[0]
         totals = np.bincount(np.searchsorted(keys, cells), customers[used], len(keys)).astype(np.int64)
-        number, row = np.unique(keys // n_places, return_inverse=True)
-        columns = [
-            coded.dictionary.take(pa.array(number)), pa.array(np.full(len(number), table["shelf"][0].as_py() if len(table) else 0, np.int64)),
-            fold(keys % n_places, row, len(number), pa.int32()), fold(totals, row, len(number), pa.int64()),
-        ]
-        return pa.Table.from_arrays(columns, names=["word", "block", "places", "customers"])
+        number, row, sizes = np.unique(keys // n_places, return_inverse=True, return_counts=True)
+        part = {
+            "part": table["part"][0].as_py() if len(table) else 0, "words": pack_words(coded.dictionary.take(pa.array(number)).to_pylist()),
+            "seen": np.bincount(row, totals, len(number)).astype(np.int64), "spelling": b"",
+            "n_places": sizes, "places": keys % n_places, "customers": totals,
+            # To begin with, the customers of a word share one table in each restaurant.
+            "tables": np.ones(len(keys), np.int64), "chances": np.zeros(len(keys), np.float32),
+            "root_tables": np.ones(len(number), np.int64), "root_chance": np.zeros(len(number)),
+        }
+        return pa.Table.from_batches([_rows([part], STATE)])
 
     return merged
 
 
-def _look_up(letters: LetterModel, unseen: np.ndarray, unknown: float, width: int, samples: int):
-    """The probabilities of a block's words in the contexts in which it has them."""
+def served_after(words: np.ndarray, lead: np.ndarray, following: np.ndarray, customers: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """How many words the restaurants of these words serve, how many customers each
+    word after them has there, and the discount that this implies. `lead` is each
+    one's place in `words`; blocks that have the same words have rows of their own,
+    whose customers add up."""
+    restaurant, at = np.unique(words, return_inverse=True)
+    pair, same = np.unique(mix(words)[lead] + following, return_inverse=True)
+    served, where = np.bincount(same, customers, len(pair)).astype(np.int64), np.zeros(len(pair), np.int64)
+    where[same] = at[lead]
+    once, twice = (served == 1).sum(), (served == 2).sum()
+    discount = min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
+    return np.bincount(where[served > 0], minlength=len(restaurant))[at], served[same], discount
 
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            root = batch["root_chance"].fill_null(0).to_numpy(zero_copy_only=False) / samples
-            new = np.flatnonzero(root == 0)
-            root[new] = letters.probabilities(batch["word"].take(pa.array(new)).to_pylist()) * unknown
-            places, row = unfold(batch["places"])
-            keys, chances = row * len(unseen) + places, unfold(batch["chances"])[0] / samples
-            wanted, row = unfold(batch["wanted"])
-            language = wanted - wanted % width
-            above = find(keys, chances, row * len(unseen) + language, unseen[language] * root[row])
-            here = find(keys, chances, row * len(unseen) + wanted, unseen[wanted] * above)
-            here = np.where(wanted == language, above, here)
-            columns = [batch["block"], batch["word"], batch["seen"].fill_null(0), fold(here, row, len(batch), pa.float32())]
-            yield pa.RecordBatch.from_arrays(columns, names=["block", "word", "seen", "chances"])
 
-    return found
+def _look_up(letters: LetterModel, unseen: np.ndarray, unknown: float, common: pa.Array, samples: int):
+    """The probabilities of each block's words in the contexts in which it has them."""
+    width = len(common) + 1
 
+    def found(uses: pa.Table, state: pa.Table) -> pa.Table:
+        learned = _joined_words(state)
+        root_chance, counts = np.append(_joined(state, "root_chance") / samples, 0), np.append(_joined(state, "seen"), 0)
+        places, n_places = _joined(state, "places"), _joined(state, "n_places")
+        keys, chances = np.repeat(np.arange(len(learned)), n_places) * len(unseen) + places, _joined(state, "chances") / samples
+        hashes, n_next = hash_words(_joined_words(uses).to_pylist()), _joined(uses, "n_next")
+        following = np.concatenate([np.zeros(0, np.uint64), *(lengthened(x.astype(np.uint8)) for x, in _unpacked(uses, "next"))])
+        lead = np.repeat(np.arange(len(hashes)), n_next)
+        kinds, served, discount = served_after(hashes, lead, following, _joined(uses, "next_customers"))
+        del hashes, following, lead
+        ends = np.cumsum([(len(sizes), sizes.sum()) for sizes, in _unpacked(uses, "n_next")], axis=0).reshape(-1, 2)
+        kinds, served = np.split(kinds, ends[:-1, 0]), np.split(served, ends[:-1, 1])
+        rows = []
+        for k, (sizes, wanted) in enumerate(_unpacked(uses, "n_places", "places")):
+            words = unpack_words(uses["words"][k].as_py())
+            known = pc.index_in(words, learned).fill_null(-1).to_numpy().astype(np.int64)
+            root = root_chance[known]
+            root[known < 0] = np.exp(letters.logs(words.filter(pa.array(known < 0)).to_pylist()).astype(float)) * unknown
+            word = np.repeat(np.arange(len(words)), sizes)
+            language, at = wanted - wanted % width, known[word] * len(unseen)
+            above = find(keys, chances, at + language, unseen[language] * root[word])
+            here = np.where(wanted == language, above, find(keys, chances, at + wanted, unseen[wanted] * above))
+            row = {"block": uses["block"][k].as_py(), "part": uses["part"][k].as_py(), "seen": counts[known], "marks": marks(words, common)}
+            rows.append(row | {"chances": rounded(here), "kinds": kinds[k], "served": served[k], "discount": np.full(1, discount)})
+        return pa.Table.from_batches([_rows(rows, ANSWERS)])
 
-def _score_block(common: dict[bytes, int], n_tokens: int, n_words: int):
-    width = len(common) + 1
-    n_places = KINDS * width
+    return found
 
-    def scored(docs: pa.Table, known: pa.Table) -> pa.Table:
-        numbers = Numbered()
-        for word in known["word"].to_pylist():
-            numbers[word]
-        parts = [tokens(text.as_py(), numbers) for text in docs["text"]]
-        words = list(numbers)
-        languages, leading = telling(words), np.array([common.get(w, 0) for w in words], np.int64)
-        cells = [ids * n_places + contexts(ids, languages, leading, width) for ids in parts]
-        # The block's words came with one probability for each context they have here, in this order.
-        keys = np.unique(np.concatenate([np.zeros(0, np.int64), *cells]))
-        logs = np.log10(np.maximum(unfold(known["chances"])[0].astype(float), 1e-45))
-        seen = known["seen"].to_numpy()
+
+def _score_block(n_tokens: int, n_words: int, width: int, n_parts: int):
+    def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        # In the order of the parts, answers are in that of the block's words and their contexts.
+        answers = answers.sort_by("part")
+        seen, marked, chances, kinds, served = (_joined(answers, c) for c in ("seen", "marks", "chances", "kinds", "served"))
+        discounts = np.concatenate([np.zeros(0), *(np.full(len(x), d[0]) for x, d in _unpacked(answers, "seen", "discount"))])
+        numbers = [np.arange(len(x)) * n_parts + part for (x,), part in zip(_unpacked(answers, "seen"), answers["part"].to_pylist())]
+        numbers = np.concatenate([np.zeros(0, np.int64), *numbers])
+        renumbered = np.zeros(numbers.max(initial=0) + 1, np.int64)
+        renumbered[numbers] = np.arange(len(numbers))
+        sizes, ids = _joined(texts, "sizes"), renumbered[_joined(texts, "ids")]
+        at = Contexts(ids, sizes, marked, width)
+        chance = chances[np.unique(at.cells, return_inverse=True)[1]].astype(float)
+        pairs, pair = np.unique(at.pairs, return_inverse=True)
+        before = pairs // max(len(marked), 1)
+        discount, everyone = discounts[before], STRENGTH + seen[before]  # a word follows each
+        share, left = np.maximum(served - discount, 0) / everyone, (STRENGTH + discount * kinds[before]) / everyone
+        chance[at.after_rarer] = share[pair] + left[pair] * chance[at.after_rarer]
         base = np.log10((seen + 1) / (n_tokens + n_words + 1))
-        out = [
-            (len(ids), int((seen[ids] > 0).sum()), base[ids].sum(), logs[np.searchsorted(keys, cell)].sum())
-            for ids, cell in zip(parts, cells)
+        starts = np.cumsum(sizes) - sizes
+        total = lambda values: np.add.reduceat(values, starts) if len(starts) else values
+        columns = [
+            texts["doc_id"].combine_chunks().flatten(), texts["held_out"].combine_chunks().flatten(), pa.array(sizes, pa.int64()),
+            pa.array(total((seen[ids] > 0).astype(np.int64))), pa.array(total(base[ids])), pa.array(total(np.log10(np.maximum(chance, 1e-45)))),
         ]
-        types = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-        columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 4, types)]
-        names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
-        return pa.Table.from_arrays([docs["doc_id"], docs["held_out"], *columns], names=names)
+        return pa.Table.from_arrays(columns, names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
     return scored
 
@@ -385,69 +555,43 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) -> Data
         table.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    text, doc = F.col("text").cast("string"), F.col("doc_id").cast("long")
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    n_blocks = math.ceil((size + 1) / BLOCK_BYTES)
+    doc = F.col("doc_id").cast("long")
     held_out = F.crc32(doc.cast("string").cast("binary")) % folds == held_out_fold
     rows = docs.select(
         doc.alias("doc_id"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
-        text.cast("binary").alias("text"),
-        F.pmod(F.xxhash64(F.coalesce(doc, F.xxhash64(text))), F.lit(n_blocks)).alias("block"),
+        F.col("text").cast("string").cast("binary").alias("text"),
     )
-    frequent = stored(rows.where("not held_out").select("text").mapInArrow(_frequent_words, "word binary, n long"), "frequent")
-    frequent = frequent.groupBy("word").agg(F.sum("n").alias("n"))
-    all_tokens = frequent.where(F.octet_length("word") == 0).select("n").first()
-    least = max((all_tokens[0] if all_tokens else 0) / COMMON, 2)
+    frequent = stored(rows.select("held_out", "text").mapInArrow(_frequent_words, "word binary, n long, others long"), "frequent")
+    frequent = frequent.groupBy("word").agg(F.sum("n").alias("n"), F.sum("others").alias("others"))
+    trained, others = frequent.where(F.octet_length("word") == 0).select("n", "others").first() or (0, 0)
+    least = max(trained / COMMON, 2)
     leading = frequent.where((F.octet_length("word") > 0) & (F.col("n") >= least)).orderBy("word").collect()
-    common = {bytes(r["word"]): number for number, r in enumerate(leading, 1)}
+    common = pa.array([bytes(r["word"]) for r in leading], pa.binary())
     width = len(common) + 1
     n_places = KINDS * width
 
-    lists = "places array<int>, customers array<long>"
-    uses = stored(rows.groupBy("block").applyInArrow(_count_block(common), f"block long, word binary, {lists}"), "uses")
-    # A word has up to one row a block; merge so many at a time that even the commonest fit in a task.
-    merged, shelves = uses, n_blocks
-    while merged is uses or shelves > 1:
-        shelves = math.ceil(shelves / BLOCKS_MERGED)
-        part = F.pmod(F.xxhash64("word"), F.lit(n_blocks)).alias("part")
-        shelf = F.pmod("block", F.lit(shelves)).alias("shelf")
-        merged = merged.select("word", *[c.split()[0] for c in lists.split(", ")], part, shelf)
-        merged = merged.groupBy("part", "shelf").applyInArrow(_merge_counts(width), f"word binary, block long, {lists}")
-    state = stored(
-        merged.select(
-            "word",
-            F.aggregate("customers", F.lit(0).cast("long"), lambda a, b: a + b).alias("seen"),
-            "places",
-            "customers",
-            # To begin with, the customers of a word share one table in each restaurant.
-            F.transform("places", lambda _: F.lit(1).cast("long")).alias("tables"),
-            F.transform("places", lambda _: F.lit(0).cast("float")).alias("chances"),
-            F.lit(1).cast("long").alias("root_tables"),
-            F.lit(0.0).alias("root_chance"),
-        ),
-        "state-0",
-    )
+    n_parts = 1 + (trained + others) // PART_TOKENS
+    blocks = stored(rows.mapInArrow(_count_blocks(common, n_parts), BLOCK), "blocks")
+    uses = blocks.where("part is not null")
+    merged = uses.select("part", "words", "n_places", "places", "customers").groupBy("part")
+    state = stored(merged.applyInArrow(_merge_counts(width), STATE), "state-0")
 
     # At most 256 * LETTER_ROWS rows, whatever the vocabulary.
-    cells = state.select("word").mapInArrow(_letter_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    cells = state.select("words").mapInArrow(_letter_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     letters = LetterModel(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.float64))
-    of_size = lambda n: F.sum(F.size(F.filter("customers", lambda c: c == n)))
-    once, twice, pairs_once, pairs_twice, n_tokens, n_words = (
-        x or 0
-        for x in state.agg(
-            F.count_if(F.col("seen") == 1), F.count_if(F.col("seen") == 2), of_size(1), of_size(2), F.sum("seen"), F.count("*")
-        ).first()
-    )
+    sizes = state.select("seen", "customers").mapInArrow(_sizes, ", ".join(f"{name} long" for name in SIZES))
+    once, twice, pairs_once, pairs_twice, n_tokens, n_words = (x or 0 for x in sizes.agg(*map(F.sum, SIZES)).first())
     discounts = tuple(min(max(a / max(a + 2 * b, 1), 0.05), 0.95) for a, b in ((pairs_once, pairs_twice), (once, twice)))
 
     unseen, unknown = np.zeros(n_places), 0.0
     for turn in range(1, SWEEPS + 2):
-        sums = state.select("places", "customers", "tables").mapInArrow(_totals(n_places), "place long, customers long, tables long")
+        sums = state.select("places", "customers", "tables", "root_tables")
+        sums = sums.mapInArrow(_totals(n_places), "place long, customers long, tables long")
         sums = sums.groupBy("place").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).toPandas()
-        customers, tables = np.zeros(n_places), np.zeros(n_places)
+        customers, tables = np.zeros(n_places + 1), np.zeros(n_places + 1)
         customers[sums["place"]], tables[sums["place"]] = sums["customers"], sums["tables"]
-        totals = Restaurants(customers, tables, state.agg(F.sum("root_tables")).first()[0] or 0, width, discounts)
+        totals = Restaurants(customers[:-1], tables[:-1], tables[-1], width, discounts)
         if turn > BURN_IN:
             left, left_by_root = totals.unseen()
             unseen, unknown = unseen + left, unknown + left_by_root
@@ -455,11 +599,12 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) -> Data
         _remove(spark, f"{path}/state-{turn - 1}")
     samples = SWEEPS + 1 - BURN_IN
 
-    wanted = uses.select("block", "word", F.col("places").alias("wanted"))
-    known = wanted.join(state.select("word", "seen", "places", "chances", "root_chance"), "word", "left")
-    answers = _look_up(letters, unseen / samples, unknown / samples, width, samples)
-    known = known.mapInArrow(answers, "block long, word binary, seen long, chances array<float>")
+    uses = uses.select("block", "part", "words", "n_places", "places", "n_next", "next", "next_customers")
+    known = state.select("part", "words", "seen", "n_places", "places", "chances", "root_chance")
+    answers = _look_up(letters, unseen / samples, unknown / samples, common, samples)
+    answers = uses.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(answers, ANSWERS)
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    score = _score_block(common, n_tokens, n_words)
-    result = rows.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score, schema)
+    texts = blocks.where("part is null").select("block", "doc_id", "held_out", "sizes", "ids")
+    score = _score_block(n_tokens, n_words, width, n_parts)
+    result = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
     return result.withColumn("train_tokens", F.lit(n_tokens).cast("long"))

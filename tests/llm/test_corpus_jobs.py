@@ -298,6 +298,25 @@ def test_language_model_knows_word_order(spark):
     assert all(got[k]["score"] > got[k]["base_score"] for k, _ in held_out)
 
 
+def test_language_model_knows_what_follows_rarer_words(spark, monkeypatch):
+    """Each of many names has one word after it; none is common."""
+    monkeypatch.setattr(language_model, "COMMON", 50)
+    rng = random.Random(4)
+    rows = [(k, " ".join(f"name{n} town{n}" for n in rng.sample(range(200), 20))) for k in range(400)]
+    free = [k for k in range(1000, 9000) if zlib.crc32(str(k).encode()) % 7 == 2][:40]
+    told = [(k, f"name{k % 200} town{k % 200}") for k in free[:20]]
+    mixed = [(k, f"name{m % 200} town{(m + 7) % 200}") for k, m in zip(free[20:], free)]
+    got = _by_id(language_model.score_texts(spark.createDataFrame(rows + told + mixed, "doc_id long, text string")))
+    assert all(got[k]["score"] > got[m]["score"] + 1 for (k, _), (m, _) in zip(told, mixed))
+
+
+def test_words_after_rarer_ones_are_added_up_over_blocks():
+    words, lead = np.array([5, 9, 5], np.uint64), np.array([0, 0, 1, 2, 2])  # the first and the last are one word, in two blocks
+    following, customers = np.array([1, 2, 1, 2, 3], np.uint64), np.array([1, 2, 1, 1, 0])
+    kinds, served, _ = language_model.served_after(words, lead, following, customers)
+    assert kinds.tolist() == [2, 1, 2] and served.tolist() == [1, 3, 1, 3, 0]
+
+
 def test_language_model_probabilities_add_up(spark):
     """Over texts of one word or none, when no longer ones were seen."""
     texts = ["", *(f"w{n}" for n in range(12))]
