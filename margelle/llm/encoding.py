@@ -1,8 +1,8 @@
 """Byte-level BPE encoding of whole texts with the `tokenizers` library.
 
-Byte-level BPE never merges across the start of a space-led word, so the ids of
-a text are those of its words in a row. Words repeat, so each worker process
-keeps the ids of the words it has met (up to a fixed number) and asks the
+Byte-level BPE never merges across the start of a space-led word or of a line, so
+the ids of a text are those of its words in a row. Words repeat, so each worker
+process keeps the ids of the words it has met (up to a fixed number) and asks the
 tokenizer only for new ones.
 """
 
@@ -19,6 +19,9 @@ MEMO_WORDS = 800_000
 # Runs of white space that a split before each space would divide differently.
 # The pattern begins with a space, so the search leaps from space to space.
 _WIDE_SPACE = re.compile(r" (?<=\s )(?:\s|\Z)")
+# A line break before a letter or digit is a token of its own, whatever comes before
+# it; one before a special token such as <|endoftext|> may merge with others.
+_LINE_BREAK = re.compile(r"\n(?=\w)")
 _PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -42,6 +45,17 @@ class _ByteLetters(dict):
         return self[code]
 
 
+class _LineStarts(dict):
+    """Maps a word that follows a line break to the ids of both."""
+
+    def __init__(self, encoder: TextEncoder):
+        self.new = encoder.new_word
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = self.new(word, "\n", self)
+        return ids
+
+
 class TextEncoder(dict):
     """Maps a word that follows a space to its ids, as little-endian 32-bit bytes."""
 
@@ -52,23 +66,35 @@ class TextEncoder(dict):
         self.tokenize = self.tokenizer.model.tokenize
         self.letters = _ByteLetters(self.tokenizer)
         self.space = self.letters[32]
+        self.line_break = self._ids("\n")
+        self.line_starts = _LineStarts(self)
         self.max_words = max_words
 
     def _ids(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.max_words:
+        if "\n" in word:  # seldom met again as a whole, so only its parts are kept
+            first, *rest = _LINE_BREAK.split(word)
+            if rest:
+                return self[first] + b"".join([self.line_starts[part] for part in rest])
+        self[word] = ids = self.new_word(word, " ", self)
+        return ids
+
+    def new_word(self, word: str, before: str, known: dict[str, bytes]) -> bytes:
+        """The ids of a word after a space or line break, with the help of those `known` there."""
+        if len(self) + len(self.line_starts) >= self.max_words:
             self.clear()
+            self.line_starts.clear()
         stem = word.rstrip(_PUNCTUATION)
         if not stem.isalpha():
-            ids = self._ids(" " + word)
-        elif len(stem) < len(word):
-            ids = self[stem] + self._tail(word[len(stem) :])
-        else:
-            ids = _packed([t.id for t in self.tokenize(self.space + stem.translate(self.letters))])
-        self[word] = ids
-        return ids
+            return self._ids(before + word)
+        if len(stem) < len(word):
+            return known[stem] + self._tail(word[len(stem) :])
+        letters = stem.translate(self.letters)
+        if before == " ":
+            return _packed([t.id for t in self.tokenize(self.space + letters)])
+        return self.line_break + _packed([t.id for t in self.tokenize(letters)])
 
     @lru_cache(maxsize=10_000)
     def _tail(self, marks: str) -> bytes:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from margelle.llm import attribution, divergence, id_files, language_model, leakage, near_copies, packing, passages, secrets, toxicity
-from margelle.llm.encoding import text_encoder, tokenizer_file
+from margelle.llm.encoding import TextEncoder, text_encoder, tokenizer_file
 from margelle.session import new_run_dir
 
 COLUMNS = "doc_id long, text string, lang string, score string, component_id string"
@@ -68,6 +68,14 @@ def test_word_memo_encodes_like_the_tokenizer():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == _ids(text), repr(text)
 
 
+def test_words_on_both_sides_of_a_line_break_are_kept_apart():
+    encoder = TextEncoder(tokenizer_file())
+    for text in ["An end.\nThe start", "An end.\n\n\nthe start,\n", "An \nend\t\nThe.\r\nStart\n \x1cx", "An end.\n\n<|endoftext|>"]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == _ids(text), repr(text)
+    assert "end.\nThe" not in encoder and {"end.", "end"} <= set(encoder)
+    assert {"The", "the"} <= set(encoder.line_starts)
+
+
 def test_passages_match_brute_force(docs, texts):
     words = {k: WORD.findall(t or "") for k, t in texts.items()}
     first = {}
